@@ -108,17 +108,19 @@ def extract_recent_play(polls: DataFrame) -> DataFrame:
                     item_time.alias("item_played_at")))
 
 
-def resolve_plays(polls: DataFrame) -> DataFrame:
+def resolve_plays(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     """At most one event per poll: the now-playing track, else the fresh history item.
 
     The fallback is per event: a paused player, a missing item or album, or
-    no artist sends the whole poll to its history.
+    no artist sends the whole poll to its history. With ``dedupe`` false the
+    copies of a poll are kept (a stream drops them in its state instead).
     """
     item = history_item()
     outcome = poll_outcome()
     chosen = F.when(outcome == NOW_PLAYING, F.col("now_playing")["item"]).otherwise(item["track"])
     source = F.when(outcome == NOW_PLAYING, F.lit(CURRENT_SOURCE)).otherwise(F.lit(RECENT_SOURCE))
-    return (distinct_polls(polls)
+    source_polls = distinct_polls(polls) if dedupe else polls
+    return (source_polls
             .withColumn("_outcome", outcome)
             .where(F.col("_outcome").isin(NOW_PLAYING, HISTORY))
             .select(*_EVENT_HEAD, *_track_fields(chosen), source.alias("source")))

@@ -161,5 +161,3 @@ def snapshots_to_stored_plays(spark: SparkSession, tables_dir: str, table_dir: s
     out.write.mode("append").parquet(path)
     return spark.read.parquet(path).select(*out.columns)
 
-
-STORED_FROM_EVENTS = schemas.STORED_PLAY_COLUMNS

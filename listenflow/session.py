@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import shutil
 import tempfile
 import uuid
 
@@ -32,12 +34,30 @@ def build_session(master: str = "local[*]", app: str = "listenflow", shuffle_par
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Pin the settings the jobs depend on (times are read and written as UTC)."""
+    """Pin the settings the jobs depend on (times are read and written as UTC).
+
+    Also makes this package importable on the executors, which run the
+    pandas-based operators, like ``--py-files`` would.
+    """
     for key, value in JOB_CONF.items():
         spark.conf.set(key, value)
+    ship_package(spark)
     return spark
 
 
+def ship_package(spark: SparkSession) -> None:
+    """Add this package to the executors' Python path once per SparkContext."""
+    sc = spark.sparkContext
+    if getattr(sc, "_listenflow_shipped", False):
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="listenflow-pyfiles-")
+    archive = shutil.make_archive(os.path.join(staging, "listenflow"), "zip",
+                                  root_dir=os.path.dirname(package_dir), base_dir="listenflow")
+    sc.addPyFile(archive)
+    sc._listenflow_shipped = True
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and written tables.
 
