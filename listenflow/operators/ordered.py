@@ -6,8 +6,9 @@ hold a third of the data. These helpers cut each group into time buckets:
 
 1. a window per (group, bucket) handles every row that has a predecessor in
    its own bucket;
-2. a one-row-per-bucket summary (the bucket's last row, or its running
-   aggregate) is scanned per group, which is tiny: one row per bucket;
+2. a one-row-per-bucket summary, taken from that same window's output (so
+   the big shuffle happens once), is scanned per group; it is tiny: one row
+   per bucket;
 3. the summary is joined back on (group, bucket), so the first row of each
    bucket learns what came before it.
 
@@ -61,41 +62,66 @@ def _group_columns(df: DataFrame, keys: list[str]) -> tuple[DataFrame, list[str]
 
 
 def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                  values: list[str], name: str = "prev") -> DataFrame:
+                  values: list[str], name: str = "prev", initial: DataFrame | None = None) -> DataFrame:
     """Add ``name``: a struct of ``values`` from the previous row of the group, NULL for the first.
 
     The struct is non-NULL whenever a previous row exists, even if its
     fields are NULL, so "no previous row" and "previous value NULL" differ.
+    ``initial`` (the group keys plus ``values``) gives a group's value before
+    its first row, such as state saved by an earlier run.
     """
     df, gcols = _group_columns(df, keys)
     df = df.withColumn("_b", bucket)
     w_in = Window.partitionBy(*gcols, "_b").orderBy(*order)
-    df = df.withColumn("_prev_in", F.lag(F.struct(*values)).over(w_in))
+    row = F.struct(*values)
+    df = (df.withColumn("_prev_in", F.lag(row).over(w_in))
+          .withColumn("_is_last", F.lead(F.lit(1)).over(w_in).isNull()))
 
-    last_row = F.max(F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                              F.struct(*values).alias("v")))
-    summary = df.groupBy(*gcols, "_b").agg(last_row.alias("_last"))
+    summary = df.where(F.col("_is_last")).select(*gcols, "_b", row.alias("_last"))
     w_sum = Window.partitionBy(*gcols).orderBy("_b")
-    summary = summary.select(*gcols, "_b", F.lag("_last").over(w_sum)["v"].alias("_prev_bucket"))
+    before = F.lag("_last").over(w_sum)
+    if initial is not None:
+        init, _ = _group_columns(initial, keys)
+        summary = summary.join(init.select(*gcols, F.struct(*values).alias("_init")), on=gcols, how="left")
+        before = F.coalesce(before, F.col("_init"))
+    summary = summary.select(*gcols, "_b", before.alias("_prev_bucket"))
 
     out = df.join(summary, on=[*gcols, "_b"], how="left")
     out = out.withColumn(name, F.coalesce(F.col("_prev_in"), F.col("_prev_bucket")))
-    return out.drop("_prev_in", "_prev_bucket", "_b", *gcols)
+    return out.drop("_prev_in", "_prev_bucket", "_is_last", "_b", *gcols)
 
 
-def with_running_max(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
-                     value: str, name: str) -> DataFrame:
-    """Add ``name``: the maximum of ``value`` over the group's rows up to and including this one."""
+def with_gap_sessions(df: DataFrame, keys: list[str], order: list[str], time_col: str, bucket: Column,
+                      gap_micros: int, name: str) -> DataFrame:
+    """Add ``name``: the start time of the row's gap session within its group.
+
+    Rows must all have a time. A row starts a session when it is the group's
+    first or comes more than ``gap_micros`` after the previous row. Session
+    starts only grow along the order, so the start in effect is the running
+    maximum of start times; each bucket's summary carries its first and last
+    time and its last inner start, and the starts before a bucket are a
+    running maximum over the summaries.
+    """
     df, gcols = _group_columns(df, keys)
     df = df.withColumn("_b", bucket)
-    w_in = (Window.partitionBy(*gcols, "_b").orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    df = df.withColumn("_max_in", F.max(value).over(w_in))
-
-    summary = df.groupBy(*gcols, "_b").agg(F.max(value).alias("_bmax"))
-    w_sum = Window.partitionBy(*gcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    summary = summary.select(*gcols, "_b", F.max("_bmax").over(w_sum).alias("_max_before"))
+    w_in = Window.partitionBy(*gcols, "_b").orderBy(*order)
+    t = F.unix_micros(F.col(time_col))
+    prev_t = F.lag(t).over(w_in)
+    inner_start = F.when(prev_t.isNotNull() & ((t - prev_t) > F.lit(gap_micros)), F.col(time_col))
+    df = df.withColumn("_inner", inner_start)
+    df = df.withColumn("_inner_run", F.max("_inner").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+
+    summary = df.groupBy(*gcols, "_b").agg(
+        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.max("_inner_run").alias("_inner_max"))
+    w_sum = Window.partitionBy(*gcols).orderBy("_b")
+    prev_last = F.lag("_last").over(w_sum)
+    opens = prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > F.lit(gap_micros))
+    summary = summary.withColumn("_first_opens", opens)
+    summary = summary.withColumn("_own", F.greatest("_inner_max", F.when(F.col("_first_opens"), F.col("_first"))))
+    summary = summary.withColumn("_carry", F.max("_own").over(w_sum.rowsBetween(Window.unboundedPreceding, -1)))
+    summary = summary.select(*gcols, "_b", "_first_opens", "_first", "_carry")
 
     out = df.join(summary, on=[*gcols, "_b"], how="left")
-    out = out.withColumn(name, F.greatest(F.col("_max_in"), F.col("_max_before")))
-    return out.drop("_max_in", "_max_before", "_b", *gcols)
+    start = F.greatest(F.col("_inner_run"), F.when(F.col("_first_opens"), F.col("_first")), F.col("_carry"))
+    out = out.withColumn(name, start)
+    return out.drop("_inner", "_inner_run", "_first_opens", "_first", "_carry", "_b", *gcols)

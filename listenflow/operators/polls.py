@@ -25,6 +25,12 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
     return polls.dropDuplicates(["poll_id"])
 
 
+def _once(flat: DataFrame) -> DataFrame:
+    # Copies of a poll are identical rows, so after flattening a plain distinct
+    # removes them: a hash aggregation that collapses copies before the shuffle.
+    return flat.distinct()
+
+
 def _usable_track(track: Column) -> Column:
     return track.isNotNull() & track["album"].isNotNull() & F.get(track["artists"], 0).isNotNull()
 
@@ -70,7 +76,7 @@ def poll_outcome() -> Column:
 
 def classify_polls(polls: DataFrame) -> DataFrame:
     """Each distinct poll with its outcome."""
-    return distinct_polls(polls).select("poll_id", "listener_id", "polled_at", poll_outcome().alias("outcome"))
+    return _once(polls.select("poll_id", "listener_id", "polled_at", poll_outcome().alias("outcome")))
 
 
 def poll_outcome_counts(classified: DataFrame) -> DataFrame:
@@ -81,13 +87,13 @@ def poll_outcome_counts(classified: DataFrame) -> DataFrame:
 
 def parse_history_times(polls: DataFrame) -> DataFrame:
     """Every history element's time text and its strict parse, numbered from 1."""
-    items = distinct_polls(polls).select("poll_id", F.posexplode(F.col("recent")["items"]).alias("pos", "item"))
-    return items.select(
+    items = polls.select("poll_id", F.posexplode(F.col("recent")["items"]).alias("pos", "item"))
+    return _once(items.select(
         "poll_id",
         (F.col("pos") + 1).cast("int").alias("position"),
         F.col("item")["played_at"].alias("played_at_text"),
         parse_api_time(F.col("item")["played_at"]).alias("played_at"),
-    )
+    ))
 
 
 _EVENT_HEAD = ["poll_id", "listener_id", "polled_at"]
@@ -96,16 +102,16 @@ _EVENT_HEAD = ["poll_id", "listener_id", "polled_at"]
 def extract_now_playing(polls: DataFrame) -> DataFrame:
     """The now-playing track of each poll whose player is really playing a full track."""
     np_item = F.col("now_playing")["item"]
-    return (distinct_polls(polls).where(now_playing_usable())
-            .select(*_EVENT_HEAD, *_track_fields(np_item), F.lit(CURRENT_SOURCE).alias("source")))
+    return _once(polls.where(now_playing_usable())
+                 .select(*_EVENT_HEAD, *_track_fields(np_item), F.lit(CURRENT_SOURCE).alias("source")))
 
 
 def extract_recent_play(polls: DataFrame) -> DataFrame:
     """The first history item of each poll when its time is valid, fresh and its track usable."""
     item, item_time, stale, usable = _history_checks()
-    return (distinct_polls(polls).where(item_time.isNotNull() & ~stale & usable)
-            .select(*_EVENT_HEAD, *_track_fields(item["track"]), F.lit(RECENT_SOURCE).alias("source"),
-                    item_time.alias("item_played_at")))
+    return _once(polls.where(item_time.isNotNull() & ~stale & usable)
+                 .select(*_EVENT_HEAD, *_track_fields(item["track"]), F.lit(RECENT_SOURCE).alias("source"),
+                         item_time.alias("item_played_at")))
 
 
 def resolve_plays(polls: DataFrame, dedupe: bool = True) -> DataFrame:
@@ -119,8 +125,7 @@ def resolve_plays(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     outcome = poll_outcome()
     chosen = F.when(outcome == NOW_PLAYING, F.col("now_playing")["item"]).otherwise(item["track"])
     source = F.when(outcome == NOW_PLAYING, F.lit(CURRENT_SOURCE)).otherwise(F.lit(RECENT_SOURCE))
-    source_polls = distinct_polls(polls) if dedupe else polls
-    return (source_polls
-            .withColumn("_outcome", outcome)
+    flat = (polls.withColumn("_outcome", outcome)
             .where(F.col("_outcome").isin(NOW_PLAYING, HISTORY))
             .select(*_EVENT_HEAD, *_track_fields(chosen), source.alias("source")))
+    return _once(flat) if dedupe else flat

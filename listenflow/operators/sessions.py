@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenflow.functions import session_text
-from listenflow.operators.ordered import DEFAULT_BUCKET_SECONDS, time_bucket, with_previous, with_running_max
+from listenflow.operators.ordered import DEFAULT_BUCKET_SECONDS, time_bucket, with_gap_sessions, with_previous
 
 #: A gap longer than this opens a new session; exactly this long continues it.
 SESSION_GAP_MINUTES = 30
@@ -52,12 +52,8 @@ def sessionize(plays: DataFrame, keys: list[str] | None = None, order: list[str]
     order = PLAY_ORDER if order is None else order
     timed = plays.where(F.col(time_col).isNotNull())
     untimed = plays.where(F.col(time_col).isNull()).withColumn(name, F.lit(None).cast("timestamp"))
-    bucket = time_bucket(time_col, bucket_seconds)
-    out = with_previous(timed, keys, order, bucket, [time_col], "_prev")
-    gap_micros = F.unix_micros(F.col(time_col)) - F.unix_micros(F.col("_prev")[time_col])
-    starts = F.col("_prev").isNull() | (gap_micros > F.lit(gap_minutes * 60 * 1_000_000))
-    out = out.withColumn("_start", F.when(starts, F.col(time_col))).drop("_prev")
-    out = with_running_max(out, keys, order, bucket, "_start", name).drop("_start")
+    out = with_gap_sessions(timed, keys, order, time_col, time_bucket(time_col, bucket_seconds),
+                            gap_minutes * 60 * 1_000_000, name)
     return out.unionByName(untimed)
 
 

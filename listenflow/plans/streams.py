@@ -47,10 +47,10 @@ def resume_consumer_after_stop(spark: SparkSession, tables_dir: str, work_dir: s
     prepare(spark)
     work, ckpt = _folders(spark, "consumer-resume", work_dir)
     table = f"{work}/plays"
-    first = consumer.consume_play_log(stream_play_messages(spark, tables_dir, max_files=1), table, ckpt)
-    consumer.run_until_caught_up(first)
-    second = consumer.consume_play_log(stream_play_messages(spark, tables_dir, max_files=1), table, ckpt)
-    consumer.run_until_caught_up(second)
+    for _ in range(2):
+        run = consumer.consume_play_log(stream_play_messages(spark, tables_dir, max_files=1), table, ckpt,
+                                        trigger=CATCH_UP)
+        consumer.run_until_caught_up(run)
     cols = [c for c in schemas.STORED_PLAY_COLUMNS if c != "session_id"]
     return consumer.read_stored_plays(spark, table).select(*cols)
 
@@ -60,7 +60,7 @@ def batch_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     prepare(spark)
     work, ckpt = _folders(spark, "batch-counts", work_dir)
     query = consumer.consume_play_log(stream_play_messages(spark, tables_dir), f"{work}/plays", ckpt,
-                                      counts_table=f"{work}/counts")
+                                      counts_table=f"{work}/counts", trigger=CATCH_UP)
     consumer.run_until_caught_up(query)
     return consumer.read_batch_counts(spark, f"{work}/counts")
 

@@ -8,6 +8,7 @@ stored exactly once.
 
 from __future__ import annotations
 
+import time
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,7 +47,7 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
         batch.unpersist()
 
 
-def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: str | dict = DEFAULT_TRIGGER,
                      counts_table: str | None = None,
                      after_write: Callable[[int], None] | None = None,
                      bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> StreamingQuery:
@@ -56,6 +57,8 @@ def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: s
     Kafka, or a landed log folder). Empty micro-batches are skipped; with
     ``counts_table`` each non-empty batch's id and row count are recorded.
     ``after_write`` is called with the batch id once the batch is written.
+    ``trigger`` is a processing-time interval, or trigger options such as
+    ``{"availableNow": True}`` for a run that catches up and ends.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -67,10 +70,11 @@ def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: s
         if after_write is not None:
             after_write(int(batch_id))
 
+    options = {"processingTime": trigger} if isinstance(trigger, str) else trigger
     return (decoded_plays(records).writeStream
             .foreachBatch(handle)
             .option("checkpointLocation", checkpoint)
-            .trigger(processingTime=trigger)
+            .trigger(**options)
             .start())
 
 
@@ -84,10 +88,19 @@ def read_batch_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     return spark.read.schema("batch_id long, rows long").parquet(counts_table).select("batch_id", "rows")
 
 
-def run_until_caught_up(query: StreamingQuery) -> None:
-    """Process everything available, then stop (for backfills and finite runs)."""
+def run_until_caught_up(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+    """Process everything that has landed, then stop (for backfills and finite runs).
+
+    The query counts as caught up once it has run a micro-batch and is idle
+    with no new data found, so a long trigger interval is not waited out.
+    A query with a run-once trigger simply runs to its end.
+    """
     try:
-        query.processAllAvailable()
+        while query.isActive and query.exception() is None:
+            status = query.status
+            if query.recentProgress and not status["isDataAvailable"] and not status["isTriggerActive"]:
+                break
+            time.sleep(poll_seconds)
     finally:
         query.stop()
     exc = query.exception()
