@@ -166,3 +166,52 @@ def parse_reply(text: str | None) -> tuple:
         v = obj.get(k)
         vals.append(float(v) if _is_number(v) else None)
     return (*vals, False)
+
+
+def latest_features(responses: list[dict]) -> dict:
+    """(title, artist) -> (response_id, valence, energy, danceability, tempo, is_fallback, replies)."""
+    groups: dict = {}
+    for r in responses:
+        groups.setdefault((r["track_name"], r["artist"]), []).append(r)
+    out = {}
+    for pair, rs in groups.items():
+        parsed = [(r["requested_at"], r["response_id"], parse_reply(r["response"])) for r in rs]
+        usable = [p for p in parsed if not p[2][4]]
+        if usable:
+            best = max(usable, key=lambda p: (p[0], p[1]))
+            out[pair] = (best[1], *best[2][:4], False, len(rs))
+        else:
+            last = max(parsed, key=lambda p: (p[0], p[1]))
+            out[pair] = (last[1], *FALLBACK, True, len(rs))
+    return out
+
+
+def f32(v):
+    return None if v is None else float(np.float32(v))
+
+
+def scored(events: list[dict], features: dict) -> list[dict]:
+    out = []
+    for e in events:
+        f = features.get((e["track_name"], e["artist"]))
+        scores = FALLBACK if f is None else f[1:5]
+        out.append({**e, "valence": f32(scores[0]), "energy": f32(scores[1]), "danceability": f32(scores[2]),
+                    "tempo": f32(scores[3]), "is_fallback": True if f is None else f[5]})
+    return out
+
+
+def artist_session_ids(rows: list[dict], order_keys) -> dict:
+    """Consumer-style session text per row id, grouped by artist."""
+    groups: dict = {}
+    for r in rows:
+        groups.setdefault(r["artist"], []).append(r)
+    out = {}
+    for rs in groups.values():
+        rs.sort(key=order_keys)
+        prev = None
+        for i, r in enumerate(rs):
+            t = r["played_at"]
+            opens = t is not None and (i == 0 or prev is None or (t - prev).total_seconds() / 60 > 30)
+            out[id(r)] = t.strftime("%Y-%m-%d %H:%M:%S") if opens else None
+            prev = t
+    return out
