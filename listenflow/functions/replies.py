@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Scores used as a whole when a reply is unusable.
@@ -27,6 +27,24 @@ def reply_object(reply) -> Column:
     return F.when(single & F.startswith(F.ltrim(first), F.lit("{")), first)
 
 
+def with_parsed_reply(df: DataFrame, reply: str, name: str = "parsed") -> DataFrame:
+    """Add ``name``, the :func:`parse_reply` struct, parsing each reply once.
+
+    The steps are separate projections, so the JSON text is read once per
+    row instead of once per score.
+    """
+    df = df.withColumn("_reply_obj", reply_object(F.col(reply)))
+    keys = F.call_function("json_object_keys", F.col("_reply_obj"))
+    df = df.withColumn("_reply_ok", F.col("_reply_obj").isNotNull() & F.coalesce(
+        F.array_contains(keys, REQUIRED_KEYS[0]) & F.array_contains(keys, REQUIRED_KEYS[1]), F.lit(False)))
+    df = df.withColumn("_reply_json", F.from_json(
+        F.col("_reply_obj"), "valence double, energy double, danceability double, tempo double", _STRICT))
+    fields = [F.when(F.col("_reply_ok"), F.col("_reply_json")[k]).otherwise(F.lit(v)).alias(k)
+              for k, v in FALLBACK_SCORES.items()]
+    df = df.withColumn(name, F.struct(*fields, (~F.col("_reply_ok")).alias("is_fallback")))
+    return df.drop("_reply_obj", "_reply_ok", "_reply_json")
+
+
 def parse_reply(reply) -> Column:
     """A struct of the four scores (double) and ``is_fallback``.
 

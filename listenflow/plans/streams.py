@@ -33,7 +33,8 @@ def consume_play_log(spark: SparkSession, tables_dir: str, work_dir: str | None
     prepare(spark)
     work, ckpt = _folders(spark, "consumer", work_dir)
     query = consumer.consume_play_log(stream_play_messages(spark, tables_dir), f"{work}/plays", ckpt)
-    consumer.run_until_caught_up(query)
+    # Without a file cap the first micro-batch takes the whole landed log.
+    consumer.run_until_caught_up(query, batches_with_data=1)
     return consumer.read_stored_plays(spark, f"{work}/plays")
 
 

@@ -88,17 +88,24 @@ def read_batch_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     return spark.read.schema("batch_id long, rows long").parquet(counts_table).select("batch_id", "rows")
 
 
-def run_until_caught_up(query: StreamingQuery, poll_seconds: float = 0.1) -> None:
+def run_until_caught_up(query: StreamingQuery, batches_with_data: int | None = None,
+                        poll_seconds: float = 0.1) -> None:
     """Process everything that has landed, then stop (for backfills and finite runs).
 
-    The query counts as caught up once it has run a micro-batch and is idle
-    with no new data found, so a long trigger interval is not waited out.
+    The query counts as caught up once it is idle and found no new data. A
+    source without a per-trigger cap takes every landed file in one
+    micro-batch; passing ``batches_with_data=1`` then stops right after that
+    batch commits instead of waiting for the next trigger to find nothing.
     A query with a run-once trigger simply runs to its end.
     """
     try:
         while query.isActive and query.exception() is None:
             status = query.status
-            if query.recentProgress and not status["isDataAvailable"] and not status["isTriggerActive"]:
+            idle = not status["isTriggerActive"]
+            done = sum(1 for p in query.recentProgress if p["numInputRows"] > 0)
+            if idle and batches_with_data is not None and done >= batches_with_data:
+                break
+            if idle and query.recentProgress and not status["isDataAvailable"]:
                 break
             time.sleep(poll_seconds)
     finally:
