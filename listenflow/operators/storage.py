@@ -23,6 +23,17 @@ def dedupe_replayed_plays(plays: DataFrame) -> DataFrame:
     return keyed.unionByName(plays.where(F.col("event_id").isNull()))
 
 
+def with_row_id(plays: DataFrame, name: str = "id") -> DataFrame:
+    """Give each stored play a key that stays the same when the log is replayed.
+
+    Plays with an event id use it; others (records of older producers or
+    undecodable ones) use a negative number from their log position, which
+    never meets a real event id.
+    """
+    position = -(F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")) - F.lit(1)
+    return plays.withColumn(name, F.coalesce(F.col("event_id"), position))
+
+
 def audit_mood_labels(plays: DataFrame) -> DataFrame:
     """Plays whose stored label differs from the consumer's rule on their stored valence."""
     expected = label_mood("valence")

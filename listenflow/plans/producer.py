@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listenflow import schemas
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood
 from listenflow.operators import changes, enrichment, events, polls, sessions
 from listenflow.session import prepare, run_dir
@@ -138,7 +137,8 @@ def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | No
     scored = scored_events(spark, tables_dir)
     scored.write.mode("overwrite").parquet(f"{work}/events")
     produced = spark.read.parquet(f"{work}/events")
-    write_log_messages(events.encode_events(produced), f"{work}/log")
+    run_id = work.rstrip("/").rsplit("/", 1)[-1]
+    write_log_messages(events.encode_events(produced), f"{work}/log", run_id=run_id)
     state = changes.save_last_track_state(produced, read_last_track_state(spark, tables_dir))
     write_replacing(state, f"{work}/last_track_state")
     return produced.select(*PRODUCED_COLUMNS)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listenflow import schemas
 from listenflow.operators import approx, events, sessions, storage
@@ -139,7 +138,7 @@ def republish_stored_plays(spark: SparkSession, tables_dir: str, log_dir: str |
     path = log_dir or run_dir(spark, "republished-log")
     messages.write.mode("overwrite").parquet(f"{path}/messages")
     written = spark.read.parquet(f"{path}/messages")
-    write_log_messages(written, f"{path}/log")
+    write_log_messages(written, f"{path}/log", run_id=path.rstrip("/").rsplit("/", 1)[-1])
     return written.select("id", "value")
 
 

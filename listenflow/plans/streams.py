@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow import schemas
-from listenflow.operators import reports
 from listenflow.session import prepare, run_dir
 from listenflow.sources import read_last_track_state, stream_play_messages, stream_polls
 from listenflow.streaming import changes, consumer

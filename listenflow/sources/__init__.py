@@ -8,6 +8,7 @@ from listenflow.sources.tables import (
     read_mood_responses,
     read_play_messages,
     read_polls,
+    register_plays_view,
     stream_play_messages,
     stream_polls,
     table_path,
@@ -30,6 +31,7 @@ __all__ = [
     "read_mood_responses",
     "read_play_messages",
     "read_polls",
+    "register_plays_view",
     "stream_play_messages",
     "stream_polls",
     "table_path",

@@ -36,6 +36,13 @@ def read_listening_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "listening_log", schemas.LISTENING_LOG)
 
 
+def register_plays_view(spark: SparkSession, tables_dir: str, name: str = "tracks") -> DataFrame:
+    """Expose the stored plays to SQL as a temporary view (``spark.sql("SELECT ... FROM tracks")``)."""
+    plays = read_listening_log(spark, tables_dir)
+    plays.createOrReplaceTempView(name)
+    return plays
+
+
 def read_last_track_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The producer's saved last-track state."""
     return _read(spark, tables_dir, "last_track_state", schemas.LAST_TRACK_STATE)

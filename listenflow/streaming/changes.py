@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from listenflow import schemas
 from listenflow.operators import polls
 from listenflow.operators.changes import trim_saved_track
 

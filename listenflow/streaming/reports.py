@@ -17,7 +17,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from listenflow import schemas
 from listenflow.functions import local_hour
 from listenflow.operators import reports
 from listenflow.sources import write_replacing

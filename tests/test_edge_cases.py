@@ -220,3 +220,21 @@ def test_tile_text(spark):
     tile = reports.now_playing_tile(latest).collect()[0]
     assert tile.track_text == "A" * 30 and len(tile.artist_text) == 25
     assert tile.mood_text == "⚪ Odd" and tile.valence_text == "0.57"
+
+
+def test_row_id_is_stable_and_unique(spark):
+    from listenflow.operators.storage import with_row_id
+
+    rows = [(0, 5, 11), (0, 6, None), (1, 5, None), (3, 9, 12)]
+    df = spark.createDataFrame(rows, "partition int, offset long, event_id long")
+    ids = [r.id for r in with_row_id(df).orderBy("partition", "offset").collect()]
+    assert ids[0] == 11 and ids[3] == 12
+    assert ids[1] < 0 and ids[2] < 0 and ids[1] != ids[2]
+
+
+def test_plays_view_answers_sql(spark, small_dir):
+    from listenflow.sources import register_plays_view
+
+    register_plays_view(spark, small_dir, "tracks")
+    n = spark.sql("SELECT count(*) AS n FROM tracks").first().n
+    assert n == spark.read.parquet(f"{small_dir}/listening_log.parquet").count()
