@@ -6,11 +6,9 @@ hold a third of the data. These helpers cut each group into time buckets:
 
 1. a window per (group, bucket) handles every row that has a predecessor in
    its own bucket;
-2. a one-row-per-bucket summary, taken from that same window's output (so
-   the big shuffle happens once), is scanned per group; it is tiny: one row
-   per bucket;
-3. the summary is joined back on (group, bucket), so the first row of each
-   bucket learns what came before it.
+2. a small per-bucket summary (a bucket's edge rows, or its first and last
+   time) is scanned per group; it is tiny: one or two rows per bucket;
+3. the first row of each bucket learns from it what came before.
 
 The result is exact for any bucket width; the width only trades the size of
 a bucket task against the size of the summary. Group keys may be NULL (NULL
@@ -69,26 +67,34 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     fields are NULL, so "no previous row" and "previous value NULL" differ.
     ``initial`` (the group keys plus ``values``) gives a group's value before
     its first row, such as state saved by an earlier run.
+
+    Rows with a predecessor in their own bucket get it from the bucket
+    window. Only each bucket's first row needs more: it is found, together
+    with the bucket's last row, in the small set of bucket edges (two rows
+    per bucket), where a window per group links each first row to the
+    previous bucket's last row. Both parts read the same bucket shuffle, and
+    no join touches the large side.
     """
+    cols = df.columns
     df, gcols = _group_columns(df, keys)
     df = df.withColumn("_b", bucket)
     w_in = Window.partitionBy(*gcols, "_b").orderBy(*order)
     row = F.struct(*values)
     df = (df.withColumn("_prev_in", F.lag(row).over(w_in))
           .withColumn("_is_last", F.lead(F.lit(1)).over(w_in).isNull()))
+    is_first = F.col("_prev_in").isNull()
 
-    summary = df.where(F.col("_is_last")).select(*gcols, "_b", row.alias("_last"))
-    w_sum = Window.partitionBy(*gcols).orderBy("_b")
-    before = F.lag("_last").over(w_sum)
+    inner = df.where(~is_first).select(*cols, F.col("_prev_in").alias(name))
+
+    edges = df.where(is_first | F.col("_is_last"))
+    w_edges = Window.partitionBy(*gcols).orderBy("_b", *order)
+    edges = edges.withColumn("_prev_edge", F.lag(row).over(w_edges)).where(is_first)
     if initial is not None:
         init, _ = _group_columns(initial, keys)
-        summary = summary.join(init.select(*gcols, F.struct(*values).alias("_init")), on=gcols, how="left")
-        before = F.coalesce(before, F.col("_init"))
-    summary = summary.select(*gcols, "_b", before.alias("_prev_bucket"))
-
-    out = df.join(summary, on=[*gcols, "_b"], how="left")
-    out = out.withColumn(name, F.coalesce(F.col("_prev_in"), F.col("_prev_bucket")))
-    return out.drop("_prev_in", "_prev_bucket", "_is_last", "_b", *gcols)
+        edges = edges.join(init.select(*gcols, F.struct(*values).alias("_init")), on=gcols, how="left")
+        edges = edges.withColumn("_prev_edge", F.coalesce(F.col("_prev_edge"), F.col("_init")))
+    firsts = edges.select(*cols, F.col("_prev_edge").alias(name))
+    return inner.unionByName(firsts)
 
 
 def with_gap_sessions(df: DataFrame, keys: list[str], order: list[str], time_col: str, bucket: Column,

@@ -35,6 +35,7 @@ def test_mood_labels(spark):
 
 
 def _plays(spark, rows):
+    """Made-up stored plays for session tests."""
     return spark.createDataFrame(rows, "id long, listener_id long, artist string, played_at timestamp, event_id long")
 
 
@@ -74,6 +75,7 @@ def _poll(pid, now_playing, items, polled="2024-01-01 12:00:00"):
 
 
 def test_poll_outcomes(spark):
+    # Made-up player snapshots covering each outcome, including malformed time text.
     b_item = {"played_at": "2024-01-01T11:59:00.000Z", "track": _track("B")}
     rows = [
         _poll(1, {"is_playing": True, "item": _track("A")}, [b_item]),
@@ -130,6 +132,7 @@ def test_saved_state_after_run(spark):
 
 
 def test_model_replies(spark):
+    # Made-up model replies, several deliberately malformed.
     good = '{"valence": 0.8, "energy": 0.6, "danceability": 0.4, "tempo": 120}'
     replies = [
         (1, good, (0.8, 0.6, 0.4, 120.0, False)),
@@ -160,6 +163,7 @@ def test_model_replies(spark):
 
 
 def test_messages_decode_and_label(spark):
+    # Made-up log payloads, several deliberately corrupted.
     msgs = ["not json", "{}", '{"valence": "0.8", "track_id": "t"}', '{"timestamp": 1704067200.999}',
             '{"timestamp": 1704067200999.0}', "null", "[]", '{"track_name": "\\u96ea", "artist": " a  b "}']
     rows = [(None, m.encode(), "plays", 0, i, ts("2024-01-01 00:00:00"), 0) for i, m in enumerate(msgs)]
@@ -187,6 +191,7 @@ def test_encode_decode_round_trip(spark):
 
 
 def test_report_edges(spark):
+    # Made-up stored plays, one of them a row of NULLs.
     plays = spark.createDataFrame(
         [(1, "a", "X", "Al", ts("2024-01-01 18:29:59"), "Happy", 0.9, 0.5, 10, 1),
          (2, "b", None, "Al", ts("2024-01-01 18:30:00"), "Sad", 0.1, 0.5, 11, 1),
@@ -214,6 +219,7 @@ def test_score_formatting(spark):
 
 
 def test_tile_text(spark):
+    # A made-up latest play with long text and an unknown label.
     latest = spark.createDataFrame(
         [("A" * 40, "Café " + "B" * 30, "Odd", 0.575)],
         "track_name string, artist string, mood_label string, valence double")
