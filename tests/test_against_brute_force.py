@@ -71,3 +71,22 @@ def test_parse_mood_responses(spark, data_root):
         want = [(r["response_id"], r["track_name"], r["artist"], r["requested_at"], *B.parse_reply(r["response"]))
                 for r in B.table(d, "mood_responses")]
         assert diff(rows_of_spark(producer.parse_mood_responses(spark, d)), _norm_rows(want)) is None
+
+
+def test_mood_timeline_local_time_and_order(spark, data_root):
+    from zoneinfo import ZoneInfo
+
+    from listenflow.plans import dashboard
+
+    india = ZoneInfo("Asia/Kolkata")
+    for d in table_dirs(data_root):
+        plays = B.table(d, "listening_log")
+        want = [(p["id"], None if p["played_at"] is None else p["played_at"].astimezone(india).replace(tzinfo=None),
+                 p["valence"], p["energy"], p["track_name"], p["artist"], p["mood_label"]) for p in plays]
+        got = dashboard.mood_timeline(spark, d).collect()
+        assert diff([tuple(_norm(x) for x in r) for r in got], _norm_rows(want)) is None
+        by_id = {p["id"]: p for p in plays}
+        keys = [(by_id[r.id]["played_at"] is None, by_id[r.id]["played_at"] or 0, by_id[r.id]["event_id"] or -1, r.id)
+                for r in got]
+        timed = [k for k in keys if not k[0]]
+        assert timed == sorted(timed) and all(k[0] for k in keys[len(timed):])
