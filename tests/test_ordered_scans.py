@@ -71,3 +71,40 @@ def test_change_detection_any_bucket_width(spark, width):
     assert sorted(r.poll_id for r in got.collect()) == _brute_repeats(rows, {0: "A", 1: ""})
     got = changes.drop_consecutive_repeats(df, None, bucket_seconds=width)
     assert sorted(r.poll_id for r in got.collect()) == _brute_repeats(rows, {})
+
+
+def _brute_sessions(rows, gap_s):
+    by = {}
+    for r in rows:
+        by.setdefault(r[1], []).append(r)
+    out = {}
+    for evs in by.values():
+        evs.sort(key=lambda r: (r[2], r[0]))
+        start = prev = None
+        for r in evs:
+            if prev is None or (r[2] - prev).total_seconds() > gap_s:
+                start = r[2]
+            out[r[0]] = start
+            prev = r[2]
+    return out
+
+
+def test_gap_sessions_random(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    base = dt.datetime(2026, 4, 1)
+    row = st.tuples(st.sampled_from([None, 1, 2]), st.integers(min_value=0, max_value=4 * 3600))
+
+    @settings(max_examples=12, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(st.lists(row, min_size=1, max_size=60), st.sampled_from([1, 60, 900, 7200]), st.sampled_from([60, 1800]))
+    def check(raw, width, gap):
+        # Made-up plays: listener (NULL allowed) and seconds after a base time.
+        rows = [(i, lid, base + dt.timedelta(seconds=s)) for i, (lid, s) in enumerate(raw)]
+        df = spark.createDataFrame(rows, "id long, listener_id long, played_at timestamp")
+        got = sessions.sessionize(df.withColumn("event_id", df["id"]), order=["played_at", "id"],
+                                  gap_minutes=gap // 60, bucket_seconds=width)
+        want = _brute_sessions(rows, gap // 60 * 60)
+        assert {r.id: r.session_start for r in got.collect()} == want
+
+    check()
