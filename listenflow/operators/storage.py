@@ -12,15 +12,18 @@ from listenflow.functions import label_mood
 def dedupe_replayed_plays(plays: DataFrame) -> DataFrame:
     """Drop copies stored by a log replay: per event_id keep the row with the smallest id.
 
-    Rows without an event_id are all kept. The minimum is a partial
-    aggregation, so a heavily replayed event costs one row per task.
+    Rows without an event_id are all kept. Only the (event_id, id) pairs are
+    aggregated, map-side first, to find the events stored more than once and
+    their first id; that set is small (one row per replayed event, however
+    often it was replayed), so the table is filtered against it without
+    shuffling its other columns when Spark finds it small enough to broadcast.
     """
-    cols = plays.columns
-    rest = [c for c in cols if c != "event_id"]
-    keyed = (plays.where(F.col("event_id").isNotNull())
-             .groupBy("event_id").agg(F.min(F.struct(*rest)).alias("_r"))
-             .select(*[F.col("event_id") if c == "event_id" else F.col("_r")[c].alias(c) for c in cols]))
-    return keyed.unionByName(plays.where(F.col("event_id").isNull()))
+    copies = (plays.where(F.col("event_id").isNotNull())
+              .groupBy("event_id").agg(F.count(F.lit(1)).alias("_n"), F.min("id").alias("_first_id"))
+              .where(F.col("_n") > 1).select("event_id", "_first_id"))
+    joined = plays.join(copies, on="event_id", how="left")
+    kept = joined.where(F.col("_first_id").isNull() | (F.col("id") == F.col("_first_id")))
+    return kept.select(*plays.columns)
 
 
 def with_row_id(plays: DataFrame, name: str = "id") -> DataFrame:
@@ -79,7 +82,10 @@ def new_stored_rows(stored: DataFrame, decoded: DataFrame, first_id: int) -> Dat
     unique but not consecutive (partition number in the high bits).
     """
     firsts = first_record_per_event(decoded)
-    missing = firsts.join(stored.select("event_id").where(F.col("event_id").isNotNull()).distinct(),
-                          on="event_id", how="left_anti")
+    # Look the (small) set of candidate ids up in the stored table rather than
+    # shuffling every stored id: the semi join can broadcast the candidates.
+    already = (stored.select("event_id").join(firsts.select("event_id"), on="event_id", how="left_semi")
+               .distinct())
+    missing = firsts.join(already, on="event_id", how="left_anti")
     rows = events_to_stored_rows(missing)
     return rows.select((F.monotonically_increasing_id() + F.lit(first_id)).alias("id"), *rows.columns)

@@ -3,6 +3,7 @@
 from listenflow.sources.tables import (
     read_event_log,
     read_event_log_files,
+    read_landed_polls,
     read_last_track_state,
     read_listening_log,
     read_mood_responses,
@@ -26,6 +27,7 @@ __all__ = [
     "read_batches",
     "read_event_log",
     "read_event_log_files",
+    "read_landed_polls",
     "read_last_track_state",
     "read_listening_log",
     "read_mood_responses",

@@ -21,6 +21,16 @@ def read_polls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "polls", schemas.POLLS)
 
 
+def read_landed_polls(spark: SparkSession, path: str, fmt: str = "json", stream: bool = False,
+                      max_files: int | None = None) -> DataFrame:
+    """Player snapshots landed as files (JSON lines by default), batch or stream, with the fixed schema."""
+    reader = spark.readStream if stream else spark.read
+    reader = reader.schema(schemas.POLLS)
+    if stream and max_files:
+        reader = reader.option("maxFilesPerTrigger", str(max_files))
+    return reader.format(fmt).load(path)
+
+
 def read_play_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The event log as landed records with the Kafka record columns."""
     return _read(spark, tables_dir, "play_messages", schemas.LOG_RECORD)

@@ -244,3 +244,12 @@ def test_plays_view_answers_sql(spark, small_dir):
     register_plays_view(spark, small_dir, "tracks")
     n = spark.sql("SELECT count(*) AS n FROM tracks").first().n
     assert n == spark.read.parquet(f"{small_dir}/listening_log.parquet").count()
+
+
+def test_landed_json_polls_resolve_like_parquet(spark, small_dir, scratch):
+    from listenflow.sources import read_landed_polls, read_polls
+
+    polls_pq = read_polls(spark, small_dir)
+    polls_pq.write.mode("overwrite").json(f"{scratch}/polls-json")
+    from_json = polls.resolve_plays(read_landed_polls(spark, f"{scratch}/polls-json"))
+    assert sorted(from_json.collect()) == sorted(polls.resolve_plays(polls_pq).collect())
