@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -144,12 +146,15 @@ def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | No
     return produced.select(*PRODUCED_COLUMNS)
 
 
-def snapshots_to_stored_plays(spark: SparkSession, tables_dir: str, table_dir: str | None = None) -> DataFrame:
+def snapshots_to_stored_plays(spark: SparkSession, tables_dir: str, table_dir: str | None = None,
+                              run_id: str | None = None) -> DataFrame:
     """Backfill stored plays straight from snapshots, as the consumer would store them.
 
     The play time is the poll time cut to the second, the label follows the
     consumer's rule and sessions are marked per artist as in one micro-batch.
-    Appends the rows to the stored plays table and returns them.
+    The rows are appended to the stored plays table as the folder
+    ``run=<run_id>``, so repeating a run replaces its rows instead of adding
+    them twice; the run's rows are returned.
     """
     scored = scored_events(spark, tables_dir)
     plays = (scored.withColumn("played_at", derive_played_at("timestamp"))
@@ -158,6 +163,7 @@ def snapshots_to_stored_plays(spark: SparkSession, tables_dir: str, table_dir: s
     out = marked.select("poll_id", "listener_id", "track_id", "track_name", "artist", "album", "duration_ms",
                         "played_at", "source", *enrichment.SCORES, "session_id", "mood_label")
     path = table_dir or run_dir(spark, "stored-plays")
-    out.write.mode("append").parquet(path)
-    return spark.read.parquet(path).select(*out.columns)
+    run_path = f"{path.rstrip('/')}/run={run_id or uuid.uuid4().hex[:12]}"
+    out.write.mode("overwrite").parquet(run_path)
+    return spark.read.parquet(run_path).select(*out.columns)
 

@@ -46,11 +46,21 @@ def prepare(spark: SparkSession) -> SparkSession:
 
 
 def ship_package(spark: SparkSession) -> None:
-    """Add this package to the executors' Python path once per SparkContext."""
+    """Add this package to the executors' Python path once per SparkContext.
+
+    Nothing is shipped when the package is installed (site-packages) or was
+    already passed with ``--py-files``; otherwise a zip of the source tree is
+    staged on the driver and distributed by Spark like ``addPyFile``.
+    """
     sc = spark.sparkContext
     if getattr(sc, "_listenflow_shipped", False):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
+    installed = any(part in ("site-packages", "dist-packages") for part in package_dir.split(os.sep))
+    submitted = "listenflow" in (sc.getConf().get("spark.submit.pyFiles") or "")
+    if installed or submitted:
+        sc._listenflow_shipped = True
+        return
     staging = tempfile.mkdtemp(prefix="listenflow-pyfiles-")
     archive = shutil.make_archive(os.path.join(staging, "listenflow"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="listenflow")
