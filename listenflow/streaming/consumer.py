@@ -19,7 +19,7 @@ from listenflow.operators import events, sessions
 from listenflow.operators.ordered import DEFAULT_BUCKET_SECONDS
 from listenflow.sources import append_batch
 
-#: The reference trigger: one micro-batch every 30 seconds.
+#: The consumer's trigger: one micro-batch every 30 seconds.
 DEFAULT_TRIGGER = "30 seconds"
 
 #: Order within an artist in a batch; log position makes ties deterministic.
