@@ -13,18 +13,25 @@ REQUIRED_KEYS = ["valence", "energy"]
 _STRICT = {"allowSingleQuotes": "false"}
 
 
-def reply_object(reply) -> Column:
-    """The reply's JSON object as text, or NULL unless the trimmed reply is exactly one object.
+def json_object_text(text) -> Column:
+    """The text's JSON object, or NULL unless the text is exactly one JSON object.
 
-    The trimmed text is wrapped as ``[text,0]`` and read as a JSON array: it
-    parses to exactly two elements ending in the sentinel only when the text
-    is one complete JSON value with nothing before or after it.
+    Standard JSON plus the literals NaN and Infinity; JSON white space may
+    surround it. The text is wrapped as ``[text,0]`` and read as a JSON
+    array: it parses to exactly two elements ending in the sentinel only when
+    the text is one complete JSON value with nothing before or after it.
     """
-    r = reply if isinstance(reply, Column) else F.col(reply)
-    wrapped = F.from_json(F.concat(F.lit("["), F.trim(r), F.lit(",0]")), "array<string>", _STRICT)
+    t = text if isinstance(text, Column) else F.col(text)
+    wrapped = F.from_json(F.concat(F.lit("["), t, F.lit(",0]")), "array<string>", _STRICT)
     first = F.get(wrapped, 0)
     single = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.lit("0"))
-    return F.when(single & F.startswith(F.ltrim(first), F.lit("{")), first)
+    return F.when(single & F.startswith(first, F.lit("{")), first)
+
+
+def reply_object(reply) -> Column:
+    """The reply's JSON object as text, or NULL unless the reply, trimmed, is exactly one object."""
+    r = reply if isinstance(reply, Column) else F.col(reply)
+    return json_object_text(F.regexp_replace(r, r"(?U)^\s+|\s+$", ""))
 
 
 def with_parsed_reply(df: DataFrame, reply: str, name: str = "parsed") -> DataFrame:

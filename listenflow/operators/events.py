@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listenflow import schemas
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood, label_mood_documented
+from listenflow.functions.replies import json_object_text
 
 
 def payload_text(value: str = "value"):
@@ -24,25 +25,15 @@ def decode_events(records: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = ["partition", "offset"] if keep is None else keep
     data = F.from_json(payload_text(), schemas.PLAY_EVENT)
-    return records.select(*keep, data.alias("_e")).select(*keep, *[F.col("_e")[f].alias(f) for f in schemas.EVENT_FIELDS])
-
-
-def is_json_object(text):
-    """True when the text is exactly one complete JSON object (whitespace around allowed).
-
-    The text is read as the JSON array ``[text,0]``: it has two elements
-    ending in the sentinel only when nothing precedes or follows the value.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), text, F.lit(",0]")), "array<string>", {"allowSingleQuotes": "false"})
-    single = (F.size(wrapped) == 2) & (F.get(wrapped, 1) == F.lit("0"))
-    return F.coalesce(single & F.startswith(F.get(wrapped, 0), F.lit("{")), F.lit(False))
+    fields = [F.col("_e")[f].alias(f) for f in schemas.EVENT_FIELDS]
+    return records.select(*keep, data.alias("_e")).select(*keep, *fields)
 
 
 def bad_messages(records: DataFrame) -> DataFrame:
     """Records whose payload is not one JSON object, with position, append time and text."""
     text = payload_text()
     return (records.select("partition", "offset", "timestamp", text.alias("value_text"))
-            .where(~is_json_object(F.col("value_text"))))
+            .where(json_object_text(F.col("value_text")).isNull()))
 
 
 def with_played_at(events: DataFrame, epoch: str = "timestamp", name: str = "played_at") -> DataFrame:
