@@ -58,6 +58,11 @@ def encode_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame
     return events.select(*keep, F.encode(body, "UTF-8").alias("value"))
 
 
+def project_tracks(batch: DataFrame) -> DataFrame:
+    """The stored layout of a consumed batch: the poll-time epoch and scratch columns dropped."""
+    return batch.select(*schemas.STORED_PLAY_COLUMNS)
+
+
 def stored_plays_as_events(plays: DataFrame) -> DataFrame:
     """Stored plays in message form: epoch seconds from played_at, scores as single precision."""
     cols = []

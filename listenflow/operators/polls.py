@@ -35,11 +35,21 @@ def _usable_track(track: Column) -> Column:
     return track.isNotNull() & track["album"].isNotNull() & F.get(track["artists"], 0).isNotNull()
 
 
+def primary_artist(artists: Column) -> Column:
+    """Name of the first credited artist; NULL for an empty or NULL list (never an error)."""
+    return F.get(artists, 0)["name"]
+
+
+def is_fresh(polled_at: Column, item_time: Column) -> Column:
+    """A history item at most ten minutes older than the poll; equal and future times pass."""
+    return (F.unix_micros(polled_at) - F.unix_micros(item_time)) <= F.lit(FRESHNESS_MICROS)
+
+
 def _track_fields(track: Column) -> list[Column]:
     return [
         track["id"].alias("track_id"),
         track["name"].alias("track_name"),
-        F.get(track["artists"], 0)["name"].alias("artist"),
+        primary_artist(track["artists"]).alias("artist"),
         track["album"]["name"].alias("album"),
         track["duration_ms"].alias("duration_ms"),
     ]
@@ -59,7 +69,7 @@ def history_item() -> Column:
 def _history_checks() -> tuple[Column, Column, Column, Column]:
     item = history_item()
     item_time = parse_api_time(item["played_at"])
-    stale = (F.unix_micros(F.col("polled_at")) - F.unix_micros(item_time)) > F.lit(FRESHNESS_MICROS)
+    stale = ~is_fresh(F.col("polled_at"), item_time)
     return item, item_time, stale, _usable_track(item["track"])
 
 

@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from listenflow.functions import (
     ARTIST_CHARS,
     TITLE_CHARS,
+    format_local_time,
     format_score,
     local_hour,
     mood_badge,
     mood_colour,
     mood_zone,
+    round_score,
     to_local_time,
     truncate_text,
 )
@@ -95,16 +97,23 @@ def latest_play(plays: DataFrame, by: list[str] | None = None, columns: list[str
     return plays.groupBy(*by).agg(F.max(key).alias("_k")).select(*by, *[F.col("_k")["row"][c].alias(c) for c in columns])
 
 
-def recent_plays(plays: DataFrame, k: int = RECENT_PLAYS) -> DataFrame:
-    """The ``k`` newest plays formatted for the recent-tracks table."""
-    from listenflow.functions import format_local_time, round_score
+#: Headings of the recent-tracks table, in column order.
+RECENT_HEADINGS = {"played_at": "Time (IST)", "track_name": "Track", "artist": "Artist", "album": "Album",
+                   "mood_label": "Mood", "valence": "Valence", "energy": "Energy", "source": "Source"}
+
+
+def display_columns(df: DataFrame) -> DataFrame:
+    """Rename the recent-tracks columns to the table's headings."""
+    return df.withColumnsRenamed(RECENT_HEADINGS)
 
+
+def recent_plays(plays: DataFrame, k: int = RECENT_PLAYS) -> DataFrame:
+    """The ``k`` newest plays formatted for the recent-tracks table (time in IST, scores to two places)."""
     top = plays.orderBy(*_newest_first()).limit(k)
-    return top.select(
-        format_local_time("played_at").alias("Time (IST)"), F.col("track_name").alias("Track"),
-        F.col("artist").alias("Artist"), F.col("album").alias("Album"), F.col("mood_label").alias("Mood"),
-        round_score("valence").alias("Valence"), round_score("energy").alias("Energy"),
-        F.col("source").alias("Source"))
+    formatted = top.select(
+        format_local_time("played_at").alias("played_at"), "track_name", "artist", "album", "mood_label",
+        round_score("valence").alias("valence"), round_score("energy").alias("energy"), "source")
+    return display_columns(formatted)
 
 
 def now_playing_tile(latest: DataFrame) -> DataFrame:

@@ -15,8 +15,32 @@ SESSION_GAP_MINUTES = 30
 PLAY_ORDER = ["played_at", "event_id", "id"]
 
 
+def previous_play(plays: DataFrame, keys: list[str], order: list[str], time_col: str = "played_at",
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Add ``prev_played_at``: the previous row's time in the group's order (NULL for the first)."""
+    out = with_previous(plays, keys, order, time_bucket(time_col, bucket_seconds), [time_col], "_prev")
+    return out.withColumn("prev_played_at", F.col("_prev")[time_col]).drop("_prev")
+
+
+def gap_minutes(time_col: str = "played_at", prev_col: str = "prev_played_at"):
+    """Whole seconds between a play and the previous one, in minutes; NULL if either is NULL."""
+    return ((F.unix_seconds(F.col(time_col)) - F.unix_seconds(F.col(prev_col))) / F.lit(60.0)).cast("double")
+
+
+def flag_new_session(gap: str = "gap_minutes", prev_col: str = "prev_played_at",
+                     limit_minutes: int = SESSION_GAP_MINUTES):
+    """1 when the gap exceeds the limit or there is no previous time, else 0 (exactly the limit continues)."""
+    return (F.when(F.col(gap) > F.lit(float(limit_minutes)), 1)
+            .when(F.col(prev_col).isNull(), 1).otherwise(0).cast("int"))
+
+
+def mark_session_start(flag: str = "new_session", time_col: str = "played_at"):
+    """The start time as ``yyyy-MM-dd HH:mm:ss`` on a session's first row, else NULL."""
+    return F.when(F.col(flag) == 1, session_text(F.col(time_col)))
+
+
 def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[str] | None = None,
-                  time_col: str = "played_at", gap_minutes: int = SESSION_GAP_MINUTES,
+                  time_col: str = "played_at", gap_minutes_limit: int = SESSION_GAP_MINUTES,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Mark session starts per group as the consumer does within one batch.
 
@@ -27,15 +51,10 @@ def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[s
     """
     keys = ["artist"] if keys is None else keys
     order = PLAY_ORDER if order is None else order
-    out = with_previous(plays, keys, order, time_bucket(time_col, bucket_seconds), [time_col], "_prev")
-    prev = F.col("_prev")[time_col]
-    gap = (F.unix_seconds(F.col(time_col)) - F.unix_seconds(prev)) / F.lit(60.0)
-    new = F.when(gap > F.lit(float(gap_minutes)), 1).when(prev.isNull(), 1).otherwise(0)
-    return (out.withColumn("prev_played_at", prev)
-            .withColumn("gap_minutes", gap.cast("double"))
-            .withColumn("new_session", new.cast("int"))
-            .withColumn("session_id", F.when(F.col("new_session") == 1, session_text(F.col(time_col))))
-            .drop("_prev"))
+    out = previous_play(plays, keys, order, time_col, bucket_seconds)
+    return (out.withColumn("gap_minutes", gap_minutes(time_col))
+            .withColumn("new_session", flag_new_session(limit_minutes=gap_minutes_limit))
+            .withColumn("session_id", mark_session_start(time_col=time_col)))
 
 
 def sessionize(plays: DataFrame, keys: list[str] | None = None, order: list[str] | None = None,

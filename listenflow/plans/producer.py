@@ -8,15 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood
-from listenflow.operators import changes, enrichment, events, polls, sessions
+from listenflow.operators import changes, enrichment, polls, sessions
 from listenflow.session import prepare, run_dir
 from listenflow.sources import (
     read_last_track_state,
     read_mood_responses,
     read_polls,
-    write_log_messages,
     write_replacing,
 )
+from listenflow.sources.sinks import publish_events
 
 
 def _polls(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -140,7 +140,7 @@ def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | No
     scored.write.mode("overwrite").parquet(f"{work}/events")
     produced = spark.read.parquet(f"{work}/events")
     run_id = work.rstrip("/").rsplit("/", 1)[-1]
-    write_log_messages(events.encode_events(produced), f"{work}/log", run_id=run_id)
+    publish_events(produced, f"{work}/log", run_id=run_id)
     state = changes.save_last_track_state(produced, read_last_track_state(spark, tables_dir))
     write_replacing(state, f"{work}/last_track_state")
     return produced.select(*PRODUCED_COLUMNS)

@@ -41,7 +41,7 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
         if rows == 0:
             return 0
         marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds)
-        append_batch(marked.select(*schemas.STORED_PLAY_COLUMNS), table, batch_id)
+        append_batch(events.project_tracks(marked), table, batch_id)
         return rows
     finally:
         batch.unpersist()
