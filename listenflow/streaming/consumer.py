@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from listenflow import schemas
-from listenflow.operators import events, sessions
+from listenflow.operators import events, sessions, storage
 from listenflow.operators.ordered import DEFAULT_BUCKET_SECONDS
 from listenflow.sources import append_batch
 
@@ -41,7 +41,8 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
         if rows == 0:
             return 0
         marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds)
-        append_batch(events.project_tracks(marked), table, batch_id)
+        stored = storage.with_play_date(events.project_tracks(marked))
+        append_batch(stored, table, batch_id, partition_by=["play_date"])
         return rows
     finally:
         batch.unpersist()
@@ -78,9 +79,14 @@ def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: s
             .start())
 
 
-def read_stored_plays(spark: SparkSession, table: str) -> DataFrame:
-    """The stored plays written by the consumer."""
-    return spark.read.parquet(table).select(*schemas.STORED_PLAY_COLUMNS)
+def read_stored_plays(spark: SparkSession, table: str, keep_date: bool = False) -> DataFrame:
+    """The stored plays written by the consumer.
+
+    With ``keep_date`` the ``play_date`` partition column is kept, and
+    filters on it skip the other dates' folders.
+    """
+    extra = ["play_date"] if keep_date else []
+    return spark.read.parquet(table).select(*schemas.STORED_PLAY_COLUMNS, *extra)
 
 
 def read_batch_counts(spark: SparkSession, counts_table: str) -> DataFrame:
