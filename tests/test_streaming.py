@@ -138,3 +138,30 @@ def test_latest_play_stream(spark, small_dir, scratch):
     decoded = events.decode_events(read_play_messages(spark, small_dir))
     assert len(got) == 1
     assert got[0].played_at is None or decoded.count() > 0
+
+
+def test_consumer_session_ids_match_plain_rules(spark, data_root, scratch):
+    import brute as B
+    from compare import _norm
+    from conftest import table_dirs
+
+    def key(row):
+        return tuple((v is None, str(v)) for v in row)
+
+    for i, d in enumerate(table_dirs(data_root)):
+        rows = []
+        for r in B.table(d, "play_messages"):
+            ev = B.decode(r["value"])
+            rows.append({**ev, "partition": r["partition"], "offset": r["offset"],
+                         "played_at": B.played_at(ev["timestamp"])})
+
+        def order(r):
+            return (r["played_at"] is not None, r["played_at"] or 0, r["event_id"] is not None,
+                    r["event_id"] or 0, r["partition"], r["offset"])
+
+        ids = B.artist_session_ids(rows, order)
+        # Stored rows carry no log position, so they are matched by track, event id and time.
+        want = sorted(((r["track_id"], r["event_id"], _norm(r["played_at"]), ids[id(r)]) for r in rows), key=key)
+        got = streams.consume_play_log(spark, d, work_dir=f"{scratch}/c{i}").collect()
+        got = sorted(((r.track_id, r.event_id, _norm(r.played_at), r.session_id) for r in got), key=key)
+        assert got == want
