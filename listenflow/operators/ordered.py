@@ -104,30 +104,44 @@ def with_gap_sessions(df: DataFrame, keys: list[str], order: list[str], time_col
     Rows must all have a time. A row starts a session when it is the group's
     first or comes more than ``gap_micros`` after the previous row. Session
     starts only grow along the order, so the start in effect is the running
-    maximum of start times; each bucket's summary carries its first and last
-    time and its last inner start, and the starts before a bucket are a
-    running maximum over the summaries.
+    maximum of start times.
+
+    Within a bucket, rows after its first inner start are settled by the
+    bucket window alone. The bucket edges (first and last row) are scanned
+    per group to find whether each bucket's first row opens a session and
+    which start is carried in from earlier buckets; the bucket's remaining
+    leading rows take that start through a small per-bucket table. Every
+    part reads the same bucket shuffle.
     """
+    cols = df.columns
     df, gcols = _group_columns(df, keys)
     df = df.withColumn("_b", bucket)
     w_in = Window.partitionBy(*gcols, "_b").orderBy(*order)
     t = F.unix_micros(F.col(time_col))
-    prev_t = F.lag(t).over(w_in)
-    inner_start = F.when(prev_t.isNotNull() & ((t - prev_t) > F.lit(gap_micros)), F.col(time_col))
-    df = df.withColumn("_inner", inner_start)
-    df = df.withColumn("_inner_run", F.max("_inner").over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
-
-    summary = df.groupBy(*gcols, "_b").agg(
-        F.min(time_col).alias("_first"), F.max(time_col).alias("_last"), F.max("_inner_run").alias("_inner_max"))
-    w_sum = Window.partitionBy(*gcols).orderBy("_b")
-    prev_last = F.lag("_last").over(w_sum)
-    opens = prev_last.isNull() | ((F.unix_micros("_first") - F.unix_micros(prev_last)) > F.lit(gap_micros))
-    summary = summary.withColumn("_first_opens", opens)
-    summary = summary.withColumn("_own", F.greatest("_inner_max", F.when(F.col("_first_opens"), F.col("_first"))))
-    summary = summary.withColumn("_carry", F.max("_own").over(w_sum.rowsBetween(Window.unboundedPreceding, -1)))
-    summary = summary.select(*gcols, "_b", "_first_opens", "_first", "_carry")
-
-    out = df.join(summary, on=[*gcols, "_b"], how="left")
-    start = F.greatest(F.col("_inner_run"), F.when(F.col("_first_opens"), F.col("_first")), F.col("_carry"))
-    out = out.withColumn(name, start)
-    return out.drop("_inner", "_inner_run", "_first_opens", "_first", "_carry", "_b", *gcols)
+    df = df.withColumn("_prev_t", F.lag(t).over(w_in))
+    inner = F.when(F.col("_prev_t").isNotNull() & ((t - F.col("_prev_t")) > F.lit(gap_micros)), F.col(time_col))
+    df = (df.withColumn("_inner_run", F.max(inner).over(w_in.rowsBetween(Window.unboundedPreceding, 0)))
+          .withColumn("_is_last", F.lead(F.lit(1)).over(w_in).isNull()))
+    is_first = F.col("_prev_t").isNull()
+
+    settled = df.where(F.col("_inner_run").isNotNull()).select(*cols, F.col("_inner_run").alias(name))
+
+    w_edges = Window.partitionBy(*gcols).orderBy("_b", *order)
+    w_bucket = Window.partitionBy(*gcols, "_b")
+    edges = df.where(is_first | F.col("_is_last")).withColumn("_prev_edge_t", F.lag(t).over(w_edges))
+    opens = F.col("_prev_edge_t").isNull() | ((t - F.col("_prev_edge_t")) > F.lit(gap_micros))
+    edges = edges.withColumn("_opens", F.when(is_first, opens))
+    edges = (edges.withColumn("_bucket_opens", F.max("_opens").over(w_bucket))
+             .withColumn("_bucket_first", F.min(time_col).over(w_bucket)))
+    last_start = F.greatest(F.col("_inner_run"), F.when(F.col("_bucket_opens"), F.col("_bucket_first")))
+    edges = edges.withColumn("_own", F.when(F.col("_is_last"), last_start))
+    edges = edges.withColumn("_carry", F.max("_own").over(w_edges.rowsBetween(Window.unboundedPreceding, -1)))
+    firsts = (edges.where(is_first)
+              .withColumn("_start", F.when(F.col("_opens"), F.col(time_col)).otherwise(F.col("_carry"))))
+
+    leading = df.where(F.col("_inner_run").isNull() & ~is_first)
+    bucket_starts = firsts.select(*gcols, "_b", "_start")
+    leading = leading.join(bucket_starts, on=[*gcols, "_b"], how="left")
+    return (settled
+            .unionByName(firsts.select(*cols, F.col("_start").alias(name)))
+            .unionByName(leading.select(*cols, F.col("_start").alias(name))))
