@@ -6,9 +6,9 @@ hold a third of the data. These helpers cut each group into time buckets:
 
 1. a window per (group, bucket) handles every row that has a predecessor in
    its own bucket;
-2. a small per-bucket summary (a bucket's edge rows, or its first and last
-   time) is scanned per group; it is tiny: one or two rows per bucket;
-3. the first row of each bucket learns from it what came before.
+2. the bucket edges (first and last row of every bucket, two rows per
+   bucket) are scanned per group, which is tiny;
+3. the first rows of each bucket learn from the edges what came before.
 
 The result is exact for any bucket width; the width only trades the size of
 a bucket task against the size of the summary. Group keys may be NULL (NULL

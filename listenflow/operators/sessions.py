@@ -15,11 +15,37 @@ SESSION_GAP_MINUTES = 30
 PLAY_ORDER = ["played_at", "event_id", "id"]
 
 
+def _attach(rows: DataFrame, per_time: DataFrame, keys: list[str], time_col: str, cols: list[str]) -> DataFrame:
+    """Join per-(group, time) results onto the rows, NULL-safe on keys and time.
+
+    A group of copies of one play is a single hot join key here; adaptive
+    execution splits such a skewed partition over several tasks.
+    """
+    right = per_time.select(*[F.col(k).alias(f"_k{i}") for i, k in enumerate(keys)],
+                            F.col(time_col).alias("_kt"), *cols)
+    cond = [rows[k].eqNullSafe(right[f"_k{i}"]) for i, k in enumerate(keys)]
+    cond.append(rows[time_col].eqNullSafe(right["_kt"]))
+    return rows.join(right, on=cond, how="left").drop(*[f"_k{i}" for i in range(len(keys))], "_kt")
+
+
 def previous_play(plays: DataFrame, keys: list[str], order: list[str], time_col: str = "played_at",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Add ``prev_played_at``: the previous row's time in the group's order (NULL for the first)."""
-    out = with_previous(plays, keys, order, time_bucket(time_col, bucket_seconds), [time_col], "_prev")
-    return out.withColumn("prev_played_at", F.col("_prev")[time_col]).drop("_prev")
+    """Add ``prev_played_at``: the previous row's time in the group's order (NULL for the first).
+
+    Rows sharing a group and a time (copies of a play, replays) are first
+    collapsed map-side to one row per (group, time) holding the first of them
+    in the order; the ordered scan runs on those. Back on the rows, the first
+    of each tie takes the previous distinct time and the others their own time.
+    """
+    order_fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
+    times = plays.groupBy(*keys, time_col).agg(F.min(F.struct(*order_fields)).alias("_first"))
+    times = with_previous(times, keys, [time_col], time_bucket(time_col, bucket_seconds), [time_col], "_prev")
+    out = _attach(plays, times, keys, time_col, ["_first", "_prev"])
+    is_first = F.lit(True)
+    for i, c in enumerate(order):
+        is_first = is_first & F.col(c).eqNullSafe(F.col("_first")[f"_o{i}"])
+    prev = F.when(is_first, F.col("_prev")[time_col]).otherwise(F.col(time_col))
+    return out.withColumn("prev_played_at", prev).drop("_first", "_prev")
 
 
 def gap_minutes(time_col: str = "played_at", prev_col: str = "prev_played_at"):
@@ -65,15 +91,18 @@ def sessionize(plays: DataFrame, keys: list[str] | None = None, order: list[str]
     A play starts a session when it is the group's first timed play or comes
     more than ``gap_minutes`` after the previous one, whatever the artist.
     ``session_start`` is the first play time of the session; plays without a
-    time get NULL and do not affect others.
+    time get NULL and do not affect others. ``order`` is accepted for symmetry
+    with :func:`mark_sessions`; ties in time never change a session.
     """
     keys = ["listener_id"] if keys is None else keys
-    order = PLAY_ORDER if order is None else order
     timed = plays.where(F.col(time_col).isNotNull())
     untimed = plays.where(F.col(time_col).isNull()).withColumn(name, F.lit(None).cast("timestamp"))
-    out = with_gap_sessions(timed, keys, order, time_col, time_bucket(time_col, bucket_seconds),
-                            gap_minutes * 60 * 1_000_000, name)
-    return out.unionByName(untimed)
+    # The session of a play depends only on its group's distinct play times, so
+    # copies and replays collapse map-side before the ordered scan.
+    times = timed.select(*keys, time_col).distinct()
+    starts = with_gap_sessions(times, keys, [time_col], time_col, time_bucket(time_col, bucket_seconds),
+                               gap_minutes * 60 * 1_000_000, name)
+    return _attach(timed, starts, keys, time_col, [name]).unionByName(untimed)
 
 
 def session_summary(sessions: DataFrame, keys: list[str] | None = None, name: str = "session_start") -> DataFrame:

@@ -108,3 +108,17 @@ def test_gap_sessions_random(spark):
         assert {r.id: r.session_start for r in got.collect()} == want
 
     check()
+
+
+def test_hot_group_of_copies(spark):
+    # Made-up stored plays: one play replayed 2000 times (same listener, artist and time) among normal plays.
+    base = dt.datetime(2026, 4, 20, 10, 0, 0)
+    rows = [(i, 1, "X", base, i) for i in range(2000)]
+    rows += [(5000 + i, 1, "X", base + dt.timedelta(minutes=20 * i), 5000 + i) for i in range(1, 6)]
+    df = spark.createDataFrame(rows, "id long, listener_id long, artist string, played_at timestamp, event_id long")
+    marked = {r.id: (r.prev_played_at, r.new_session) for r in sessions.mark_sessions(df).collect()}
+    assert marked[0] == (None, 1)
+    assert all(marked[i] == (base, 0) for i in range(1, 2000))
+    assert marked[5001] == (base, 0) and marked[5002][1] == 0
+    starts = {r.id: r.session_start for r in sessions.sessionize(df).collect()}
+    assert set(starts.values()) == {base}
