@@ -18,10 +18,13 @@ def format_score(x) -> Column:
     """Two-decimal text of a double, rounding its exact binary value half to even.
 
     0.575 is stored as 0.57499999..., so it gives ``0.57``; 0.125 gives ``0.12``.
-    No digit grouping.
+    No digit grouping; NaN and infinities read ``nan``, ``inf`` and ``-inf``.
     """
     c = _as_col(x).cast("double")
-    return F.call_function("format_number", c, F.lit("0.00"))
+    return (F.when(F.isnan(c), F.lit("nan"))
+            .when(c == F.lit(float("inf")), F.lit("inf"))
+            .when(c == F.lit(float("-inf")), F.lit("-inf"))
+            .otherwise(F.call_function("format_number", c, F.lit("0.00"))))
 
 
 def round_score(x) -> Column:

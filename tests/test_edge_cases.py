@@ -212,10 +212,11 @@ def test_report_edges(spark):
 
 
 def test_score_formatting(spark):
-    df = spark.createDataFrame([(0.125,), (0.575,), (0.615,), (0.5,), (None,)], "x double")
+    values = [0.125, 0.575, 0.615, 0.5, None, 1234.5, -0.001, float("nan"), float("inf"), float("-inf")]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
     rows = df.select(round_score("x").alias("r"), format_score("x").alias("f")).collect()
-    assert [r.r for r in rows] == [0.12, 0.57, 0.62, 0.5, None]
-    assert [r.f for r in rows] == ["0.12", "0.57", "0.61", "0.50", None]
+    assert [r.r for r in rows][:5] == [0.12, 0.57, 0.62, 0.5, None]
+    assert [r.f for r in rows] == [None if v is None else f"{v:.2f}" for v in values]
 
 
 def test_tile_text(spark):
