@@ -58,12 +58,24 @@ def read_last_track_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _read(spark, tables_dir, "last_track_state", schemas.LAST_TRACK_STATE)
 
 
+def _is_dir(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, on any file system Hadoop can reach."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None) -> DataFrame:
-    # A file stream needs a folder; the table's files are picked by name.
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    path = table_path(tables_dir, name)
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
-    return reader.parquet(tables_dir)
+    if _is_dir(spark, path):
+        # A table folder: its files are picked up as they land.
+        return reader.parquet(path)
+    # A single-file table: a file stream needs a folder, so the file is picked by name.
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
 
 
 def stream_play_messages(spark: SparkSession, tables_dir: str, max_files: int | None = None) -> DataFrame:

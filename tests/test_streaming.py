@@ -165,3 +165,11 @@ def test_consumer_session_ids_match_plain_rules(spark, data_root, scratch):
         got = streams.consume_play_log(spark, d, work_dir=f"{scratch}/c{i}").collect()
         got = sorted(((r.track_id, r.event_id, _norm(r.played_at), r.session_id) for r in got), key=key)
         assert got == want
+
+
+def test_streams_read_table_folders(spark, small_dir, scratch):
+    # The same log stored as a folder of files instead of one file.
+    tables = os.path.join(scratch, "tables")
+    split_table(os.path.join(small_dir, "play_messages.parquet"), os.path.join(tables, "play_messages.parquet"), 3)
+    got = streams.consume_play_log(spark, tables, work_dir=os.path.join(scratch, "work"))
+    assert got.count() == read_play_messages(spark, small_dir).count()
