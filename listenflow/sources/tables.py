@@ -68,7 +68,8 @@ def _is_dir(spark: SparkSession, path: str) -> bool:
 
 def _stream(spark: SparkSession, tables_dir: str, name: str, schema, max_files: int | None) -> DataFrame:
     path = table_path(tables_dir, name)
-    reader = spark.readStream.schema(schema)
+    # Files removed (by log retention) before they are read are skipped, like lost offsets.
+    reader = spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     if _is_dir(spark, path):
@@ -111,7 +112,7 @@ def read_event_log_files(spark: SparkSession, path: str, stream: bool = False,
                          max_files: int | None = None) -> DataFrame:
     """A log folder of Parquet records with the Kafka record columns."""
     if stream:
-        reader = spark.readStream.schema(schemas.LOG_RECORD)
+        reader = spark.readStream.schema(schemas.LOG_RECORD).option("ignoreMissingFiles", "true")
         if max_files:
             reader = reader.option("maxFilesPerTrigger", str(max_files))
         return reader.parquet(path)

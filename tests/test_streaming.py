@@ -173,3 +173,31 @@ def test_streams_read_table_folders(spark, small_dir, scratch):
     split_table(os.path.join(small_dir, "play_messages.parquet"), os.path.join(tables, "play_messages.parquet"), 3)
     got = streams.consume_play_log(spark, tables, work_dir=os.path.join(scratch, "work"))
     assert got.count() == read_play_messages(spark, small_dir).count()
+
+
+def test_session_stream_with_late_plays(spark, scratch):
+    import datetime as dt
+    import json
+
+    # Made-up log in two files: the second holds plays older than the first's.
+    base = dt.datetime(2024, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
+
+    def record(offset, minutes):
+        t = base + dt.timedelta(minutes=minutes)
+        value = json.dumps({"timestamp": t.timestamp(), "listener_id": 1, "event_id": offset}).encode()
+        return (None, value, "plays", 0, offset, t, 0)
+
+    log = os.path.join(scratch, "log")
+    for name, rows in (("a", [record(0, 0), record(1, 20)]), ("b", [record(2, 10), record(3, -60), record(4, 90)])):
+        spark.createDataFrame(rows, schemas.LOG_RECORD).coalesce(1).write.parquet(os.path.join(log, name))
+    stream = consumer.decoded_plays(read_event_log_files(spark, os.path.join(log, "*"), stream=True, max_files=1))
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    query = (live_sessions.assign_sessions(stream).writeStream.format("parquet").option("path", out)
+             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    consumer.run_until_caught_up(query)
+    got = {r.offset: r.session_start for r in spark.read.parquet(out).collect()}
+    start = base.replace(tzinfo=None)
+    assert got[0] == got[1] == start
+    assert got[2] == start
+    assert got[3] == start - dt.timedelta(minutes=60)
+    assert got[4] == start + dt.timedelta(minutes=90)
