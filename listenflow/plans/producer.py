@@ -154,9 +154,13 @@ def snapshots_to_stored_plays(spark: SparkSession, tables_dir: str, table_dir: s
     consumer's rule and sessions are marked per artist as in one micro-batch.
     The rows are appended to the stored plays table as the folder
     ``run=<run_id>``, so repeating a run replaces its rows instead of adding
-    them twice; the run's rows are returned.
+    them twice; the run's rows are returned. The scored events are written
+    once to a work folder first, so the session marks, which read them in
+    several branches, do not recompute the whole snapshot pipeline.
     """
-    scored = scored_events(spark, tables_dir)
+    work = run_dir(spark, "snapshot-events")
+    scored_events(spark, tables_dir).write.mode("overwrite").parquet(work)
+    scored = spark.read.parquet(work)
     plays = (scored.withColumn("played_at", derive_played_at("timestamp"))
              .withColumn("mood_label", label_mood("valence")))
     marked = sessions.mark_sessions(plays, keys=["artist"], order=["played_at", "poll_id"])
