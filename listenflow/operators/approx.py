@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,24 +33,29 @@ def _misra_gries(counters: int):
     Merging two summaries adds the counters and, if more than ``counters``
     remain, subtracts the (counters+1)-th largest from all and drops the
     non-positive ones; every count is then low by at most n / (counters + 1).
+    NULL artists are one more counter, kept apart from the texts.
     """
 
     def run(batches):
         summary = pd.Series(dtype="int64")
+        nulls = 0
         for pdf in batches:
-            keys = pdf["artist"].astype(object).where(pdf["artist"].notna(), None)
-            tagged = pd.Series(list(zip(keys.isna(), keys.fillna(""))), dtype=object)
-            summary = summary.add(tagged.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
+            artists = pdf["artist"]
+            nulls += int(artists.isna().sum())
+            summary = summary.add(artists.dropna().value_counts(), fill_value=0).astype("int64")
+            if len(summary) + (nulls > 0) > counters:
+                values = np.append(summary.to_numpy(), nulls)
+                cut = np.partition(values, len(values) - counters - 1)[len(values) - counters - 1]
                 summary = summary - cut
                 summary = summary[summary > 0]
-        if len(summary):
-            yield pd.DataFrame({
-                "is_null": [k[0] for k in summary.index],
-                "artist": [None if k[0] else k[1] for k in summary.index],
-                "count": summary.to_numpy(dtype="int64"),
-            })
+                nulls = max(nulls - int(cut), 0)
+        rows = pd.DataFrame({"is_null": False, "artist": summary.index.astype(object),
+                             "count": summary.to_numpy(dtype="int64")})
+        if nulls > 0:
+            rows = pd.concat([rows, pd.DataFrame({"is_null": [True], "artist": [None], "count": [nulls]})],
+                             ignore_index=True)
+        if len(rows):
+            yield rows
 
     return run
 
