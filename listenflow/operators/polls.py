@@ -133,8 +133,9 @@ def resolve_plays(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     item = history_item()
     outcome = poll_outcome()
-    chosen = F.when(outcome == NOW_PLAYING, F.col("now_playing")["item"]).otherwise(item["track"])
-    source = F.when(outcome == NOW_PLAYING, F.lit(CURRENT_SOURCE)).otherwise(F.lit(RECENT_SOURCE))
+    playing = F.col("_outcome") == NOW_PLAYING
+    chosen = F.when(playing, F.col("now_playing")["item"]).otherwise(item["track"])
+    source = F.when(playing, F.lit(CURRENT_SOURCE)).otherwise(F.lit(RECENT_SOURCE))
     flat = (polls.withColumn("_outcome", outcome)
             .where(F.col("_outcome").isin(NOW_PLAYING, HISTORY))
             .select(*_EVENT_HEAD, *_track_fields(chosen), source.alias("source")))
