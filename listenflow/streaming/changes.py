@@ -4,6 +4,10 @@ Each listener's state holds the last published track id and the newest
 (poll time, poll id) seen. It is seeded from the saved last-track table the
 first time a listener appears and never expires. A poll not newer than the
 state (a late poll, or one delivered again) is ignored.
+
+A listener's rows of one micro-batch are sorted together in one task, so
+bound the micro-batch size at the source (``maxFilesPerTrigger`` for files,
+``maxOffsetsPerTrigger`` for Kafka) when one listener can be very busy.
 """
 
 from __future__ import annotations

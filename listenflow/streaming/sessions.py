@@ -4,6 +4,10 @@
 each listener's last play time and session start in state across
 micro-batches. ``closed_sessions`` emits each session once the watermark has
 passed its end, using Spark's session windows.
+
+A listener's rows of one micro-batch are sorted together in one task, so
+bound the micro-batch size at the source (``maxFilesPerTrigger`` for files,
+``maxOffsetsPerTrigger`` for Kafka) when one listener can be very busy.
 """
 
 from __future__ import annotations
