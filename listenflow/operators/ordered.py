@@ -39,7 +39,7 @@ def time_bucket(ts: str | Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
 
 
 def with_time_buckets(df: DataFrame, keys: list[str], time_col: str, seconds: int = DEFAULT_BUCKET_SECONDS,
-                      max_rows: int = DEFAULT_MAX_BUCKET_ROWS, name: str = "_bucket") -> DataFrame:
+                      max_rows: int | None = DEFAULT_MAX_BUCKET_ROWS, name: str = "_bucket") -> DataFrame:
     """Add ``name``: a time bucket per row that never holds much more than ``max_rows`` of a group.
 
     Rows are counted per (group, fixed-width bucket) with a partial
@@ -48,8 +48,12 @@ def with_time_buckets(df: DataFrame, keys: list[str], time_col: str, seconds: in
     falls into the slice between two of them. The bucket grows with time
     within a group, which is all the ordered scans need; rows with the same
     time always share a slice. The sets of heavy buckets and their quantiles
-    are small (at most rows / ``max_rows`` entries).
+    are small (at most rows / ``max_rows`` entries). With ``max_rows`` None
+    the fixed-width buckets are used as they are, for inputs already bounded
+    (a micro-batch).
     """
+    if max_rows is None:
+        return df.withColumn(name, time_bucket(time_col, seconds) * F.lit(BUCKET_SLICES))
     df = df.withColumn("_coarse", time_bucket(time_col, seconds))
     keyed, gcols = _group_columns(df, keys)
     on = [*gcols, "_coarse"]

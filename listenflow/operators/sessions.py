@@ -36,7 +36,7 @@ def _attach(rows: DataFrame, per_time: DataFrame, keys: list[str], time_col: str
 
 def previous_play(plays: DataFrame, keys: list[str], order: list[str], time_col: str = "played_at",
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                  max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Add ``prev_played_at``: the previous row's time in the group's order (NULL for the first).
 
     Rows sharing a group and a time (copies of a play, replays) are first
@@ -76,7 +76,7 @@ def mark_session_start(flag: str = "new_session", time_col: str = "played_at"):
 def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[str] | None = None,
                   time_col: str = "played_at", gap_minutes_limit: int = SESSION_GAP_MINUTES,
                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                  max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Mark session starts per group as the consumer does within one batch.
 
     Adds ``prev_played_at`` (previous row's time in the group's order, NULLs
@@ -95,7 +95,7 @@ def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[s
 def sessionize(plays: DataFrame, keys: list[str] | None = None, order: list[str] | None = None,
                time_col: str = "played_at", gap_minutes: int = SESSION_GAP_MINUTES,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, name: str = "session_start",
-               max_bucket_rows: int = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+               max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
     """Assign every play to its group's listening session (default group: the listener).
 
     A play starts a session when it is the group's first timed play or comes

@@ -40,7 +40,9 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
         rows = batch.count()
         if rows == 0:
             return 0
-        marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds)
+        # A micro-batch is bounded by its trigger, so fixed-width buckets suffice.
+        marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds,
+                                        max_bucket_rows=None)
         stored = storage.with_play_date(events.project_tracks(marked))
         append_batch(stored, table, batch_id, partition_by=["play_date"])
         return rows
