@@ -138,7 +138,7 @@ def pieces(texts: pa.Array, max_bytes: int = 4 << 20, max_rows: int = 1 << 16) -
     yield from map(slice, cuts[:-1], cuts[1:])
 
 
-def in_pieces(texts: pa.Array, function: Callable[[pa.Array], np.ndarray], **limits: int) -> pa.Array:
+def in_pieces(texts: pa.Array, function: Callable[[pa.Array], np.ndarray], **limits: int) -> np.ndarray:
     """``function`` of the texts, called for a few megabytes at a time."""
     found = [function(texts[piece]) for piece in pieces(texts, **limits)]
-    return pa.array(np.concatenate(found) if found else np.zeros(0))
+    return np.concatenate(found) if found else function(texts)

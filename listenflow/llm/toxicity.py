@@ -139,7 +139,7 @@ def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> Da
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return in_pieces(texts, lambda piece: score_texts(piece, shared.value))
+        return pa.array(in_pieces(texts, lambda piece: score_texts(piece, shared.value)))
 
     return documents.withColumn(name, scored("text"))
 
