@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.llm.folds import bounded_sample, in_fold
-from listenflow.llm.text_arrays import LOWER, NOT_LETTER, in_pieces, span_hashes, text_bytes, word_bounds
+from listenflow.llm.text_arrays import LOWER, NOT_LETTER, in_pieces, pieces, span_hashes, text_bytes, word_bounds
 from listenflow.session import prepare
 
 #: Words that name groups of people; words of one line can replace each other.
@@ -48,22 +48,24 @@ def word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     return pairs // slots, pairs % slots
 
 
-def fit(texts: pa.Array, toxic: np.ndarray, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
+def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         slots: int = 1 << 18, sparsity: float = 5e-4, fairness: float = 1.0, steps: int = 300) -> ToxicityModel:
     """Fit by accelerated proximal gradient; ``fairness`` weighs the squared change of score under a swap.
 
+    ``text`` and ``slot`` are the pairs of ``word_slots``, ``toxic`` has a 0 or 1 for each text.
+
     Without texts, or with one label only, every score is the share of toxic texts.
     """
     rate = (toxic.sum() + 0.5) / (len(toxic) + 1)
     model = ToxicityModel(np.zeros(slots, np.float32), float(np.log(rate / (1 - rate))), slots)
     if not 0 < toxic.sum() < len(toxic):
         return model
-    text, slot = word_slots(texts, slots)
-    used, column = np.unique(slot, return_inverse=True)
-    seen = np.bincount(column)
-    common = seen[column] >= 3
-    used, column = np.unique(slot[common], return_inverse=True)
-    text, n, size = text[common], len(toxic), len(used)
+    used = np.flatnonzero(np.bincount(slot, minlength=slots) >= 3)
+    place = np.full(slots, -1, np.int32)
+    place[used] = np.arange(len(used))
+    common = place[slot] >= 0
+    text, column = text[common], place[slot[common]]
+    n, size = len(toxic), len(used)
     swap_row, swap_column, swap_sign, swaps = swapped_terms(text, used[column], used, identity_terms, slots)
 
     weights, bias, ahead, ahead_bias, pace = np.zeros(size), model.bias, np.zeros(size), model.bias, 1.0
@@ -117,16 +119,28 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, **settings) -> ToxicityModel:
+def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, slots: int = 1 << 18,
+          **settings) -> ToxicityModel:
     """Fit on labelled documents (doc_id, text) and labels (doc_id, toxic).
 
     At most about ``max_examples`` labelled rows are used, so the fit takes the same
     memory at any size. Rows without text or label teach nothing; repeated ones count repeatedly.
     """
     known = bounded_sample(labels.where(F.col("toxic").isNotNull()).select("doc_id", "toxic"), "doc_id", max_examples)
-    rows = (documents.where(F.col("text").isNotNull()).select("doc_id", "text")
-            .join(known, "doc_id").select("text", (F.col("toxic") > 0).cast("double").alias("toxic")).toArrow())
-    return fit(rows.column("text").combine_chunks(), rows.column("toxic").to_numpy(), **settings)
+
+    @F.arrow_udf("array<int>")
+    def words(texts: pa.Array) -> pa.Array:
+        found = [word_slots(texts[piece], slots) for piece in pieces(texts)]
+        ends = np.concatenate([[0], *(np.bincount(text, minlength=piece.stop - piece.start)
+                                      for (text, _), piece in zip(found, pieces(texts), strict=True))]).cumsum()
+        slot = np.concatenate([np.zeros(0, np.int32), *(slot for _, slot in found)])
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(slot, pa.int32()))
+
+    rows = (documents.where(F.col("text").isNotNull()).select("doc_id", "text").join(known, "doc_id")
+            .select(words("text").alias("words"), (F.col("toxic") > 0).cast("double").alias("toxic")).toArrow())
+    lists = rows.column("words").combine_chunks()
+    text = np.repeat(np.arange(len(lists), dtype=np.int32), lists.value_lengths().to_numpy())
+    return fit(text, lists.flatten().to_numpy(), rows.column("toxic").to_numpy(), slots=slots, **settings)
 
 
 def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> DataFrame:
