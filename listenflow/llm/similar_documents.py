@@ -1,10 +1,11 @@
 """Near-duplicate documents: an exact similarity join on the Jaccard distance of word shingles.
 
-The distance 1 - |A and B| / |A or B| is a metric, and a pivot document splits the
-documents that share a shingle with it: those within the radius belong to it, those
-further away form a region of their own that is joined again with another pivot.
-Documents are only compared inside a region, and a region is either small, or all its
-documents are compared with its pivot alone, so no group of copies makes all its pairs.
+The distance 1 - |A and B| / |A or B| is a metric. Documents that share one of their
+smallest shingles form a region. In a small region all documents are compared. A large one
+is a passage that many documents quote, or a family of copies. There, the documents are
+compared with the region's pivots, its most typical members: copies of one original are
+within twice the radius of each other through the pivot, so a family of any size is
+joined without making all its pairs.
 """
 
 from __future__ import annotations
@@ -13,23 +14,20 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from listenflow.llm.components import smallest_reachable, stored
-from listenflow.llm.shingles import SKETCH_KEYS, SKETCH_TYPE, shared_elements, sketches
+from listenflow.llm.shingles import SKETCH_TYPE, shared_elements, sketches
 from listenflow.llm.text_arrays import pieces
 from listenflow.session import prepare
 
-#: Regions up to this size compare all their documents; larger ones compare with a pivot.
-SMALL_REGION = 16
+#: Regions up to this size compare all their documents, larger ones with so many pivots.
+SMALL_REGION, PIVOTS = 16, 8
 
 #: Signature bits on which two documents may differ and still be compared exactly. At a
 #: similarity of 0.8 about 13 of 128 differ; more than 42 has a chance below one in 10^11.
 MAX_DIFFERENT_BITS = 42
 
-#: Two similar documents share about 19 of their 24 sketch keys. One with fewer than a
-#: quarter of its keys in large regions can't miss a partner but by a chance of 10^-9.
-FEW_LARGE_REGIONS = 0.25
-
 
 def with_sketches(documents: DataFrame) -> DataFrame:
     """doc_id and the sketch of the text's shingle set."""
@@ -50,36 +48,28 @@ def may_link(a: str, b: str, radius: float) -> Column:
 
 
 def candidate_pairs(sets: DataFrame, radius: float) -> DataFrame:
-    """Pairs (a, b) that contain every link between different sets, or a chain of links through a pivot.
+    """Pairs (a, b) of different sets that may link, enough of them to connect all that are linked.
 
-    ``sets`` has one row for each different set. A document far from the pivot of a large
-    region stays only if its other regions are not enough to find its partners; the
-    rest form new regions, until none is left.
+    ``sets`` has one row for each different set. The most typical documents of a region
+    are those with the most keys in large regions, so each family meets the same few pivots
+    in all its regions; a document that strays from them has keys of its own, which
+    lead to its partners in small regions.
     """
     about = ["doc_id", "size", "sign_1", "sign_2"]
     rows = sets.select(*about, F.explode("keys").alias("key"))
-    found = None
-    while True:
-        regions = rows.groupBy("key").agg(F.count("*").alias("members"), F.min("doc_id").alias("pivot")).where("members > 1")
-        rows = stored(rows.join(regions, "key"), "regions")
-        small = rows.where(F.col("members") <= SMALL_REGION)
-        pairs = (small.alias("a").join(small.alias("b"), F.col("a.key") == F.col("b.key"))
-                 .where((F.col("a.doc_id") < F.col("b.doc_id")) & may_link("a", "b", radius))
-                 .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct())
-        large = rows.where(F.col("members") > SMALL_REGION)
-        near = stored(large.select(*about, "pivot").distinct().alias("a")
-                      .join(sets.select(*about).alias("b"), F.col("a.pivot") == F.col("b.doc_id"))
-                      .where((F.col("a.doc_id") != F.col("pivot")) & may_link("a", "b", radius))
-                      .select(F.col("pivot").alias("a"), F.col("a.doc_id").alias("b")), "near")
-        pairs = stored(pairs.union(near), "pairs")
-        found = pairs if found is None else found.union(pairs)
-        crowded = large.groupBy("doc_id", "size").count().where(
-            F.col("count") > F.least("size", F.lit(SKETCH_KEYS)) * FEW_LARGE_REGIONS).select("doc_id")
-        rows = (large.where("doc_id <> pivot").join(near.select(F.col("a").alias("pivot"), F.col("b").alias("doc_id")),
-                                                    ["pivot", "doc_id"], "left_anti")
-                .join(crowded, "doc_id", "left_semi").select(*about, "key"))
-        if rows.isEmpty():
-            return found.distinct()
+    regions = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    rows = stored(rows.join(regions, "key"), "regions")
+    small, large = rows.where(F.col("members") <= SMALL_REGION), rows.where(F.col("members") > SMALL_REGION)
+    pairs = (small.alias("a").join(small.alias("b"), F.col("a.key") == F.col("b.key"))
+             .where((F.col("a.doc_id") < F.col("b.doc_id")) & may_link("a", "b", radius))
+             .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")))
+    typical = Window.partitionBy("key").orderBy(F.desc("keys"), "doc_id")
+    pivots = (large.join(large.groupBy("doc_id").agg(F.count("*").alias("keys")), "doc_id")
+              .withColumn("place", F.row_number().over(typical)).where(F.col("place") <= PIVOTS))
+    near = (large.alias("a").join(pivots.alias("b"), F.col("a.key") == F.col("b.key"))
+            .where((F.col("a.doc_id") != F.col("b.doc_id")) & may_link("a", "b", radius))
+            .select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")))
+    return pairs.union(near).distinct()
 
 
 def links(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
