@@ -10,11 +10,13 @@ strings of the benchmark occur, which holds for every window within the allowed
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.llm.text_arrays import LOWER, pieces, run_hashes, run_starts, text_bytes, word_bounds
@@ -172,15 +174,20 @@ def find_passages(documents: DataFrame, passages: DataFrame, edits: float = 0.05
     for block in range(blocks):
         rows = passages.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).toArrow()
         texts = pa.array(rows.column("text").to_pylist(), pa.string())
-        index = spark.sparkContext.broadcast(index_passages(rows.column("item_id").to_numpy(), texts, edits))
+        index = index_passages(rows.column("item_id").to_numpy(), texts, edits)
+        found.append(searcher(spark.sparkContext.broadcast(index))("text"))
+    return documents.withColumn(name, F.flatten(F.array(*found)))
 
-        @F.arrow_udf("array<struct<item_id:long,start:long,end:long,edits:long>>")
-        def searched(texts: pa.Array, index=index) -> pa.Array:
-            return pa.concat_arrays([find_in_texts(texts[:0], index.value),
-                                     *(find_in_texts(texts[piece], index.value) for piece in pieces(texts))])
 
-        found.append(searched("text"))
-    return documents.withColumn(name, F.flatten(F.array(*found)))
+def searcher(index: Broadcast[PassageIndex]) -> Callable[[str], Column]:
+    """A function of a text column that finds the passages of one index."""
+
+    @F.arrow_udf("array<struct<item_id:long,start:long,end:long,edits:long>>")
+    def searched(texts: pa.Array) -> pa.Array:
+        return pa.concat_arrays([find_in_texts(texts[:0], index.value),
+                                 *(find_in_texts(texts[piece], index.value) for piece in pieces(texts))])
+
+    return searched
 
 
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
