@@ -12,8 +12,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from listenflow.llm.repeats import (QUESTIONS, ask, covered, distinct_names, earlier_elsewhere, in_blocks, in_order,
-                                    questions, results)
+from listenflow.llm.repeats import (QUESTIONS, ask, covered, distinct_names, in_blocks, in_order, questions, read_answers,
+                                    results)
 from listenflow.llm.text_arrays import run_hashes, run_starts, span_hashes, text_bytes, word_bounds
 from listenflow.session import prepare
 
@@ -40,14 +40,14 @@ def without_repeats(documents: DataFrame, words: int = 50, block_bytes: int = 4
     def asked(key: tuple, block: pa.Table) -> pa.Table:
         ids, texts = in_order(block)
         *_, text, names = suffix_prefixes(texts, words)
-        return questions(key[0].as_py(), ids, names, text, shards)
+        return questions(key[0].as_py(), 0, ids, names, text, shards)
 
     def kept(block: pa.Table, answers: pa.Table) -> pa.Table:
         ids, texts = in_order(block)
         data, starts, ends, firsts, at, text, names = suffix_prefixes(texts, words)
-        distinct, first, place = distinct_names(names, text, shards)
-        elsewhere = earlier_elsewhere(answers, distinct, shards)[place]
-        removed = covered(at[elsewhere | (ids[text] > ids[text[first]][place])], words, len(starts))
+        first, edges, place = distinct_names(names, shards)
+        elsewhere, _ = read_answers(answers, 0, edges)
+        removed = covered(at[elsewhere[place] | (ids[text] > ids[text[first]][place])], words, len(starts))
 
         size = np.where(removed, 0, ends - starts + 1)  # each kept word and a space
         edges = np.concatenate(([0], np.cumsum(size)))

@@ -77,7 +77,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
 
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each span of bytes; the spans are in order and don't overlap."""
+    """A 64-bit hash of each span of bytes; the spans are in order, by start and by end."""
     out = np.zeros(len(starts), np.uint64)
     for low in range(0, len(starts), _WORDS_AT_ONCE):
         first, last = starts[low:low + _WORDS_AT_ONCE], ends[low:low + _WORDS_AT_ONCE]
