@@ -23,10 +23,10 @@ from listenflow.llm.text_arrays import pieces, span_hashes, text_bytes
 from listenflow.session import prepare
 
 _NONE = np.iinfo(np.int32).max
-_CACHE_BITS = 22
+_PAIR_BITS, _WORD_BITS, _POOL = 22, 20, 1 << 23
 
 #: Bytes of text whose distinct words share a suffix array.
-_BYTES_AT_ONCE = 8 << 20
+_BYTES_AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,27 @@ def merged_halves(parts: list[int], pairs: dict[tuple[int, int], int], ranks: np
     return None
 
 
-_known = {"pair": np.full(1 << _CACHE_BITS, -1, np.int64), "apart": np.zeros(1 << _CACHE_BITS, bool)}
+class Memory:
+    """What a worker process has found out with a model, in tables of fixed size.
+
+    A newer entry takes the place of an older one with the same slot; when the pool of
+    ids is full, the words start anew.
+    """
+
+    current: Memory | None = None
+
+    def __init__(self, model: PieceModel) -> None:
+        self.model = model
+        self.pair, self.apart = np.full(1 << _PAIR_BITS, -1, np.int64), np.zeros(1 << _PAIR_BITS, bool)
+        self.word, self.begin = np.zeros(1 << _WORD_BITS, np.uint64), np.zeros(1 << _WORD_BITS, np.int64)
+        self.count, self.pool, self.used = np.zeros(1 << _WORD_BITS, np.int32), np.zeros(_POOL, np.int32), 0
+
+    @classmethod
+    def of(cls, model: PieceModel) -> Memory:
+        """The process's memory, new if the model is another one."""
+        if cls.current is None or cls.current.model is not model:
+            cls.current = cls(model)
+        return cls.current
 
 
 def stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -108,9 +128,10 @@ def stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.nda
     It does unless, while both are being built, a pair across their border merges first.
     Answers are kept in a table of fixed size.
     """
+    memory = Memory.of(model)
     pair = (left.astype(np.int64) << 32) | right
-    slot = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
-    new = np.unique(pair[_known["pair"][slot] != pair])
+    slot = (pair.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
+    new = np.unique(pair[memory.pair[slot] != pair])
     if len(new):
         a, b = new >> 32, new & 0xFFFFFFFF
         apart = np.ones(len(new), bool)
@@ -124,12 +145,12 @@ def stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.nda
                     rank = model.pair_ranks[at]
                     first = (model.pairs[at] == wanted) & (rank < model.right_until[a[both], i]) & (rank <= model.left_until[b[both], j])
                     apart[both[first]] = False
-        places = (new.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _CACHE_BITS)).astype(np.int64)
+        places = (new.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
         found = apart[np.minimum(np.searchsorted(new, pair), len(new) - 1)]
-        answers = np.where(_known["pair"][slot] == pair, _known["apart"][slot], found)
-        _known["pair"][places], _known["apart"][places] = new, apart
+        answers = np.where(memory.pair[slot] == pair, memory.apart[slot], found)
+        memory.pair[places], memory.apart[places] = new, apart
         return answers
-    return _known["apart"][slot]
+    return memory.apart[slot]
 
 
 def encoded_words(model: PieceModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -190,6 +211,24 @@ def encoded_words(model: PieceModel, data: np.ndarray, starts: np.ndarray, ends:
     return last[places], np.searchsorted(places, begins + 1)
 
 
+def remembered_words(model: PieceModel, data: np.ndarray, starts: np.ndarray, ends: np.ndarray,
+                     names: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A pool of piece ids, and where in it each distinct word's begin and how many they are."""
+    memory, slot = Memory.of(model), (names >> np.uint64(64 - _WORD_BITS)).astype(np.int64)
+    new = np.flatnonzero(memory.word[slot] != names)
+    if memory.used + (ends - starts)[new].sum() > len(memory.pool):
+        memory.word[:], memory.used, new = 0, 0, np.arange(len(names))
+        memory.pool = np.zeros(max(_POOL, (ends - starts).sum()), np.int32)
+    begin, count = memory.begin[slot], memory.count[slot]
+    if len(new):
+        ids, places = encoded_words(model, data, starts[new], ends[new])
+        begin[new], count[new] = memory.used + places[:-1], np.diff(places)
+        memory.pool[memory.used:memory.used + len(ids)] = ids
+        memory.used += len(ids)
+        memory.word[slot[new]], memory.begin[slot[new]], memory.count[slot[new]] = names[new], begin[new], count[new]
+    return memory.pool, begin, count
+
+
 def encode_texts(texts: pa.Array, model: PieceModel) -> pa.Array:
     """Lists of piece ids; a null or empty text has none."""
     texts = pc.fill_null(texts, "")
@@ -201,14 +240,14 @@ def encode_texts(texts: pa.Array, model: PieceModel) -> pa.Array:
     begins[offsets[:-1][np.diff(offsets) > 0]] = True
     starts = np.flatnonzero(begins)
     ends = np.append(starts[1:], len(data))
-    _, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
+    names, first, word = np.unique(span_hashes(data, starts, ends), return_index=True, return_inverse=True)
     if not len(first):
         return pa.array([[]] * len(texts), pa.list_(pa.int32()))
-    ids, places = encoded_words(model, data, starts[first], ends[first])
-    counts = np.diff(places)[word]
-    chosen = np.repeat(places[word] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
+    pool, begin, count = remembered_words(model, data, starts[first], ends[first], names)
+    counts = count[word]
+    chosen = np.repeat(begin[word] - np.concatenate(([0], np.cumsum(counts)[:-1])), counts) + np.arange(counts.sum())
     edges = np.concatenate(([0], np.cumsum(counts)))[np.searchsorted(starts, offsets)]
-    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(ids[chosen]))
+    return pa.ListArray.from_arrays(pa.array(edges, pa.int32()), pa.array(pool[chosen]))
 
 
 def decode_ids(lists: pa.Array, model: PieceModel) -> pa.Array:
