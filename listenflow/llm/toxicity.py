@@ -1,6 +1,7 @@
 """Toxicity scores from a word classifier that does not react to who is mentioned.
 
-A sparse logistic regression over the words a text contains. Labelled texts that
+A sparse logistic regression over the beginnings of a text's words, so all forms of a word
+count, and a word that comes up again counts more. Labelled texts that
 name a group are paired with a copy that names another group of the same kind, and
 the fit is penalised for every change of score between the two. So a group's name
 can't become evidence for toxicity because toxic texts happen to mention it more often.
@@ -10,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import permutations
 
 import numpy as np
 import pyarrow as pa
@@ -39,12 +41,22 @@ class ToxicityModel:
 
 
 def word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct word slots of each text, and the text of each."""
+    """The distinct slots of each text, and the text of each.
+
+    A word has a slot for its first six bytes and one for its first seven, and each of them
+    another one from its second time in the text on.
+    """
     data, offsets = text_bytes(texts)
     data = LOWER[data]
     starts, ends, firsts = word_bounds(data, offsets, NOT_LETTER)
-    slot = (span_hashes(data, starts, ends) % np.uint64(slots)).astype(np.int64)
-    pairs = np.unique(np.repeat(np.arange(len(texts)), np.diff(firsts)) * slots + slot)
+    text = np.repeat(np.arange(len(texts)), np.diff(firsts)) * slots
+    found = []
+    for size in (6, 7):
+        name = span_hashes(data, starts, np.minimum(ends, starts + size))
+        pairs, times = np.unique(text + ((name + np.uint64(size)) % np.uint64(slots)).astype(np.int64), return_counts=True)
+        again = pairs[times > 1]
+        found += [pairs, again - again % slots + (again % slots * 31 + 17) % slots]
+    pairs = np.unique(np.concatenate(found))
     return pairs // slots, pairs % slots
 
 
@@ -60,7 +72,7 @@ def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: S
     model = ToxicityModel(np.zeros(slots, np.float32), float(np.log(rate / (1 - rate))), slots)
     if not 0 < toxic.sum() < len(toxic):
         return model
-    used = np.flatnonzero(np.bincount(slot, minlength=slots) >= 3)
+    used = np.flatnonzero(np.bincount(slot, minlength=slots) >= 4)
     place = np.full(slots, -1, np.int32)
     place[used] = np.arange(len(used))
     common = place[slot] >= 0
@@ -97,16 +109,15 @@ def swapped_terms(text: np.ndarray, slot: np.ndarray, used: np.ndarray,
     """
     rows, columns, signs, count = [], [], [], 0
     for line in identity_terms:
-        _, known = word_slots(pa.array(line), slots)
-        known = np.unique(known[np.isin(known, used)])
-        for gone in known:
-            mentions = len(np.unique(text[slot == gone]))
-            for come in known[known != gone]:
-                row = count + np.repeat(np.arange(mentions), 2)
-                rows.append(row)
-                columns.append(np.tile(np.searchsorted(used, [gone, come]), mentions))
-                signs.append(np.tile([-1.0, 1.0], mentions))
-                count += mentions
+        term, known = word_slots(pa.array(line), slots)
+        known = [np.intersect1d(known[term == i], used) for i in range(len(line))]
+        for gone, come in permutations([own for own in known if len(own)], 2):
+            mentions = np.flatnonzero(np.bincount(text[np.isin(slot, gone)], minlength=1) == len(gone))
+            change = np.concatenate([gone, come])
+            rows.append(np.repeat(np.arange(count, count + len(mentions)), len(change)))
+            columns.append(np.tile(np.searchsorted(used, change), len(mentions)))
+            signs.append(np.tile(np.repeat([-1.0, 1.0], [len(gone), len(come)]), len(mentions)))
+            count += len(mentions)
     if not count:
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), 0
     return np.concatenate(rows), np.concatenate(columns), np.concatenate(signs), count
@@ -119,7 +130,7 @@ def score_texts(texts: pa.Array, model: ToxicityModel) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(logit, -30, 30)))
 
 
-def train(documents: DataFrame, labels: DataFrame, max_examples: int = 20_000, slots: int = 1 << 18,
+def train(documents: DataFrame, labels: DataFrame, max_examples: int = 12_000, slots: int = 1 << 18,
           **settings) -> ToxicityModel:
     """Fit on labelled documents (doc_id, text) and labels (doc_id, toxic).
 
