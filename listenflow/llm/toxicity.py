@@ -80,16 +80,31 @@ def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: S
     n, size = len(toxic), len(used)
     swap_row, swap_column, swap_sign, swaps = swapped_terms(text, used[column], used, identity_terms, slots)
 
+    # Words that most texts have are scaled down: they tell little and would slow the fit.
+    scale = np.sqrt(np.minimum(1, 0.02 * n / np.bincount(column, minlength=size)))
+
+    def slopes(errors: np.ndarray, changes: np.ndarray) -> np.ndarray:
+        slope = np.bincount(column, errors[text], size)
+        if swaps:
+            slope += np.bincount(swap_column, changes[swap_row] * swap_sign, size)
+        return slope * scale
+
+    def scores(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        scaled = weights * scale
+        return np.bincount(text, scaled[column], n), fairness / max(swaps, 1) * np.bincount(
+            swap_row, scaled[swap_column] * swap_sign, swaps)
+
+    steepest = np.ones(size)
+    for _ in range(30):
+        logit, change = scores(steepest / np.linalg.norm(steepest))
+        steepest = slopes(logit / (4 * n), change)
+    step = 0.9 / (np.linalg.norm(steepest) + 0.25)
+
     weights, bias, ahead, ahead_bias, pace = np.zeros(size), model.bias, np.zeros(size), model.bias, 1.0
-    step = 4 * n / (np.bincount(text, minlength=n).mean() * n * 0.05 + n) / (1 + fairness)
     for _ in range(steps):
-        logit = np.bincount(text, ahead[column], n) + ahead_bias
-        error = (1 / (1 + np.exp(-np.clip(logit, -30, 30))) - toxic) / n
-        slope = np.bincount(column, error[text], size)
-        if swaps:
-            change = np.bincount(swap_row, ahead[swap_column] * swap_sign, swaps)
-            slope += fairness / swaps * np.bincount(swap_column, change[swap_row] * swap_sign, size)
-        moved = ahead - step * slope
+        logit, change = scores(ahead)
+        error = (1 / (1 + np.exp(-np.clip(logit + ahead_bias, -30, 30))) - toxic) / n
+        moved = ahead - step * slopes(error, change)
         new = np.sign(moved) * np.maximum(np.abs(moved) - step * sparsity, 0)
         new_bias = ahead_bias - step * error.sum()
         if ((ahead - new) * (new - weights)).sum() > 0:
@@ -97,6 +112,7 @@ def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: S
         faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
         ahead, ahead_bias = new + (pace - 1) / faster * (new - weights), new_bias + (pace - 1) / faster * (new_bias - bias)
         weights, bias, pace = new, new_bias, faster
+    weights = weights * scale
     model.weights[used] = weights
     return ToxicityModel(model.weights, float(bias), slots)
 
