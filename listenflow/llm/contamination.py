@@ -19,8 +19,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listenflow.llm.session import prepare
 from listenflow.llm.text_arrays import LOWER, pieces, run_hashes, run_starts, text_bytes, word_bounds
-from listenflow.session import prepare
 
 _GRAM = 8
 _GRAM_BITS = 24

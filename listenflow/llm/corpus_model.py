@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from listenflow.llm.components import stored
 from listenflow.llm.folds import in_fold
 from listenflow.llm.ngram_trie import ContextTrie
+from listenflow.llm.session import prepare
 from listenflow.llm.text_arrays import LOWER, mixed, pieces, span_hashes, text_bytes, word_bounds
-from listenflow.session import prepare
 
 #: Names of the marks before the first word and after the last one.
 START, END = np.uint64(1), np.uint64(2)

@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.llm.folds import bounded_sample, in_fold
+from listenflow.llm.session import prepare
 from listenflow.llm.text_arrays import LOWER, NOT_LETTER, in_pieces, pieces, text_bytes
-from listenflow.session import prepare
 
 UNDETERMINED = "und"
 

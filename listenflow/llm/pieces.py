@@ -19,14 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from listenflow.llm.session import prepare
 from listenflow.llm.text_arrays import pieces, span_hashes, text_bytes
-from listenflow.session import prepare
 
 _NONE = np.iinfo(np.int32).max
 _PAIR_BITS, _WORD_BITS, _POOL = 22, 20, 1 << 23
 
 #: Bytes of text whose distinct words share a suffix array.
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 
 
 @dataclass(frozen=True)

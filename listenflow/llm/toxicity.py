@@ -19,8 +19,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.llm.folds import bounded_sample, in_fold
+from listenflow.llm.session import prepare
 from listenflow.llm.text_arrays import LOWER, NOT_LETTER, in_pieces, pieces, span_hashes, text_bytes, word_bounds
-from listenflow.session import prepare
 
 #: Words that name groups of people; words of one line can replace each other.
 IDENTITY_TERMS = (
