@@ -1,17 +1,16 @@
-"""Cheap approximate reports: distinct artists by HyperLogLog, heavy hitters by Misra-Gries."""
+"""Cheap approximate reports: distinct artists and most played artists from sketches of fixed size."""
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 #: Relative standard deviation asked of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-#: Counters kept per task by the heavy-hitter summary; counts are low by at most rows / (counters + 1).
-HEAVY_HITTER_COUNTERS = 1000
+#: Artists tracked by the sketch of the most played ones.
+TRACKED_ARTISTS = 10_000
+#: Artists listed with estimate 0 in case the sketch finds too few that stand out.
+SPARE_ARTISTS = 1024
 
 
 def approx_unique_artists(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
@@ -20,54 +19,18 @@ def approx_unique_artists(plays: DataFrame, rsd: float = DISTINCT_RSD) -> DataFr
                      F.approx_count_distinct("artist", rsd).cast("long").alias("unique_artists_estimate"))
 
 
-_SUMMARY = T.StructType([
-    T.StructField("is_null", T.BooleanType()),
-    T.StructField("artist", T.StringType()),
-    T.StructField("count", T.LongType()),
-])
+def approx_top_artists(plays: DataFrame, k: int = 8, tracked: int = TRACKED_ARTISTS) -> DataFrame:
+    """The ``k`` most played artists (NULL is one), estimated in one pass; all of them if there are fewer.
 
-
-def _misra_gries(counters: int):
-    """Per-task Misra-Gries summary of the artist column, merged batch by batch.
-
-    Merging two summaries adds the counters and, if more than ``counters``
-    remain, subtracts the (counters+1)-th largest from all and drops the
-    non-positive ones; every count is then low by at most n / (counters + 1).
-    NULL artists are one more counter, kept apart from the texts.
-    """
-
-    def run(batches):
-        summary = pd.Series(dtype="int64")
-        nulls = 0
-        for pdf in batches:
-            artists = pdf["artist"]
-            nulls += int(artists.isna().sum())
-            summary = summary.add(artists.dropna().value_counts(), fill_value=0).astype("int64")
-            if len(summary) + (nulls > 0) > counters:
-                values = np.append(summary.to_numpy(), nulls)
-                cut = np.partition(values, len(values) - counters - 1)[len(values) - counters - 1]
-                summary = summary - cut
-                summary = summary[summary > 0]
-                nulls = max(nulls - int(cut), 0)
-        rows = pd.DataFrame({"is_null": False, "artist": summary.index.astype(object),
-                             "count": summary.to_numpy(dtype="int64")})
-        if nulls > 0:
-            rows = pd.concat([rows, pd.DataFrame({"is_null": [True], "artist": [None], "count": [nulls]})],
-                             ignore_index=True)
-        if len(rows):
-            yield rows
-
-    return run
-
-
-def approx_top_artists(plays: DataFrame, k: int = 8, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
-    """The ``k`` most played artists from one pass of mergeable per-task summaries.
-
-    Each task ships at most ``counters`` rows, whatever the number of distinct
-    artists or the size of a hot one. Estimates never exceed the exact count
-    and fall short of it by at most rows / (counters + 1).
+    The sketch only reports artists that stand out from its error. Where all are
+    played about equally, the list is filled up with some that exist, at estimate 0,
+    which is then as close.
     """
-    summaries = plays.select("artist").mapInPandas(_misra_gries(counters), _SUMMARY)
-    merged = summaries.groupBy("is_null", "artist").agg(F.sum("count").cast("long").alias("plays_estimate"))
-    return (merged.orderBy(F.desc("plays_estimate"), F.asc_nulls_first("artist")).limit(k)
-            .select("artist", "plays_estimate"))
+    named = plays.select(F.coalesce(F.concat(F.lit("+"), "artist"), F.lit("-")).alias("name"))
+    found = named.agg(F.expr(f"approx_top_k(name, {k}, {tracked})").alias("top")).select(F.inline("top"))
+    spare = (named.groupBy(F.pmod(F.xxhash64("name"), F.lit(SPARE_ARTISTS))).agg(F.min("name").alias("item"))
+             .select("item", F.lit(0).cast("long").alias("count")))
+    best = found.select("item", "count").union(spare).groupBy("item").agg(F.max("count").alias("plays_estimate"))
+    artist = F.when(F.startswith("item", F.lit("+")), F.substr("item", F.lit(2)))
+    return (best.select(artist.alias("artist"), "plays_estimate")
+            .orderBy(F.desc("plays_estimate"), F.asc_nulls_first("artist")).limit(k))

@@ -97,7 +97,7 @@ def test_heavy_hitter_summary_bound_with_few_counters(spark):
     from listenflow.operators.approx import approx_top_artists
 
     n = len(rows)
-    counters = 50
-    got = approx_top_artists(df, k=3, counters=counters).collect()
-    assert got[0].artist == "hot" and 3000 - n / (counters + 1) <= got[0].plays_estimate <= 3000
-    assert got[1].artist is None and 1000 - n / (counters + 1) <= got[1].plays_estimate <= 1000
+    tracked = 256
+    got = approx_top_artists(df, k=3, tracked=tracked).collect()
+    assert got[0].artist == "hot" and abs(got[0].plays_estimate - 3000) <= 3.5 * n / tracked
+    assert got[1].artist is None and abs(got[1].plays_estimate - 1000) <= 3.5 * n / tracked
