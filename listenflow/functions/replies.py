@@ -35,7 +35,7 @@ def reply_object(reply) -> Column:
 
 
 def with_parsed_reply(df: DataFrame, reply: str, name: str = "parsed") -> DataFrame:
-    """Add ``name``, the :func:`parse_reply` struct, parsing each reply once.
+    """Add ``name``, a struct of the four scores and ``is_fallback``, parsing each reply once.
 
     The steps are separate projections, so the JSON text is read once per
     row instead of once per score.
@@ -51,20 +51,3 @@ def with_parsed_reply(df: DataFrame, reply: str, name: str = "parsed") -> DataFr
     df = df.withColumn(name, F.struct(*fields, (~F.col("_reply_ok")).alias("is_fallback")))
     return df.drop("_reply_obj", "_reply_ok", "_reply_json")
 
-
-def parse_reply(reply) -> Column:
-    """A struct of the four scores (double) and ``is_fallback``.
-
-    Usable replies are one JSON object with keys ``valence`` and ``energy``;
-    each score is its key's numeric value, NULL when absent, null or not a
-    number. Anything else gives the fallback scores as a whole.
-    """
-    obj = reply_object(reply)
-    keys = F.call_function("json_object_keys", obj)
-    usable = obj.isNotNull() & F.coalesce(
-        F.array_contains(keys, REQUIRED_KEYS[0]) & F.array_contains(keys, REQUIRED_KEYS[1]), F.lit(False))
-    parsed = F.from_json(obj, "valence double, energy double, danceability double, tempo double", _STRICT)
-    fields = [
-        F.when(usable, parsed[k]).otherwise(F.lit(v)).alias(k) for k, v in FALLBACK_SCORES.items()
-    ]
-    return F.struct(*fields, (~usable).alias("is_fallback"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from listenflow import schemas
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood, label_mood_documented
@@ -24,9 +25,27 @@ def decode_events(records: DataFrame, keep: list[str] | None = None) -> DataFram
     ``keep`` lists record columns to carry along (default partition, offset).
     """
     keep = ["partition", "offset"] if keep is None else keep
-    data = F.from_json(payload_text(), schemas.PLAY_EVENT)
-    fields = [F.col("_e")[f].alias(f) for f in schemas.EVENT_FIELDS]
-    return records.select(*keep, data.alias("_e")).select(*keep, *fields)
+    text = F.when(json_object_text(payload_text()).isNotNull(), payload_text())
+    decoded = (records.select(*keep, text.alias("_text"))
+               .withColumn("_e", F.from_json("_text", schemas.PLAY_EVENT)))
+    return decoded.select(*keep, *[typed_field(f).alias(f.name) for f in schemas.PLAY_EVENT.fields])
+
+
+def typed_field(field: T.StructField) -> Column:
+    """A decoded field, NULL where the message writes it as another type.
+
+    The JSON reader turns numbers and objects into text, and the text "NaN" into a
+    number. Only values that look like that are looked up in the message.
+    """
+    value = F.col("_e")[field.name]
+    if isinstance(field.dataType, T.StringType):
+        as_text = F.col("_text").rlike(rf'(?<!\\)"{field.name}"\s*:\s*"')
+        return F.when(value.rlike(r"^(?:-?[0-9]|[\[{]|true$|false$)") & ~as_text, None).otherwise(value)
+    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+        as_text = F.col("_text").rlike(rf'(?<!\\)"{field.name}"\s*:\s*"')
+        odd = F.isnan(value) | (F.abs(value) == float("inf"))
+        return F.when(odd & as_text, None).otherwise(value)
+    return value
 
 
 def bad_messages(records: DataFrame) -> DataFrame:
@@ -55,12 +74,14 @@ def encode_events(events: DataFrame, keep: list[str] | None = None) -> DataFrame
     """
     keep = keep or []
     body = F.to_json(F.struct(*[F.col(f) for f in schemas.EVENT_FIELDS]), {"ignoreNullFields": "false"})
+    numbers = "|".join(f.name for f in schemas.PLAY_EVENT.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType)))
+    body = F.regexp_replace(body, rf'(?<!\\)"({numbers})":"(NaN|-?Infinity)"', '"$1":$2')
     return events.select(*keep, F.encode(body, "UTF-8").alias("value"))
 
 
 def project_tracks(batch: DataFrame) -> DataFrame:
     """The stored layout of a consumed batch: the poll-time epoch and scratch columns dropped."""
-    return batch.select(*schemas.STORED_PLAY_COLUMNS)
+    return batch.select("id", *schemas.STORED_PLAY_COLUMNS)
 
 
 def stored_plays_as_events(plays: DataFrame) -> DataFrame:

@@ -24,10 +24,6 @@ from pyspark.sql import types as T
 
 #: Default bucket width: one hour of event time.
 DEFAULT_BUCKET_SECONDS = 3600
-#: A (group, bucket) with more rows than this is split into time-quantile slices.
-DEFAULT_MAX_BUCKET_ROWS = 2_000_000
-#: Number of slices a heavy bucket is split into (by approximate time quantiles).
-BUCKET_SLICES = 64
 _NO_TIME_BUCKET = -(2**50)
 
 
@@ -38,36 +34,10 @@ def time_bucket(ts: str | Column, seconds: int = DEFAULT_BUCKET_SECONDS) -> Colu
     return F.coalesce(b, F.lit(_NO_TIME_BUCKET).cast("long"))
 
 
-def with_time_buckets(df: DataFrame, keys: list[str], time_col: str, seconds: int = DEFAULT_BUCKET_SECONDS,
-                      max_rows: int | None = DEFAULT_MAX_BUCKET_ROWS, name: str = "_bucket") -> DataFrame:
-    """Add ``name``: a time bucket per row that never holds much more than ``max_rows`` of a group.
-
-    Rows are counted per (group, fixed-width bucket) with a partial
-    aggregation. Only buckets over ``max_rows`` (a burst of one listener, say)
-    are split further: their rows get approximate time quantiles, and each row
-    falls into the slice between two of them. The bucket grows with time
-    within a group, which is all the ordered scans need; rows with the same
-    time always share a slice. The sets of heavy buckets and their quantiles
-    are small (at most rows / ``max_rows`` entries). With ``max_rows`` None
-    the fixed-width buckets are used as they are, for inputs already bounded
-    (a micro-batch).
-    """
-    if max_rows is None:
-        return df.withColumn(name, time_bucket(time_col, seconds) * F.lit(BUCKET_SLICES))
-    df = df.withColumn("_coarse", time_bucket(time_col, seconds))
-    keyed, gcols = _group_columns(df, keys)
-    on = [*gcols, "_coarse"]
-    heavy = (keyed.groupBy(*on).agg(F.count(F.lit(1)).alias("_n"))
-             .where(F.col("_n") > F.lit(max_rows)).select(*on))
-    quantiles = [i / BUCKET_SLICES for i in range(1, BUCKET_SLICES)]
-    bounds = (keyed.join(heavy, on=on, how="left_semi")
-              .groupBy(*on).agg(F.percentile_approx(F.unix_micros(time_col), quantiles, 10_000).alias("_bounds")))
-    out = keyed.join(bounds, on=on, how="left")
-    micros = F.unix_micros(F.col(time_col))
-    slice_no = F.when(F.col("_bounds").isNull() | micros.isNull(), F.lit(0)).otherwise(
-        F.size(F.array_distinct(F.filter("_bounds", lambda b: b <= micros))))
-    out = out.withColumn(name, F.col("_coarse") * F.lit(BUCKET_SLICES) + slice_no.cast("long"))
-    return out.drop("_coarse", "_bounds", *gcols)
+def with_time_buckets(df: DataFrame, time_col: str, seconds: int = DEFAULT_BUCKET_SECONDS,
+                      name: str = "_bucket") -> DataFrame:
+    """Add ``name``: the fixed-width time bucket of each row, which grows with time."""
+    return df.withColumn(name, time_bucket(time_col, seconds))
 
 
 def _default_for(dtype: T.DataType) -> Column:

@@ -20,11 +20,6 @@ CURRENT_SOURCE = "currently_playing"
 RECENT_SOURCE = "recently_played"
 
 
-def distinct_polls(polls: DataFrame) -> DataFrame:
-    """One row per poll_id; rows delivered twice are identical copies."""
-    return polls.dropDuplicates(["poll_id"])
-
-
 def _once(flat: DataFrame) -> DataFrame:
     # Copies of a poll are identical rows, so after flattening a plain distinct
     # removes them: a hash aggregation that collapses copies before the shuffle.

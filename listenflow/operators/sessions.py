@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from listenflow.functions import session_text
 from listenflow.operators.ordered import (
     DEFAULT_BUCKET_SECONDS,
-    DEFAULT_MAX_BUCKET_ROWS,
     with_gap_sessions,
     with_previous,
     with_time_buckets,
@@ -35,8 +34,7 @@ def _attach(rows: DataFrame, per_time: DataFrame, keys: list[str], time_col: str
 
 
 def previous_play(plays: DataFrame, keys: list[str], order: list[str], time_col: str = "played_at",
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Add ``prev_played_at``: the previous row's time in the group's order (NULL for the first).
 
     Rows sharing a group and a time (copies of a play, replays) are first
@@ -46,7 +44,7 @@ def previous_play(plays: DataFrame, keys: list[str], order: list[str], time_col:
     """
     order_fields = [F.col(c).alias(f"_o{i}") for i, c in enumerate(order)]
     times = plays.groupBy(*keys, time_col).agg(F.min(F.struct(*order_fields)).alias("_first"))
-    times = with_time_buckets(times, keys, time_col, bucket_seconds, max_bucket_rows)
+    times = with_time_buckets(times, time_col, bucket_seconds)
     times = with_previous(times, keys, [time_col], F.col("_bucket"), [time_col], "_prev")
     out = _attach(plays, times, keys, time_col, ["_first", "_prev"])
     is_first = F.lit(True)
@@ -75,8 +73,7 @@ def mark_session_start(flag: str = "new_session", time_col: str = "played_at"):
 
 def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[str] | None = None,
                   time_col: str = "played_at", gap_minutes_limit: int = SESSION_GAP_MINUTES,
-                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                  max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
     """Mark session starts per group as the consumer does within one batch.
 
     Adds ``prev_played_at`` (previous row's time in the group's order, NULLs
@@ -86,7 +83,7 @@ def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[s
     """
     keys = ["artist"] if keys is None else keys
     order = PLAY_ORDER if order is None else order
-    out = previous_play(plays, keys, order, time_col, bucket_seconds, max_bucket_rows)
+    out = previous_play(plays, keys, order, time_col, bucket_seconds)
     return (out.withColumn("gap_minutes", gap_minutes(time_col))
             .withColumn("new_session", flag_new_session(limit_minutes=gap_minutes_limit))
             .withColumn("session_id", mark_session_start(time_col=time_col)))
@@ -94,8 +91,7 @@ def mark_sessions(plays: DataFrame, keys: list[str] | None = None, order: list[s
 
 def sessionize(plays: DataFrame, keys: list[str] | None = None, order: list[str] | None = None,
                time_col: str = "played_at", gap_minutes: int = SESSION_GAP_MINUTES,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, name: str = "session_start",
-               max_bucket_rows: int | None = DEFAULT_MAX_BUCKET_ROWS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, name: str = "session_start") -> DataFrame:
     """Assign every play to its group's listening session (default group: the listener).
 
     A play starts a session when it is the group's first timed play or comes
@@ -109,8 +105,7 @@ def sessionize(plays: DataFrame, keys: list[str] | None = None, order: list[str]
     untimed = plays.where(F.col(time_col).isNull()).withColumn(name, F.lit(None).cast("timestamp"))
     # The session of a play depends only on its group's distinct play times, so
     # copies and replays collapse map-side before the ordered scan.
-    times = with_time_buckets(timed.select(*keys, time_col).distinct(), keys, time_col, bucket_seconds,
-                              max_bucket_rows)
+    times = with_time_buckets(timed.select(*keys, time_col).distinct(), time_col, bucket_seconds)
     starts = with_gap_sessions(times, keys, [time_col], time_col, F.col("_bucket"),
                                gap_minutes * 60 * 1_000_000, name)
     return _attach(timed, starts, keys, time_col, [name]).unionByName(untimed)

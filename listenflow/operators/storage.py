@@ -27,14 +27,12 @@ def dedupe_replayed_plays(plays: DataFrame) -> DataFrame:
 
 
 def with_row_id(plays: DataFrame, name: str = "id") -> DataFrame:
-    """Give each stored play a key that stays the same when the log is replayed.
+    """Give each stored play an id from its log position: partition in the high bits, then offset.
 
-    Plays with an event id use it; others (records of older producers or
-    undecodable ones) use a negative number from their log position, which
-    never meets a real event id.
+    It is unique, stays the same when the log is replayed, and differs between the
+    copies of an event that was sent twice.
     """
-    position = -(F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset")) - F.lit(1)
-    return plays.withColumn(name, F.coalesce(F.col("event_id"), position))
+    return plays.withColumn(name, F.col("partition").cast("long") * F.lit(1 << 40) + F.col("offset"))
 
 
 def audit_mood_labels(plays: DataFrame) -> DataFrame:

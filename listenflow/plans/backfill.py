@@ -9,19 +9,13 @@ from pyspark.sql import functions as F
 
 from listenflow import schemas
 from listenflow.operators import events, storage
-
-
-def _existing(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(schemas.LISTENING_LOG).parquet(path)
-    except Exception:  # the folder does not exist before the first append
-        return None
+from listenflow.sources import read_or_empty
 
 
 def stored_table(spark: SparkSession, base: DataFrame, appended_path: str) -> DataFrame:
     """The stored plays: the base table plus the rows appended by earlier backfills."""
-    extra = _existing(spark, appended_path)
-    return base if extra is None else base.unionByName(extra.select(*base.columns))
+    extra = read_or_empty(spark, appended_path, schemas.LISTENING_LOG)
+    return base.unionByName(extra.select(*base.columns))
 
 
 def backfill(spark: SparkSession, base: DataFrame, records: DataFrame, work_dir: str) -> DataFrame:

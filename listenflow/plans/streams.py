@@ -28,17 +28,16 @@ def _folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str,
 
 
 def consume_play_log(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Stream the log into the stored plays table (30 s trigger) and return the stored rows."""
+    """Stream everything landed in the log into the stored plays table and return the stored rows."""
     prepare(spark)
     work, ckpt = _folders(spark, "consumer", work_dir)
-    query = consumer.consume_play_log(stream_play_messages(spark, tables_dir), f"{work}/plays", ckpt)
-    # Without a file cap the first micro-batch takes the whole landed log.
-    consumer.run_until_caught_up(query, batches_with_data=1)
+    query = consumer.consume_play_log(stream_play_messages(spark, tables_dir), f"{work}/plays", ckpt, trigger=CATCH_UP)
+    consumer.run_until_caught_up(query)
     return consumer.read_stored_plays(spark, f"{work}/plays")
 
 
 def resume_consumer_after_stop(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Run the consumer, stop it, and restart it from the same checkpoint until caught up.
+    """Run the consumer, stop it after its first batch, and restart it from the same checkpoint until caught up.
 
     The second run resumes after the last committed micro-batch; a batch
     that was being written when the first run stopped is written again into
@@ -47,10 +46,9 @@ def resume_consumer_after_stop(spark: SparkSession, tables_dir: str, work_dir: s
     prepare(spark)
     work, ckpt = _folders(spark, "consumer-resume", work_dir)
     table = f"{work}/plays"
-    for _ in range(2):
-        run = consumer.consume_play_log(stream_play_messages(spark, tables_dir, max_files=1), table, ckpt,
-                                        trigger=CATCH_UP)
-        consumer.run_until_caught_up(run)
+    log = lambda: stream_play_messages(spark, tables_dir, max_files=1)
+    consumer.run_until_caught_up(consumer.consume_play_log(log(), table, ckpt), batches_with_data=1)
+    consumer.run_until_caught_up(consumer.consume_play_log(log(), table, ckpt, trigger=CATCH_UP))
     cols = [c for c in schemas.STORED_PLAY_COLUMNS if c != "session_id"]
     return consumer.read_stored_plays(spark, table).select(*cols)
 
@@ -69,10 +67,12 @@ def _decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer.decoded_plays(stream_play_messages(spark, tables_dir))
 
 
-def _run_to_files(frame: DataFrame, out: str, ckpt: str, mode: str = "append") -> None:
+def _run_to_files(frame: DataFrame, out: str, ckpt: str, stop_after: int | None = None) -> None:
+    """Append a stream's rows to files until caught up, or until ``stop_after`` batches with data."""
+    trigger = CATCH_UP if stop_after is None else {"processingTime": "1 second"}
     query = (frame.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).outputMode(mode).trigger(**CATCH_UP).start())
-    consumer.run_until_caught_up(query)
+             .option("checkpointLocation", ckpt).outputMode("append").trigger(**trigger).start())
+    consumer.run_until_caught_up(query, stop_after)
 
 
 def listening_sessions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -101,13 +101,13 @@ def track_changes_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def resume_track_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Change detection stopped and restarted from its checkpoint; each event kept once."""
+    """Change detection stopped after its first batch and restarted from its checkpoint; each event kept once."""
     prepare(spark)
     work, ckpt = _folders(spark, "track-changes-resume", work_dir)
-    for _ in range(2):
+    for stop_after in (1, None):
         events = changes.track_changes(stream_polls(spark, tables_dir, max_files=1),
                                        read_last_track_state(spark, tables_dir))
-        _run_to_files(events, f"{work}/events", ckpt)
+        _run_to_files(events, f"{work}/events", ckpt, stop_after)
     return spark.read.parquet(f"{work}/events").select(*schemas.POLL_EVENT_COLUMNS)
 
 

@@ -105,13 +105,20 @@ LAST_TRACK_STATE = T.StructType([
     T.StructField("saved_at", T.TimestampType()),
 ])
 
-#: Columns of a stored play as the consumer appends it (no id yet).
+#: A stored play's fields beside its id.
 STORED_PLAY_COLUMNS = [
     "track_id", "track_name", "artist", "album", "duration_ms", "played_at", "source",
     "valence", "energy", "danceability", "tempo", "session_id", "mood_label",
     "event_id", "listener_id",
 ]
 
+#: The stored plays table as the consumer writes it, partitioned by ``play_date``.
+CONSUMED_PLAYS = T.StructType([
+    T.StructField("id", T.LongType()),
+    *[PLAY_EVENT[c] if c in EVENT_FIELDS else LISTENING_LOG[c] for c in STORED_PLAY_COLUMNS],
+    T.StructField("play_date", T.DateType()),
+])
+
 #: Fields of a resolved play event taken from a poll.
 POLL_EVENT_COLUMNS = [
     "poll_id", "listener_id", "polled_at", "track_id", "track_name", "artist",

@@ -7,6 +7,7 @@ from listenflow.sources.tables import (
     read_last_track_state,
     read_listening_log,
     read_mood_responses,
+    read_or_empty,
     read_play_messages,
     read_polls,
     register_plays_view,
@@ -31,6 +32,7 @@ __all__ = [
     "read_last_track_state",
     "read_listening_log",
     "read_mood_responses",
+    "read_or_empty",
     "read_play_messages",
     "read_polls",
     "register_plays_view",

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from listenflow import schemas
 
@@ -89,6 +91,19 @@ def stream_polls(spark: SparkSession, tables_dir: str, max_files: int | None = N
     return _stream(spark, tables_dir, "polls", schemas.POLLS, max_files)
 
 
+def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """A folder of Parquet files that a job may not have written yet; without it, no rows.
+
+    Only a missing folder counts as empty; any other error is raised.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_event_log(spark: SparkSession, bootstrap: str, topic: str,
                    max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to the event-log topic from the earliest offset.

@@ -2,7 +2,8 @@
 
 Each listener's state holds the last published track id and the newest
 (poll time, poll id) seen. It is seeded from the saved last-track table the
-first time a listener appears and never expires. A poll not newer than the
+first time a listener appears and never expires. Times in the state are epoch
+microseconds, which mean the same in every worker's time zone. A poll not newer than the
 state (a late poll, or one delivered again) is ignored.
 
 A listener's rows of one micro-batch are sorted together in one task, so
@@ -38,7 +39,7 @@ EVENT_SCHEMA = T.StructType([
 
 STATE_SCHEMA = T.StructType([
     T.StructField("last_track_id", T.StringType()),
-    T.StructField("last_polled_at", T.TimestampType()),
+    T.StructField("last_polled_micros", T.LongType()),
     T.StructField("last_poll_id", T.LongType()),
 ])
 
@@ -55,12 +56,9 @@ def detect_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
         saved = pdf["_saved"].iloc[0]
         last_track = None if saved is None or (isinstance(saved, float) and pd.isna(saved)) else saved
         last_at, last_id = None, None
-    pdf = pdf.sort_values(["polled_at", "poll_id"], kind="mergesort")
+    pdf = pdf.sort_values(["_micros", "poll_id"], kind="mergesort")
     if last_at is not None:
-        last_at = pd.Timestamp(last_at)
-        if last_at.tzinfo is None and pdf["polled_at"].dt.tz is not None:
-            last_at = last_at.tz_localize("UTC")
-        newer = (pdf["polled_at"] > last_at) | ((pdf["polled_at"] == last_at) & (pdf["poll_id"] > last_id))
+        newer = (pdf["_micros"] > last_at) | ((pdf["_micros"] == last_at) & (pdf["poll_id"] > last_id))
         pdf = pdf[newer]
     if pdf.empty:
         return
@@ -72,7 +70,7 @@ def detect_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> I
     tail = pdf.iloc[-1]
     track_id = tail["track_id"]
     state.update((None if track_id is None or (isinstance(track_id, float) and pd.isna(track_id)) else track_id,
-                  tail["polled_at"].to_pydatetime(), int(tail["poll_id"])))
+                  int(tail["_micros"]), int(tail["poll_id"])))
     out = pdf[keep]
     if not out.empty:
         yield out[[f.name for f in EVENT_SCHEMA.fields]]
@@ -82,7 +80,7 @@ def track_changes(poll_stream: DataFrame, saved_state: DataFrame) -> DataFrame:
     """Kept play events of a poll stream, seeded from the saved last-track table."""
     resolved = polls.resolve_plays(poll_stream, dedupe=False)
     seed = saved_state.select("listener_id", trim_saved_track(F.col("last_track_id")).alias("_saved"))
-    with_seed = resolved.join(seed, on="listener_id", how="left")
+    with_seed = resolved.join(seed, on="listener_id", how="left").withColumn("_micros", F.unix_micros("polled_at"))
     return with_seed.groupBy("listener_id").applyInPandasWithState(
         detect_changes, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from listenflow import schemas
 from listenflow.operators import events, sessions, storage
 from listenflow.operators.ordered import DEFAULT_BUCKET_SECONDS
-from listenflow.sources import append_batch
+from listenflow.sources import append_batch, read_or_empty
 
 #: The consumer's trigger: one micro-batch every 30 seconds.
 DEFAULT_TRIGGER = "30 seconds"
@@ -40,11 +40,10 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
         rows = batch.count()
         if rows == 0:
             return 0
-        # A micro-batch is bounded by its trigger, so fixed-width buckets suffice.
-        marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds,
-                                        max_bucket_rows=None)
-        stored = storage.with_play_date(events.project_tracks(marked))
-        append_batch(stored, table, batch_id, partition_by=["play_date"])
+        marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds)
+        stored = storage.with_play_date(events.project_tracks(storage.with_row_id(marked)))
+        # Rows of one date meet before the write, and large dates are split: few files, none huge.
+        append_batch(stored.hint("rebalance", "play_date"), table, batch_id, partition_by=["play_date"])
         return rows
     finally:
         batch.unpersist()
@@ -81,30 +80,29 @@ def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: s
             .start())
 
 
-def read_stored_plays(spark: SparkSession, table: str, keep_date: bool = False) -> DataFrame:
-    """The stored plays written by the consumer.
+def read_stored_plays(spark: SparkSession, table: str, keep_id: bool = False, keep_date: bool = False) -> DataFrame:
+    """The stored plays written by the consumer; no rows before its first batch.
 
-    With ``keep_date`` the ``play_date`` partition column is kept, and
-    filters on it skip the other dates' folders.
+    The dashboard reports need the ``id`` (``keep_id``). With ``keep_date`` the
+    ``play_date`` partition column is kept, and filters on it skip the other
+    dates' folders.
     """
-    extra = ["play_date"] if keep_date else []
-    return spark.read.parquet(table).select(*schemas.STORED_PLAY_COLUMNS, *extra)
+    extra = ["id"] * keep_id, ["play_date"] * keep_date
+    return read_or_empty(spark, table, schemas.CONSUMED_PLAYS).select(*extra[0], *schemas.STORED_PLAY_COLUMNS, *extra[1])
 
 
 def read_batch_counts(spark: SparkSession, counts_table: str) -> DataFrame:
     """The (batch_id, rows) records of non-empty micro-batches."""
-    return spark.read.schema("batch_id long, rows long").parquet(counts_table).select("batch_id", "rows")
+    return read_or_empty(spark, counts_table, "batch_id long, rows long").select("batch_id", "rows")
 
 
 def run_until_caught_up(query: StreamingQuery, batches_with_data: int | None = None,
                         poll_seconds: float = 0.1) -> None:
     """Process everything that has landed, then stop (for backfills and finite runs).
 
-    The query counts as caught up once it is idle and found no new data. A
-    source without a per-trigger cap takes every landed file in one
-    micro-batch; passing ``batches_with_data=1`` then stops right after that
-    batch commits instead of waiting for the next trigger to find nothing.
-    A query with a run-once trigger simply runs to its end.
+    The query counts as caught up once it is idle and found no new data; one
+    with a run-once trigger simply runs to its end. With ``batches_with_data``
+    it is stopped early, once so many batches with data are committed.
     """
     try:
         while query.isActive and query.exception() is None:

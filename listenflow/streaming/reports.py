@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from listenflow.functions import local_hour
 from listenflow.operators import reports
-from listenflow.sources import write_replacing
+from listenflow.sources import read_or_empty, write_replacing
 
 
 def _mean(total: str, count: str):
@@ -153,8 +153,8 @@ def refresh_reports(plays_stream: DataFrame, work_dir: str, checkpoint: str,
                 ("recent", lambda b: _newest_rows(b, RECENT_KEEP), lambda p: _newest_rows(p, RECENT_KEEP)),
             ):
                 part = make(batch)
-                prev = _read_partial(spark, work_dir, name, batch_id - 1)
-                combined = part if prev is None else prev.unionByName(part)
+                combined = read_or_empty(spark, f"{work_dir}/partials/{name}/batch_id={batch_id - 1}",
+                                         part.schema).unionByName(part)
                 path = f"{work_dir}/partials/{name}/batch_id={batch_id}"
                 merge(combined).write.mode("overwrite").parquet(path)
                 merged[name] = spark.read.parquet(path)
@@ -175,15 +175,6 @@ def refresh_reports(plays_stream: DataFrame, work_dir: str, checkpoint: str,
     return writer.start()
 
 
-def _read_partial(spark: SparkSession, work_dir: str, name: str, batch_id: int) -> DataFrame | None:
-    if batch_id < 0:
-        return None
-    try:
-        return spark.read.parquet(f"{work_dir}/partials/{name}/batch_id={batch_id}")
-    except Exception:  # no partials before the first batch of this folder
-        return None
-
-
 def read_report(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
     """A report written by :func:`refresh_reports`; the timeline is read from the stored plays."""
     if name == "mood_timeline":

@@ -32,14 +32,17 @@ OUTPUT_SCHEMA = T.StructType([
 ])
 
 STATE_SCHEMA = T.StructType([
-    T.StructField("last_played_at", T.TimestampType()),
-    T.StructField("session_start", T.TimestampType()),
+    T.StructField("last_played_micros", T.LongType()),
+    T.StructField("session_start_micros", T.LongType()),
 ])
 
 
-def _utc(ts) -> pd.Timestamp:
-    t = pd.Timestamp(ts)
-    return t.tz_localize("UTC") if t.tzinfo is None else t.tz_convert("UTC")
+def _from_micros(micros: int) -> pd.Timestamp:
+    return pd.Timestamp(micros, unit="us", tz="UTC")
+
+
+def _to_micros(time: pd.Timestamp) -> int:
+    return time.value // 1000
 
 
 def _session_assigner(gap_minutes: int):
@@ -50,7 +53,7 @@ def _session_assigner(gap_minutes: int):
         if not frames:
             return
         pdf = pd.concat(frames, ignore_index=True)
-        pdf["played_at"] = pd.to_datetime(pdf["played_at"], utc=True)
+        pdf["played_at"] = pd.to_datetime(pdf["_micros"], unit="us", utc=True)
         untimed = pdf[pdf["played_at"].isna()].copy()
         timed = pdf[pdf["played_at"].notna()].copy()
         if not untimed.empty:
@@ -63,7 +66,7 @@ def _session_assigner(gap_minutes: int):
                                   ascending=[True, False, True, True, True], kind="mergesort")
         last, start = (None, None)
         if state.exists:
-            last, start = (_utc(v) for v in state.get)
+            last, start = (_from_micros(v) for v in state.get)
         times = timed["played_at"]
         if last is not None:
             # Plays older than the state's last play arrived late: they join the
@@ -89,7 +92,7 @@ def _session_assigner(gap_minutes: int):
             marks.iloc[0] = first_start
             session = marks.ffill()
             on_time = on_time.assign(session_start=session.to_numpy())
-            state.update((t.iloc[-1].to_pydatetime(), pd.Timestamp(session.iloc[-1]).to_pydatetime()))
+            state.update((_to_micros(t.iloc[-1]), _to_micros(session.iloc[-1])))
             yield on_time[[f.name for f in OUTPUT_SCHEMA.fields]]
         if not late_rows.empty:
             yield late_rows[[f.name for f in OUTPUT_SCHEMA.fields]]
@@ -104,7 +107,8 @@ def assign_sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) ->
     more than ``gap_minutes`` after the previous one starts a session. Plays
     without a time get a NULL session start.
     """
-    cols = plays.select("partition", "offset", "listener_id", "played_at", "event_id")
+    cols = plays.select("partition", "offset", "listener_id", "played_at", "event_id",
+                        F.unix_micros("played_at").alias("_micros"))
     return cols.groupBy("listener_id").applyInPandasWithState(
         _session_assigner(gap_minutes), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
 

@@ -235,8 +235,10 @@ def test_row_id_is_stable_and_unique(spark):
     rows = [(0, 5, 11), (0, 6, None), (1, 5, None), (3, 9, 12)]
     df = spark.createDataFrame(rows, "partition int, offset long, event_id long")
     ids = [r.id for r in with_row_id(df).orderBy("partition", "offset").collect()]
-    assert ids[0] == 11 and ids[3] == 12
-    assert ids[1] < 0 and ids[2] < 0 and ids[1] != ids[2]
+    assert len(set(ids)) == 4 and ids == sorted(ids)
+    again = [(0, 6, 11), (0, 5, 11)]
+    replayed = with_row_id(spark.createDataFrame(again, df.schema)).orderBy("offset").collect()
+    assert [r.id for r in replayed] == ids[:2]
 
 
 def test_plays_view_answers_sql(spark, small_dir):

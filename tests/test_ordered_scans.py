@@ -122,19 +122,3 @@ def test_hot_group_of_copies(spark):
     assert marked[5001] == (base, 0) and marked[5002][1] == 0
     starts = {r.id: r.session_start for r in sessions.sessionize(df).collect()}
     assert set(starts.values()) == {base}
-
-
-@pytest.mark.parametrize("max_rows", [1, 3, 50])
-def test_heavy_buckets_split_exactly(spark, data_root, max_rows):
-    d = table_dirs(data_root)[0]
-    plays = read_listening_log(spark, d)
-    got = sessions.sessionize(plays, max_bucket_rows=max_rows).select("id", "listener_id", "played_at",
-                                                                       "session_start")
-    assert diff(rows_of_spark(got), duckdb_rows(d, stored.SESSIONIZE_PLAYS_SQL)) is None
-    got = sessions.mark_sessions(plays, keys=["artist"], max_bucket_rows=max_rows)
-    got = got.select("id", "artist", "played_at", "prev_played_at", "gap_minutes", "new_session", "session_id")
-    assert diff(rows_of_spark(got), duckdb_rows(d, stored.MARK_ARTIST_SESSIONS_SQL)) is None
-    rows = _events()
-    df = spark.createDataFrame(rows, "poll_id long, listener_id long, polled_at timestamp, track_id string")
-    got = changes.drop_consecutive_repeats(df, None, max_bucket_rows=max_rows)
-    assert sorted(r.poll_id for r in got.collect()) == _brute_repeats(rows, {})

@@ -7,9 +7,10 @@ import os
 import pyarrow.parquet as pq
 import pytest
 from compare import diff, rows_of_spark
+from pyspark.sql import functions as F
 
 from listenflow import schemas
-from listenflow.operators import changes, events, polls, reports, sessions
+from listenflow.operators import changes, polls, reports, sessions
 from listenflow.plans import streams
 from listenflow.sources import read_event_log_files, read_last_track_state, read_play_messages
 from listenflow.streaming import changes as live_changes
@@ -135,9 +136,10 @@ def test_refresh_reports_merges_partials(spark, small_dir, scratch):
 
 def test_latest_play_stream(spark, small_dir, scratch):
     got = streams.stream_latest_play(spark, small_dir, work_dir=scratch).collect()
-    decoded = events.decode_events(read_play_messages(spark, small_dir))
-    assert len(got) == 1
-    assert got[0].played_at is None or decoded.count() > 0
+    plays = consumer.decoded_plays(read_play_messages(spark, small_dir))
+    newest = plays.orderBy(F.desc_nulls_first("played_at"), F.desc_nulls_first("event_id"), F.desc("partition"),
+                           F.desc("offset")).first()
+    assert [(r.played_at, r.track_name) for r in got] == [(newest.played_at, newest.track_name)]
 
 
 def test_consumer_session_ids_match_plain_rules(spark, data_root, scratch):
