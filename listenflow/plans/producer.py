@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood
 from listenflow.operators import changes, enrichment, polls, sessions
+from listenflow.operators.events import encode_events
 from listenflow.session import prepare, run_dir
 from listenflow.sources import (
     read_last_track_state,
@@ -127,20 +129,25 @@ def scored_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("timestamp", epoch_seconds("polled_at")).withColumn("event_id", F.col("poll_id"))
 
 
-def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | None = None,
+                        publish: Callable[[DataFrame], None] | None = None) -> DataFrame:
     """Turn landed snapshots into new play events, publish them and save the state.
 
     The kept, scored events are written once; the log messages and the new
     last-track state are derived from that written table, so neither the
     scoring nor the scan of the polls runs twice. Each event's id is its
-    poll's id, unique per event.
+    poll's id, unique per event. ``publish`` takes the encoded messages (column
+    ``value``) instead of the log folder, to send them to Kafka say.
     """
     work = work_dir or run_dir(spark, "produce")
     scored = scored_events(spark, tables_dir)
     scored.write.mode("overwrite").parquet(f"{work}/events")
     produced = spark.read.parquet(f"{work}/events")
     run_id = work.rstrip("/").rsplit("/", 1)[-1]
-    publish_events(produced, f"{work}/log", run_id=run_id)
+    if publish is None:
+        publish_events(produced, f"{work}/log", run_id=run_id)
+    else:
+        publish(encode_events(produced))
     state = changes.save_last_track_state(produced, read_last_track_state(spark, tables_dir))
     write_replacing(state, f"{work}/last_track_state")
     return produced.select(*PRODUCED_COLUMNS)

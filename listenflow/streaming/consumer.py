@@ -33,8 +33,13 @@ def decoded_plays(records: DataFrame) -> DataFrame:
 
 
 def store_batch(batch: DataFrame, table: str, batch_id: int,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> int:
-    """Mark artist sessions within one batch and write it; returns the row count (0 skips)."""
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                write: Callable[[DataFrame, int], None] | None = None) -> int:
+    """Mark artist sessions within one batch and write it; returns the row count (0 skips).
+
+    ``write`` takes the rows and the batch id instead of the table folder, for a
+    database say; a batch may be written again after a crash, with the same row ids.
+    """
     batch = batch.persist()
     try:
         rows = batch.count()
@@ -42,6 +47,9 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
             return 0
         marked = sessions.mark_sessions(batch, keys=["artist"], order=BATCH_ORDER, bucket_seconds=bucket_seconds)
         stored = storage.with_play_date(events.project_tracks(storage.with_row_id(marked)))
+        if write is not None:
+            write(stored.drop("play_date"), batch_id)
+            return rows
         # Rows of one date meet before the write, and large dates are split: few files, none huge.
         append_batch(stored.hint("rebalance", "play_date"), table, batch_id, partition_by=["play_date"])
         return rows
@@ -52,7 +60,8 @@ def store_batch(batch: DataFrame, table: str, batch_id: int,
 def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: str | dict = DEFAULT_TRIGGER,
                      counts_table: str | None = None,
                      after_write: Callable[[int], None] | None = None,
-                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> StreamingQuery:
+                     bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+                     write: Callable[[DataFrame, int], None] | None = None) -> StreamingQuery:
     """Start the consumer over a stream of log records.
 
     ``records`` is a streaming DataFrame with the Kafka record columns (from
@@ -60,11 +69,12 @@ def consume_play_log(records: DataFrame, table: str, checkpoint: str, trigger: s
     ``counts_table`` each non-empty batch's id and row count are recorded.
     ``after_write`` is called with the batch id once the batch is written.
     ``trigger`` is a processing-time interval, or trigger options such as
-    ``{"availableNow": True}`` for a run that catches up and ends.
+    ``{"availableNow": True}`` for a run that catches up and ends. ``write``
+    replaces the table folder as the place where batches go (see ``store_batch``).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = store_batch(batch, table, batch_id, bucket_seconds)
+        rows = store_batch(batch, table, batch_id, bucket_seconds, write)
         if rows and counts_table:
             spark = batch.sparkSession
             record = spark.createDataFrame([(int(batch_id), int(rows))], "batch_id long, rows long")

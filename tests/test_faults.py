@@ -13,9 +13,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from listenflow.operators import approx, events, reports
-from listenflow.plans import streams
+from listenflow.plans import producer, streams
 from listenflow.session import shared_dir
-from listenflow.sources import read_or_empty
+from listenflow.sources import read_or_empty, stream_play_messages
 from listenflow.streaming import changes, consumer, sessions
 
 LOG = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
@@ -85,6 +85,28 @@ def test_fields_of_another_type_are_null(spark):
     assert '"energy":NaN' in again and '"valence":null' in again
 
 
+def test_writers_replace_the_folders(spark, scratch, small_dir):
+    spark.createDataFrame(log_rows([message(i) for i in range(5)]), LOG).write.parquet(f"{scratch}/play_messages.parquet")
+    written, published = [], []
+    query = consumer.consume_play_log(stream_play_messages(spark, scratch), f"{scratch}/plays", f"{scratch}/ckpt",
+                                      trigger={"availableNow": True}, write=lambda rows, batch: written.extend(rows.collect()))
+    consumer.run_until_caught_up(query)
+    assert sorted(row["event_id"] for row in written) == list(range(5)) and not os.path.exists(f"{scratch}/plays")
+    events_made = producer.produce_play_events(spark, small_dir, f"{scratch}/work", publish=lambda m: published.extend(m.collect()))
+    assert len(published) == events_made.count() > 0 and not os.path.exists(f"{scratch}/work/log")
+    assert json.loads(published[0]["value"])["source"] in ("currently_playing", "recently_played")
+
+
+def test_published_log_and_saved_state(spark, scratch, small_dir):
+    made = producer.produce_play_events(spark, small_dir, f"{scratch}/work")
+    log = spark.read.parquet(f"{scratch}/work/log")
+    assert {json.loads(r["value"])["event_id"] for r in log.collect()} == {r["poll_id"] for r in made.collect()}
+    state = {r["listener_id"]: r["last_track_id"] for r in spark.read.parquet(f"{scratch}/work/last_track_state").collect()}
+    polled = spark.read.parquet(f"{scratch}/work/events").orderBy("polled_at", "poll_id").collect()
+    last = {r["listener_id"]: r["track_id"] for r in polled}
+    assert last and all(state[listener] == track for listener, track in last.items())
+
+
 class KeptState(SimpleNamespace):
     """State of one listener between two batches."""
 
