@@ -134,7 +134,8 @@ def placed_tokens(documents: DataFrame, totals: CorpusTotals, shards: int) -> Da
                 for number, run in by_shard(shard, shards):
                     own = token[run]
                     first = np.flatnonzero(np.concatenate(([True], own[1:] != own[:-1])))
-                    rows.append((number, block, own[first].tobytes(), np.diff(np.append(first, len(own))).astype(np.uint32).tobytes(),
+                    times = np.diff(np.append(first, len(own))).astype(np.uint32)
+                    rows.append((number, block, own[first].tobytes(), times.tobytes(),
                                  before[run].astype(np.uint32).tobytes(), text[run].tobytes(), trained, part.num_rows,
                                  None if rows else part.column("doc_id").to_pylist(), None if rows else sizes.tolist()))
                 yield pa.RecordBatch.from_arrays([pa.array(column, field.type) for column, field in

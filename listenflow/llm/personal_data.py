@@ -205,7 +205,8 @@ def find_personal_data(documents: DataFrame, classifier: SpanClassifier, name: s
     null or empty have none. The column replaces one of the same name.
     """
     kept = F.filter("_candidates", lambda span: span["pattern"] | classifier.accepts(span))
-    spans = F.transform(F.array_sort(kept), lambda span: F.struct(*(span[c].alias(c) for c in ("kind", "start", "end", "pattern"))))
+    spans = F.transform(F.array_sort(kept), lambda span: F.struct(
+        *(span[field].alias(field) for field in ("kind", "start", "end", "pattern"))))
     return with_candidates(documents).withColumn(name, spans).drop("_candidates")
 
 

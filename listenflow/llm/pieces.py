@@ -79,9 +79,9 @@ def load_model(path: str) -> PieceModel:
                 np.array([u + [-1] * (width - len(u)) for u in until], np.int32))
 
     order = sorted(pairs)
-    texts = np.array([bytes([int(source.id_to_piece(i)[1:-1], 16)]) if source.is_byte(i) else names[i].encode() if plain[i] else b""
-                      for i in range(count)], object)
+    texts = np.array([names[i].encode() if plain[i] else b"" for i in range(count)], object)
     byte_ids = np.array([source.piece_to_id(f"<0x{b:02X}>") for b in range(256)], np.int32)
+    texts[byte_ids] = [bytes([b]) for b in range(256)]
     return PieceModel(texts, np.array([len(t) for t in texts], np.int32), matched, byte_ids, *edges(1), *edges(0),
                       np.array([a << 32 | b for a, b in order], np.int64), ranks[[pairs[pair] for pair in order]])
 
@@ -143,8 +143,8 @@ def stay_apart(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.nda
                     wanted = x[both] << 32 | y[both]
                     at = np.minimum(np.searchsorted(model.pairs, wanted), len(model.pairs) - 1)
                     rank = model.pair_ranks[at]
-                    first = (model.pairs[at] == wanted) & (rank < model.right_until[a[both], i]) & (rank <= model.left_until[b[both], j])
-                    apart[both[first]] = False
+                    first = (rank < model.right_until[a[both], i]) & (rank <= model.left_until[b[both], j])
+                    apart[both[first & (model.pairs[at] == wanted)]] = False
         places = (new.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
         found = apart[np.minimum(np.searchsorted(new, pair), len(new) - 1)]
         answers = np.where(memory.pair[slot] == pair, memory.apart[slot], found)
@@ -258,8 +258,9 @@ def decode_ids(lists: pa.Array, model: PieceModel) -> pa.Array:
     begins = np.concatenate(([0], np.cumsum(model.sizes)[:-1]))[ids]
     ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
     data = whole[np.repeat(begins - ends[:-1], sizes) + np.arange(ends[-1])]
-    edges = ends[np.concatenate(([0], np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False))))]
-    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(edges.astype(np.int64)), pa.py_buffer(data)])
+    counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)
+    edges = ends[np.concatenate(([0], np.cumsum(counts)))].astype(np.int64)
+    texts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(lists), [None, pa.py_buffer(edges), pa.py_buffer(data)])
     return pc.utf8_slice_codeunits(texts.cast(pa.large_string()), 1).cast(pa.string())
 
 
