@@ -17,8 +17,8 @@ from listenflow.llm.components import stored
 from listenflow.llm.session import prepare
 
 
-def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = 0.5) -> DataFrame:
-    """Documents whose text is more likely fine than toxic, by the labels of those at hand."""
+def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str, threshold: float = toxicity.TOXIC_FROM) -> DataFrame:
+    """Documents that are not called toxic, by the labels of those at hand."""
     prepare(spark)
     model = toxicity.train(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
     return toxicity.score(docs, model, "_toxicity").where(F.col("_toxicity") < threshold).drop("_toxicity")

@@ -30,6 +30,9 @@ IDENTITY_TERMS = (
     ("old", "young"), ("disabled", "deaf", "blind"), ("immigrant", "native"),
 )
 
+#: Documents are called toxic from this score on.
+TOXIC_FROM = 0.3
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -185,7 +188,7 @@ def score(documents: DataFrame, model: ToxicityModel, name: str = "score") -> Da
     return documents.withColumn(name, scored("text"))
 
 
-def toxicity_scores(spark: SparkSession, tables_dir: str, threshold: float = 0.3) -> DataFrame:
+def toxicity_scores(spark: SparkSession, tables_dir: str, threshold: float = TOXIC_FROM) -> DataFrame:
     """Which documents are toxic? Every document is scored; a quarter of the labels is held out.
 
     Returns doc_id, held_out, score and predicted (1 from ``threshold`` on).
