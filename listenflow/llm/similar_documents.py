@@ -1,11 +1,12 @@
-"""Near-duplicate documents: an exact similarity join on the Jaccard distance of word shingles.
+"""Near-duplicate documents: a similarity join on the Jaccard distance of word shingles, each link counted exactly.
 
 The distance 1 - |A and B| / |A or B| is a metric. Documents that share one of their
 smallest shingles form a region. In a small region all documents are compared. A large one
 is a passage that many documents quote, or a family of copies. There, the documents are
 compared with the region's pivots, its most typical members: copies of one original are
 within twice the radius of each other through the pivot, so a family of any size is
-joined without making all its pairs.
+joined without making all its pairs. What the pivots leave apart meets once more in the
+much narrower regions of equal bands, where all documents of different groups are compared.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from listenflow.llm.components import smallest_reachable, stored
-from listenflow.llm.shingles import SKETCH_TYPE, shared_elements, sketches
+from listenflow.llm.shingles import SKETCH_KEYS, SKETCH_TYPE, shared_elements, sketches
 from listenflow.llm.text_arrays import pieces
 from listenflow.session import prepare
 
@@ -41,24 +42,30 @@ def with_sketches(documents: DataFrame) -> DataFrame:
 
 
 def may_link(a: str, b: str, radius: float) -> Column:
-    """Can two sketched sets be within the radius, by their sizes and signatures?"""
+    """Can two sketched sets be within the radius, by their sizes and signatures?
+
+    An element that only one of them has changes one signature bit at most.
+    """
     size_a, size_b = F.col(f"{a}.size"), F.col(f"{b}.size")
     differing = sum(F.bit_count(F.col(f"{a}.{sign}").bitwiseXOR(F.col(f"{b}.{sign}"))) for sign in ("sign_1", "sign_2"))
-    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * (1 - radius) - 1e-6) & (differing <= MAX_DIFFERENT_BITS)
+    return (F.least(size_a, size_b) >= F.greatest(size_a, size_b) * (1 - radius) - 1e-6) & (
+        differing <= F.least(F.lit(MAX_DIFFERENT_BITS), (size_a + size_b) * (radius / (2 - radius)) + 1e-6))
+
+
+def shared_keys(sets: DataFrame) -> DataFrame:
+    """The keys that several sets have, one row for each set and key, with the key's number of ``members``."""
+    rows = sets.select("doc_id", "size", "sign_1", "sign_2", F.explode("keys").alias("key"))
+    regions = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return stored(rows.join(regions, "key"), "regions")
 
 
-def candidate_pairs(sets: DataFrame, radius: float) -> DataFrame:
-    """Pairs (a, b) of different sets that may link, enough of them to connect all that are linked.
+def candidate_pairs(rows: DataFrame, radius: float) -> DataFrame:
+    """Pairs (a, b) of different sets that may link: all of small regions, and those with a pivot of large ones.
 
-    ``sets`` has one row for each different set. The most typical documents of a region
+    ``rows`` are the ``shared_keys``. The most typical documents of a region
     are those with the most keys in large regions, so each family meets the same few pivots
-    in all its regions; a document that strays from them has keys of its own, which
-    lead to its partners in small regions.
+    in all its regions.
     """
-    about = ["doc_id", "size", "sign_1", "sign_2"]
-    rows = sets.select(*about, F.explode("keys").alias("key"))
-    regions = rows.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    rows = stored(rows.join(regions, "key"), "regions")
     small, large = rows.where(F.col("members") <= SMALL_REGION), rows.where(F.col("members") > SMALL_REGION)
     pairs = (small.alias("a").join(small.alias("b"), F.col("a.key") == F.col("b.key"))
              .where((F.col("a.doc_id") < F.col("b.doc_id")) & may_link("a", "b", radius))
@@ -72,6 +79,41 @@ def candidate_pairs(sets: DataFrame, radius: float) -> DataFrame:
     return pairs.union(near).distinct()
 
 
+def pairs_apart(sets: DataFrame, rows: DataFrame, groups: DataFrame, radius: float) -> DataFrame:
+    """Pairs (a, b) that may link, meet in no small region and are in different ``groups`` (node, component).
+
+    Two sets that link share at least a quarter of their keys (fewer has a chance below one
+    in 10^9), so only sets with so many keys in large regions can have missed a partner. Such
+    partners have one of their 43 bands in common: at a similarity of 0.8 none has a chance
+    below one in 10^13, and below one in 10^6 for texts of under ten words. In each band
+    the documents outside its largest group are compared with all of other groups. Pairs
+    with too little in common are left out before their texts are read: sets with up to 24
+    elements are compared by all of them, and larger ones that link share under 8 keys, or under an
+    eighth of their bands, with a chance of about one in 10^6.
+    """
+    crowded = rows.where(F.col("members") > SMALL_REGION).groupBy("doc_id").agg(F.count("*").alias("crowded"))
+    left = (sets.join(crowded, "doc_id").where(4 * F.col("crowded") >= F.size("keys"))
+            .join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .select("doc_id", "size", "sign_1", "sign_2", F.coalesce("component", "doc_id").alias("group"),
+                    F.size("bands").alias("width"), F.explode("bands").alias("band")))
+    largest = (left.groupBy("band", "group").agg(F.count("*").alias("members")).groupBy("band")
+               .agg(F.max_by("group", F.struct("members", "group")).alias("largest"), F.count("*").alias("groups"))
+               .where("groups > 1").select("band", "largest"))
+    left = stored(left.join(largest, "band"), "bands")
+    pairs = (left.alias("a").join(left.where("group <> largest").alias("b"), F.col("a.band") == F.col("b.band"))
+             .where((F.col("a.group") != F.col("b.group")) & may_link("a", "b", radius)
+                    & ((F.col("a.group") == F.col("a.largest")) | (F.col("a.doc_id") < F.col("b.doc_id"))))
+             .groupBy(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b"))
+             .agg(F.count("*").alias("shared"), F.min(F.least("a.width", "b.width")).alias("width"))
+             .where("8 * shared >= width"))
+    sides = [sets.select(F.col("doc_id").alias(side), F.col("size").alias(f"size_{side}"), F.col("keys").alias(f"keys_{side}"))
+             for side in ("a", "b")]
+    larger = F.greatest("size_a", "size_b")
+    needed = F.when(larger <= SKETCH_KEYS, larger * (1 - radius) - 1e-6).otherwise(SKETCH_KEYS // 3)
+    return (pairs.join(sides[0], "a").join(sides[1], "b")
+            .where(F.size(F.array_intersect("keys_a", "keys_b")) >= needed).select("a", "b"))
+
+
 def links(documents: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs whose texts share at least ``percent`` of their shingles, counted exactly."""
 
@@ -101,11 +143,15 @@ def similar_groups(documents: DataFrame, percent: int = 80) -> DataFrame:
     sketched = stored(with_sketches(documents), "sketches")
     name = ["size", "name_1", "name_2"]
     sets = stored(sketched.where("size > 0 and doc_id is not null").groupBy(*name).agg(
-        F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("keys", "sign_1", "sign_2"))), "sets")
-    found = links(documents, candidate_pairs(sets, radius), percent)
+        F.min("doc_id").alias("doc_id"), *(F.any_value(c).alias(c) for c in ("keys", "sign_1", "sign_2", "bands"))), "sets")
+    rows = shared_keys(sets)
+    found = links(documents, candidate_pairs(rows, radius), percent)
     copies = (sketched.join(sets.select(*name, F.col("doc_id").alias("b")), name).where("doc_id <> b")
               .select(F.col("doc_id").alias("a"), "b"))
-    groups = smallest_reachable(found.union(copies))
+    groups = stored(smallest_reachable(found.union(copies)), "groups")
+    more = stored(links(documents, pairs_apart(sets, rows, groups, radius), percent), "more-links")
+    if not more.isEmpty():
+        groups = smallest_reachable(more.union(groups))
     return (sketched.join(groups, sketched["doc_id"] == groups["node"], "left")
             .select("doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "doc_id").alias("component_id")))
 

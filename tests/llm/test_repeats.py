@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from hashlib import sha256
+from itertools import combinations
 
 import pytest
 
@@ -92,6 +93,22 @@ def test_near_copies_share_a_component(documents):
         i: (len(sets[i]), component[i]) for i in sets}
 
 
+def test_copies_of_texts_made_of_popular_passages(spark):
+    """Texts made up for the test: each holds 7 of 30 passages; 40 have a copy with one other word."""
+    chance = random.Random(11)
+    passages = [" ".join(f"w{chance.randrange(5000)}" for _ in range(100)) for _ in range(30)]
+    texts = [" ".join(chance.sample(passages, 7)) for _ in range(400)]
+    texts += [text.replace(text.split(" ")[350], "other", 1) for text in texts[-40:]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {row["doc_id"]: row["component_id"] for row in similar_documents.similar_groups(rows).collect()}
+    sets = [shingles(text) for text in texts]
+    component = list(range(len(texts)))
+    for a, b in combinations(component[:], 2):
+        if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            component = [component[a] if c == component[b] else c for c in component]
+    assert got == dict(enumerate(component))
+
+
 def test_rows_without_id_stay_alone(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")
     assert sorted(similar_documents.similar_groups(rows).collect(), key=str) == [(3, 2, 3), (None, 2, None), (None, 2, None)]
