@@ -10,11 +10,14 @@ Across the corpus, tokens that overlap in many documents are each other's transl
 
 from __future__ import annotations
 
+import json
 import os
+import re
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
 from hashlib import sha256
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,11 @@ from listenflow.llm.session import prepare
 from listenflow.llm.text_arrays import pieces
 
 #: Bytes of text whose alignment is kept in one row between the two steps.
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+
+#: The words that a byte-level BPE never merges across.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+LONG_SPACE = 10_000
 
 _DOCUMENT = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, groups string"
 _COLUMNS = [field.split()[0] for field in _DOCUMENT.split(", ")]
@@ -59,18 +66,30 @@ class Vocabulary:
 
 @lru_cache(maxsize=2)
 def byte_vocabulary(model: bytes) -> Vocabulary:
-    """A byte-level BPE in the JSON format of the tokenizers library; texts get a space in front."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
+    """A byte-level BPE in the JSON format of the tokenizers library; texts get a space in front.
+
+    The ids must be in order of the merges. Special tokens are ordinary text. Very long white space overflows the stack of the
+    faster library, so texts with it go to the other one.
+    """
+    from tiktoken import Encoding
     from tokenizers import Tokenizer
 
+    read = json.loads(model)
+    alphabet, special = byte_alphabet(), {token["content"] for token in read["added_tokens"]}
+    ranks = {bytes(map(alphabet.__getitem__, name)): i for name, i in read["model"]["vocab"].items() if name not in special}
+    encoding = Encoding("bytes", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+    tokens = [b""] * (max(ranks.values()) + 1)
+    for token, i in ranks.items():
+        tokens[i] = token
     tokenizer = Tokenizer.from_str(model.decode())
     tokenizer.encode_special_tokens = True
-    alphabet = byte_alphabet()
-    names = {i: name for name, i in tokenizer.get_vocab(with_added_tokens=False).items()}
-    tokens = [bytes(alphabet[char] for char in names.get(i, "")) if set(names.get(i, "")) <= alphabet.keys() else b""
-              for i in range(max(names) + 1)]
-    return Vocabulary(tokens, lambda texts: [x.ids for x in tokenizer.encode_batch_fast(
-        [" " + text for text in texts], add_special_tokens=False)])
+
+    def encode(text: str) -> list[int]:
+        if len(text) > LONG_SPACE and re.search(rf"\s{{{LONG_SPACE}}}", text):
+            return tokenizer.encode(text, add_special_tokens=False).ids
+        return encoding.encode_ordinary(text)
+
+    return Vocabulary(tokens, lambda texts: [encode(" " + text) for text in texts])
 
 
 @lru_cache(maxsize=2)
@@ -139,7 +158,7 @@ def align(texts: list[str | None], a: Vocabulary, b: Vocabulary) -> dict[str, np
     sides = []
     for ids, vocabulary in ((ids_a, a), (ids_b, b)):
         counts = np.array([len(x) if ok else 0 for x, ok in zip(ids, right, strict=True)], np.int64)
-        flat = np.fromiter((i for x, ok in zip(ids, right, strict=True) if ok for i in x), np.int64, counts.sum())
+        flat = np.fromiter(chain.from_iterable(compress(ids, right)), np.int64, counts.sum())
         sides.append((flat, np.cumsum(vocabulary.sizes[flat]), counts, np.concatenate(([0], np.cumsum(counts)))))
     (flat_a, ends_a, n_a, edges_a), (flat_b, ends_b, n_b, edges_b) = sides
 

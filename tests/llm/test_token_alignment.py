@@ -8,6 +8,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tokenizers
 
 from listenflow.llm import token_alignment
 
@@ -69,6 +70,17 @@ def test_groups_and_links(spark):
     assert token_alignment.aligned_tokens(documents.where("false"), BYTE_MODEL, PIECE_MODEL).isEmpty()
 
 
+@needs_models
+def test_byte_ids_are_those_of_the_tokenizers_library():
+    tokenizer = tokenizers.Tokenizer.from_file(BYTE_MODEL)
+    tokenizer.encode_special_tokens = True
+    texts = [text or "" for text in invented_texts()] + [f"a{chr(c)}1{chr(c)} {chr(c)}" for c in range(0xD800)]
+    texts += ["a" + " " * size + "b" for size in (9_999, 1_000_000)]
+    with open(BYTE_MODEL, "rb") as file:
+        got = token_alignment.byte_vocabulary(file.read()).encode(texts)
+    assert got == [x.ids for x in tokenizer.encode_batch([" " + text for text in texts], add_special_tokens=False)]
+
+
 def test_cuts_wherever_they_lie():
     chance = np.random.default_rng(3)
     for share in (0.0, 0.001, 0.1, 0.5, 1.0):
