@@ -10,7 +10,7 @@ from listenflow.functions.mood import (
     mood_colour,
     mood_zone,
 )
-from listenflow.functions.replies import FALLBACK_SCORES, reply_object
+from listenflow.functions.replies import FALLBACK_SCORES
 from listenflow.functions.text import ARTIST_CHARS, TITLE_CHARS, format_score, round_score, truncate_text
 from listenflow.functions.timefmt import (
     derive_played_at,
@@ -40,7 +40,6 @@ __all__ = [
     "mood_colour",
     "mood_zone",
     "parse_api_time",
-    "reply_object",
     "round_score",
     "session_text",
     "to_local_time",

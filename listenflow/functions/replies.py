@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
+
+from listenflow.functions.json_fields import json_fields, typed_value
 
 #: Scores used as a whole when a reply is unusable.
 FALLBACK_SCORES = {"valence": 0.5, "energy": 0.5, "danceability": 0.5, "tempo": 100.0}
@@ -28,26 +31,20 @@ def json_object_text(text) -> Column:
     return F.when(single & F.startswith(first, F.lit("{")), first)
 
 
-def reply_object(reply) -> Column:
-    """The reply's JSON object as text, or NULL unless the reply, trimmed, is exactly one object."""
-    r = reply if isinstance(reply, Column) else F.col(reply)
-    return json_object_text(F.regexp_replace(r, r"(?U)^\s+|\s+$", ""))
-
-
 def with_parsed_reply(df: DataFrame, reply: str, name: str = "parsed") -> DataFrame:
     """Add ``name``, a struct of the four scores and ``is_fallback``, parsing each reply once.
 
     The steps are separate projections, so the JSON text is read once per
     row instead of once per score.
     """
-    df = df.withColumn("_reply_obj", reply_object(F.col(reply)))
+    df = df.withColumn("_reply_text", F.regexp_replace(reply, r"(?U)^\s+|\s+$", ""))
+    df = df.withColumn("_reply_obj", json_object_text("_reply_text"))
     keys = F.call_function("json_object_keys", F.col("_reply_obj"))
     df = df.withColumn("_reply_ok", F.col("_reply_obj").isNotNull() & F.coalesce(
         F.array_contains(keys, REQUIRED_KEYS[0]) & F.array_contains(keys, REQUIRED_KEYS[1]), F.lit(False)))
-    df = df.withColumn("_reply_json", F.from_json(
-        F.col("_reply_obj"), "valence double, energy double, danceability double, tempo double", _STRICT))
-    fields = [F.when(F.col("_reply_ok"), F.col("_reply_json")[k]).otherwise(F.lit(v)).alias(k)
+    df = df.withColumn("_reply_json", json_fields(F.col("_reply_text"), list(FALLBACK_SCORES)))
+    fields = [F.when(F.col("_reply_ok"), typed_value(F.col("_reply_json")[k], DoubleType())).otherwise(F.lit(v)).alias(k)
               for k, v in FALLBACK_SCORES.items()]
     df = df.withColumn(name, F.struct(*fields, (~F.col("_reply_ok")).alias("is_fallback")))
-    return df.drop("_reply_obj", "_reply_ok", "_reply_json")
+    return df.drop("_reply_text", "_reply_obj", "_reply_ok", "_reply_json")
 

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listenflow import schemas
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood, label_mood_documented
+from listenflow.functions.json_fields import json_fields, typed_value
 from listenflow.functions.replies import json_object_text
 
 
@@ -26,26 +27,8 @@ def decode_events(records: DataFrame, keep: list[str] | None = None) -> DataFram
     """
     keep = ["partition", "offset"] if keep is None else keep
     text = F.when(json_object_text(payload_text()).isNotNull(), payload_text())
-    decoded = (records.select(*keep, text.alias("_text"))
-               .withColumn("_e", F.from_json("_text", schemas.PLAY_EVENT)))
-    return decoded.select(*keep, *[typed_field(f).alias(f.name) for f in schemas.PLAY_EVENT.fields])
-
-
-def typed_field(field: T.StructField) -> Column:
-    """A decoded field, NULL where the message writes it as another type.
-
-    The JSON reader turns numbers and objects into text, and the text "NaN" into a
-    number. Only values that look like that are looked up in the message.
-    """
-    value = F.col("_e")[field.name]
-    if isinstance(field.dataType, T.StringType):
-        as_text = F.col("_text").rlike(rf'(?<!\\)"{field.name}"\s*:\s*"')
-        return F.when(value.rlike(r"^(?:-?[0-9]|[\[{]|true$|false$)") & ~as_text, None).otherwise(value)
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
-        as_text = F.col("_text").rlike(rf'(?<!\\)"{field.name}"\s*:\s*"')
-        odd = F.isnan(value) | (F.abs(value) == float("inf"))
-        return F.when(odd & as_text, None).otherwise(value)
-    return value
+    decoded = records.select(*keep, text.alias("_text")).withColumn("_e", json_fields(F.col("_text"), schemas.EVENT_FIELDS))
+    return decoded.select(*keep, *[typed_value(F.col("_e")[f.name], f.dataType).alias(f.name) for f in schemas.PLAY_EVENT.fields])
 
 
 def bad_messages(records: DataFrame) -> DataFrame:

@@ -126,11 +126,12 @@ def now_playing_tile(latest: DataFrame) -> DataFrame:
     )
 
 
-def mood_timeline(plays: DataFrame) -> DataFrame:
-    """Every play, oldest first, with its wall-clock time in India."""
-    return (plays.select("id", to_local_time("played_at").alias("played_at_local"), "valence", "energy",
+def mood_timeline(plays: DataFrame, ids: list[str] | None = None) -> DataFrame:
+    """Every play, oldest first, with its wall-clock time in India; ``ids`` are the columns that tell plays apart."""
+    ids = ids or ["id"]
+    return (plays.select(*ids, to_local_time("played_at").alias("played_at_local"), "valence", "energy",
                          "track_name", "artist", "mood_label", "played_at", "event_id")
-            .orderBy(F.asc_nulls_last("played_at"), F.asc("event_id"), F.asc("id"))
+            .orderBy(F.asc_nulls_last("played_at"), F.asc("event_id"), *ids)
             .drop("played_at", "event_id"))
 
 

@@ -8,12 +8,15 @@ by Kafka (``sources.read_event_log``) instead of files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow import schemas
 from listenflow.session import prepare, run_dir
-from listenflow.sources import read_last_track_state, stream_play_messages, stream_polls
+from listenflow.sources import read_last_track_state, read_listening_log, stream_play_messages, stream_polls
+from listenflow.sources.running import Versions
 from listenflow.streaming import changes, consumer
 from listenflow.streaming import reports as live
 from listenflow.streaming import sessions as live_sessions
@@ -67,48 +70,50 @@ def _decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer.decoded_plays(stream_play_messages(spark, tables_dir))
 
 
-def _run_to_files(frame: DataFrame, out: str, ckpt: str, stop_after: int | None = None) -> None:
-    """Append a stream's rows to files until caught up, or until ``stop_after`` batches with data."""
-    trigger = CATCH_UP if stop_after is None else {"processingTime": "1 second"}
-    query = (frame.writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).outputMode("append").trigger(**trigger).start())
-    consumer.run_until_caught_up(query, stop_after)
+def _kept_sessions(spark: SparkSession, tables_dir: str, work_dir: str | None) -> str:
+    """Run the session stream until caught up; returns its folder."""
+    prepare(spark)
+    work, ckpt = _folders(spark, "listening-sessions", work_dir)
+    consumer.run_until_caught_up(live_sessions.keep_sessions(stream_play_messages(spark, tables_dir), work, ckpt, CATCH_UP))
+    return work
 
 
 def listening_sessions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Session start of every log record per listener, with session state across micro-batches."""
-    prepare(spark)
-    work, ckpt = _folders(spark, "listening-sessions", work_dir)
-    _run_to_files(live_sessions.assign_sessions(_decoded_stream(spark, tables_dir)), f"{work}/sessions", ckpt)
-    return spark.read.parquet(f"{work}/sessions").select(*[f.name for f in live_sessions.OUTPUT_SCHEMA.fields])
+    """Session start of every log record per listener, whatever the order in which plays arrive."""
+    return live_sessions.read_play_sessions(spark, _kept_sessions(spark, tables_dir, work_dir))
+
+
+def live_session_table(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Listeners' sessions so far, kept current from the log: first and last play, plays and mean valence."""
+    return live_sessions.read_sessions(spark, _kept_sessions(spark, tables_dir, work_dir))
 
 
 def closed_sessions_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Listening sessions emitted once closed by the watermark."""
-    prepare(spark)
-    work, ckpt = _folders(spark, "closed-sessions", work_dir)
-    _run_to_files(live_sessions.closed_sessions(_decoded_stream(spark, tables_dir)), f"{work}/closed", ckpt)
-    return spark.read.parquet(f"{work}/closed")
+    """Listening sessions that are over by the log's clock."""
+    return live_sessions.read_closed_sessions(spark, _kept_sessions(spark, tables_dir, work_dir))
+
+
+def _track_changes(spark: SparkSession, tables_dir: str, work: str, ckpt: str, max_files: int | None = None,
+                   stop_after: int | None = None) -> DataFrame:
+    """Detect changes until caught up, or until ``stop_after`` batches with data, and read the events kept so far."""
+    query = changes.track_changes_stream(stream_polls(spark, tables_dir, max_files), read_last_track_state(spark, tables_dir), work,
+                                         ckpt, CATCH_UP if stop_after is None else {"processingTime": "1 second"})
+    consumer.run_until_caught_up(query, stop_after)
+    return changes.read_track_changes(spark, work)
 
 
 def track_changes_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Kept play events of the poll stream, with per-listener state seeded from the saved state."""
+    """Kept play events of the poll stream, starting from each listener's saved last track."""
     prepare(spark)
-    work, ckpt = _folders(spark, "track-changes", work_dir)
-    events = changes.track_changes(stream_polls(spark, tables_dir), read_last_track_state(spark, tables_dir))
-    _run_to_files(events, f"{work}/events", ckpt)
-    return spark.read.parquet(f"{work}/events").select(*schemas.POLL_EVENT_COLUMNS)
+    return _track_changes(spark, tables_dir, *_folders(spark, "track-changes", work_dir))
 
 
 def resume_track_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
     """Change detection stopped after its first batch and restarted from its checkpoint; each event kept once."""
     prepare(spark)
-    work, ckpt = _folders(spark, "track-changes-resume", work_dir)
-    for stop_after in (1, None):
-        events = changes.track_changes(stream_polls(spark, tables_dir, max_files=1),
-                                       read_last_track_state(spark, tables_dir))
-        _run_to_files(events, f"{work}/events", ckpt, stop_after)
-    return spark.read.parquet(f"{work}/events").select(*schemas.POLL_EVENT_COLUMNS)
+    folders = _folders(spark, "track-changes-resume", work_dir)
+    _track_changes(spark, tables_dir, *folders, max_files=1, stop_after=1)
+    return _track_changes(spark, tables_dir, *folders, max_files=1)
 
 
 def _keep(spark: SparkSession, tables_dir: str, name: str, aggregate, to_report, work_dir: str | None) -> DataFrame:
@@ -117,7 +122,7 @@ def _keep(spark: SparkSession, tables_dir: str, name: str, aggregate, to_report,
     query = live.keep_report(aggregate(_decoded_stream(spark, tables_dir)), to_report, f"{work}/report", ckpt,
                              trigger=CATCH_UP)
     consumer.run_until_caught_up(query)
-    return spark.read.parquet(f"{work}/report")
+    return Versions(f"{work}/report").read(spark)
 
 
 def stream_top_artists(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
@@ -145,16 +150,25 @@ def stream_latest_play(spark: SparkSession, tables_dir: str, work_dir: str | Non
     return _keep(spark, tables_dir, "stream-latest", live.latest_partial, live.latest_from_partial, work_dir)
 
 
-def refresh_reports_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """All dashboard reports kept from merged partials; returns each report's name and row count."""
+def _kept_reports(spark: SparkSession, tables_dir: str, work_dir: str | None) -> str:
+    """Run the stream of all reports until caught up; returns its folder."""
     prepare(spark)
     work, ckpt = _folders(spark, "reports", work_dir)
-    query = live.refresh_reports(_decoded_stream(spark, tables_dir), work, ckpt, trigger=CATCH_UP)
+    query = live.refresh_reports(_decoded_stream(spark, tables_dir), work, ckpt, CATCH_UP, read_listening_log(spark, tables_dir))
     consumer.run_until_caught_up(query)
-    frames = [live.read_report(spark, work, name).agg(F.count(F.lit(1)).alias("rows"))
+    return work
+
+
+def refresh_reports_stream(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """All dashboard reports over the stored plays and the log; returns each report's name and row count."""
+    work = _kept_reports(spark, tables_dir, work_dir)
+    history = read_listening_log(spark, tables_dir)
+    counts = [live.read_report(spark, work, name, history).agg(F.count(F.lit(1)).alias("rows"))
               .select(F.lit(name).alias("report"), "rows") for name in live.REPORT_NAMES]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
 
+def live_mood_timeline(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Every play of the mood chart, oldest first: the stored ones and those of the log that aren't stored yet."""
+    work = _kept_reports(spark, tables_dir, work_dir)
+    return live.read_report(spark, work, "mood_timeline", read_listening_log(spark, tables_dir))

@@ -1,97 +1,64 @@
-"""Change detection on a stream of polls, with per-listener state across micro-batches.
+"""Change detection on a stream of polls, remembering each listener's last track across micro-batches.
 
-Each listener's state holds the last published track id and the newest
-(poll time, poll id) seen. It is seeded from the saved last-track table the
-first time a listener appears and never expires. Times in the state are epoch
-microseconds, which mean the same in every worker's time zone. A poll not newer than the
-state (a late poll, or one delivered again) is ignored.
-
-A listener's rows of one micro-batch are sorted together in one task, so
-bound the micro-batch size at the source (``maxFilesPerTrigger`` for files,
-``maxOffsetsPerTrigger`` for Kafka) when one listener can be very busy.
+The state is a table with one row for each listener: the newest poll seen, by (poll time, poll id), and its track. It starts
+from the saved last tracks and never expires. A poll not newer than the state (a late poll, or one delivered again) is
+ignored. Within a batch the polls are scanned in time buckets, so a busy listener is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from listenflow import schemas
 from listenflow.operators import polls
-from listenflow.operators.changes import trim_saved_track
+from listenflow.operators.changes import EVENT_ORDER, drop_repeats_after, trim_saved_track
+from listenflow.sources import append_batch, read_or_empty
+from listenflow.sources.running import MergedTable
+
+STATE = "listener_id long, newest struct<polled_at timestamp, poll_id long, track_id string>"
+
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("poll_id", T.LongType()),
-    T.StructField("listener_id", T.LongType()),
-    T.StructField("polled_at", T.TimestampType()),
-    T.StructField("track_id", T.StringType()),
-    T.StructField("track_name", T.StringType()),
-    T.StructField("artist", T.StringType()),
-    T.StructField("album", T.StringType()),
-    T.StructField("duration_ms", T.LongType()),
-    T.StructField("source", T.StringType()),
-])
+def last_tracks(work_dir: str) -> MergedTable:
+    """The state that :func:`track_changes_stream` keeps under a folder."""
+    return MergedTable(f"{work_dir}/last_tracks", STATE, lambda rows: rows.groupBy("listener_id").agg(F.max("newest").alias("newest")))
 
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_track_id", T.StringType()),
-    T.StructField("last_polled_micros", T.LongType()),
-    T.StructField("last_poll_id", T.LongType()),
-])
 
+def changes_since(resolved: DataFrame, state: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Of resolved polls: those newer than the state whose track differs from the one before, and the polls' own state."""
+    known = state.select("listener_id", F.col("newest").alias("_newest"))
+    newest = F.col("_newest")
+    later = F.coalesce(F.struct(*EVENT_ORDER) > F.struct(newest["polled_at"].alias("polled_at"), newest["poll_id"].alias("poll_id")),
+                       F.lit(True))
+    new = resolved.join(known, "listener_id", "left").where(newest["polled_at"].isNull() | later).drop("_newest")
+    kept = drop_repeats_after(new, state.select("listener_id", F.col("newest.track_id").alias("track_id")))
+    return kept, new.groupBy("listener_id").agg(F.max(F.struct(*EVENT_ORDER, "track_id")).alias("newest"))
 
-def detect_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per listener: keep polls newer than the state whose track differs from the previous one."""
-    frames = [pdf for pdf in batches if not pdf.empty]
-    if not frames:
-        return
-    pdf = pd.concat(frames, ignore_index=True).drop_duplicates("poll_id")
-    if state.exists:
-        last_track, last_at, last_id = state.get
-    else:
-        saved = pdf["_saved"].iloc[0]
-        last_track = None if saved is None or (isinstance(saved, float) and pd.isna(saved)) else saved
-        last_at, last_id = None, None
-    pdf = pdf.sort_values(["_micros", "poll_id"], kind="mergesort")
-    if last_at is not None:
-        newer = (pdf["_micros"] > last_at) | ((pdf["_micros"] == last_at) & (pdf["poll_id"] > last_id))
-        pdf = pdf[newer]
-    if pdf.empty:
-        return
-    tracks = pdf["track_id"].astype(object).reset_index(drop=True)
-    before = tracks.shift(1)
-    before.iloc[0] = last_track
-    same = (tracks == before) | (tracks.isna() & before.isna())
-    keep = (~same).to_numpy()
-    tail = pdf.iloc[-1]
-    track_id = tail["track_id"]
-    state.update((None if track_id is None or (isinstance(track_id, float) and pd.isna(track_id)) else track_id,
-                  int(tail["_micros"]), int(tail["poll_id"])))
-    out = pdf[keep]
-    if not out.empty:
-        yield out[[f.name for f in EVENT_SCHEMA.fields]]
 
+def track_changes_stream(poll_stream: DataFrame, saved_state: DataFrame, work_dir: str, checkpoint: str,
+                         trigger: dict | None = None) -> StreamingQuery:
+    """Start change detection; kept events go to ``events`` under the work folder, one folder for each batch."""
+    table = last_tracks(work_dir)
+    first = F.struct(F.lit(None).cast("timestamp").alias("polled_at"), F.lit(None).cast("long").alias("poll_id"),
+                     trim_saved_track(F.col("last_track_id")).alias("track_id"))
+    table.start(saved_state.select("listener_id", first.alias("newest")))
 
-def track_changes(poll_stream: DataFrame, saved_state: DataFrame) -> DataFrame:
-    """Kept play events of a poll stream, seeded from the saved last-track table."""
-    resolved = polls.resolve_plays(poll_stream, dedupe=False)
-    seed = saved_state.select("listener_id", trim_saved_track(F.col("last_track_id")).alias("_saved"))
-    with_seed = resolved.join(seed, on="listener_id", how="left").withColumn("_micros", F.unix_micros("polled_at"))
-    return with_seed.groupBy("listener_id").applyInPandasWithState(
-        detect_changes, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        resolved = polls.resolve_plays(batch).persist()
+        try:
+            kept, state = changes_since(resolved, table.read(batch.sparkSession, before=batch_id))
+            append_batch(kept.select(*schemas.POLL_EVENT_COLUMNS), f"{work_dir}/events", batch_id)
+            table.add(state, batch_id)
+        finally:
+            resolved.unpersist()
 
+    writer = poll_stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
 
-def track_changes_stream(poll_stream: DataFrame, saved_state: DataFrame, out_path: str, checkpoint: str,
-                         trigger: str | None = None) -> StreamingQuery:
-    """Start change detection, appending kept events to a Parquet folder (exactly once)."""
-    writer = (track_changes(poll_stream, saved_state).writeStream
-              .format("parquet").option("path", out_path)
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    if trigger:
-        writer = writer.trigger(processingTime=trigger)
-    return writer.start()
 
+def read_track_changes(spark: SparkSession, work_dir: str) -> DataFrame:
+    """The events kept so far."""
+    schema = ("poll_id long, listener_id long, polled_at timestamp, track_id string, track_name string, artist string, "
+              "album string, duration_ms long, source string")
+    return read_or_empty(spark, f"{work_dir}/events", schema).select(*schemas.POLL_EVENT_COLUMNS)

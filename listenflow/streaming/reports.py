@@ -2,11 +2,10 @@
 
 The single reports keep their mergeable partial results (counts and sums per
 artist, label or hour, the newest candidate) in Spark's state store through
-a complete-mode streaming aggregation, and rewrite the report table after
+a complete-mode streaming aggregation, and write the report anew after
 every micro-batch. ``refresh_reports`` keeps all dashboard reports from one
-pass over the log: each micro-batch's partial aggregates are merged into
-running partial tables, written per batch id so a replayed batch overwrites
-instead of counting twice.
+pass over the log, starting from the plays already stored: each micro-batch adds its
+partial results to tables that merge them.
 """
 
 from __future__ import annotations
@@ -16,10 +15,11 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from listenflow.functions import local_hour
 from listenflow.operators import reports
-from listenflow.sources import read_or_empty, write_replacing
+from listenflow.sources.running import MergedTable, Versions, complete_folders
 
 
 def _mean(total: str, count: str):
@@ -105,10 +105,15 @@ def latest_from_partial(parts: DataFrame) -> DataFrame:
 
 def keep_report(aggregated: DataFrame, to_report: Callable[[DataFrame], DataFrame], report_path: str,
                 checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Run a streaming aggregation in complete mode and rewrite its report after each micro-batch."""
+    """Run a streaming aggregation in complete mode and write its report anew after each micro-batch.
+
+    ``Versions(report_path)`` reads the newest one.
+    """
+
+    report = Versions(report_path)
 
     def rewrite(state: DataFrame, batch_id: int) -> None:
-        write_replacing(to_report(state).coalesce(1), report_path)
+        report.write(to_report(state).coalesce(1), batch_id)
 
     writer = (aggregated.writeStream.outputMode("complete").foreachBatch(rewrite)
               .option("checkpointLocation", checkpoint))
@@ -119,53 +124,85 @@ def keep_report(aggregated: DataFrame, to_report: Callable[[DataFrame], DataFram
 
 # --- all reports from one pass ---------------------------------------------------------
 
-RECENT_KEEP = reports.RECENT_PLAYS
+REPORT_NAMES = ["top_artists", "summary_stats", "mood_distribution", "peak_hours", "latest_play",
+                "recent_plays", "mood_timeline"]
+
+#: What tells plays apart: the stored ones by id, those from the log by their position.
+PLAY_IDS = ["id", "partition", "offset"]
+PLAY = ("id long, partition int, offset long, event_id long, played_at timestamp, track_name string, artist string, "
+        "album string, mood_label string, valence double, energy double, source string")
+_PLAY_COLUMNS = [field.split()[0] for field in PLAY.split(", ")]
+
+
+def _report_plays(plays: DataFrame) -> DataFrame:
+    """Stored plays or decoded log records in one layout, scores widened to double."""
+    missing = {name: F.lit(None) for name in PLAY_IDS if name not in plays.columns}
+    return plays.withColumns(missing).select(*_PLAY_COLUMNS).to(StructType.fromDDL(PLAY))
+
 
+def _newest_rows(plays: DataFrame) -> DataFrame:
+    return plays.orderBy(F.desc_nulls_first("played_at"), F.desc_nulls_first("event_id"),
+                         *[F.desc(name) for name in PLAY_IDS]).limit(reports.RECENT_PLAYS)
 
-def _newest_rows(plays: DataFrame, k: int) -> DataFrame:
-    order = [F.desc_nulls_first("played_at"), F.desc_nulls_first("event_id"),
-             F.desc("partition"), F.desc("offset")]
-    return plays.orderBy(*order).limit(k)
 
+#: The partial results of a set of plays: how to make them, how to merge them, and their layout.
+_TOTALS = {
+    "artists": (artist_partials, merge_artist_partials,
+                "artist string, plays long, sum_valence double, n_valence long, sum_energy double, n_energy long"),
+    "labels": (label_partials, lambda parts: parts.groupBy("mood_label").agg(F.sum("count").alias("count")),
+               "mood_label string, count long"),
+    "hours": (hour_partials, lambda parts: parts.groupBy("hour").agg(
+        *[F.sum(name).alias(name) for name in ("plays", "sum_valence", "n_valence")]),
+        "hour int, plays long, sum_valence double, n_valence long"),
+    "newest": (_newest_rows, _newest_rows, PLAY),
+}
 
-def refresh_reports(plays_stream: DataFrame, work_dir: str, checkpoint: str,
-                    trigger: dict | None = None) -> StreamingQuery:
-    """Keep the seven dashboard reports current from merged partial results.
 
-    Per micro-batch: the batch's plays are appended to ``plays/`` (the mood
-    timeline reads them in time order), partial aggregates are merged with
-    the previous batch's merged partials, and ``reports/<name>`` is
-    rewritten: top_artists, mood_distribution, peak_hours, summary_stats,
-    latest_play, recent_plays and mood_timeline (a view over ``plays/``).
+def not_stored(plays: DataFrame, history: DataFrame) -> DataFrame:
+    """The plays whose event isn't in ``history``; those without an event id all count as new.
+
+    Only the part of the history with event ids in the range of the plays' is read.
+    """
+    low, high = plays.agg(F.min("event_id"), F.max("event_id")).first()
+    if low is None:
+        return plays
+    known = history.where(F.col("event_id").between(low, high)).select("event_id")
+    known = known.join(plays.select("event_id"), "event_id", "left_semi").distinct()
+    return plays.join(known, "event_id", "left_anti")
+
+
+def refresh_reports(plays_stream: DataFrame, work_dir: str, checkpoint: str, trigger: dict | None = None,
+                    history: DataFrame | None = None) -> StreamingQuery:
+    """Keep the seven dashboard reports current, starting from the stored plays in ``history``.
+
+    Per micro-batch: plays whose event is already stored are left out, the others are
+    written to ``plays`` (the mood timeline reads them beside the history), their partial results are added
+    to the totals, and the other six reports are written anew from these.
     """
+    totals = {name: MergedTable(f"{work_dir}/totals/{name}", schema, merge) for name, (_, merge, schema) in _TOTALS.items()}
+    report = {name: Versions(f"{work_dir}/reports/{name}") for name in REPORT_NAMES}
+    plays = Versions(f"{work_dir}/plays")
+    if history is not None:
+        history = _report_plays(history)
+        for name, (make, _, schema) in _TOTALS.items():
+            totals[name].start(make(history).to(StructType.fromDDL(schema)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch = batch.persist()
+        batch = _report_plays(batch).persist()
         try:
-            batch.write.mode("overwrite").parquet(f"{work_dir}/plays/batch_id={batch_id}")
-            merged = {}
-            for name, make, merge in (
-                ("artists", artist_partials, merge_artist_partials),
-                ("labels", label_partials, lambda p: p.groupBy("mood_label").agg(F.sum("count").alias("count"))),
-                ("hours", hour_partials, lambda p: p.groupBy("hour").agg(
-                    *[F.sum(c).alias(c) for c in ("plays", "sum_valence", "n_valence")])),
-                ("recent", lambda b: _newest_rows(b, RECENT_KEEP), lambda p: _newest_rows(p, RECENT_KEEP)),
-            ):
-                part = make(batch)
-                combined = read_or_empty(spark, f"{work_dir}/partials/{name}/batch_id={batch_id - 1}",
-                                         part.schema).unionByName(part)
-                path = f"{work_dir}/partials/{name}/batch_id={batch_id}"
-                merge(combined).write.mode("overwrite").parquet(path)
-                merged[name] = spark.read.parquet(path)
-            out = f"{work_dir}/reports"
-            write_replacing(top_from_artists(merged["artists"]).coalesce(1), f"{out}/top_artists")
-            write_replacing(summary_from_artists(merged["artists"]).coalesce(1), f"{out}/summary_stats")
-            write_replacing(distribution_from_labels(merged["labels"]).coalesce(1), f"{out}/mood_distribution")
-            write_replacing(peak_hours_from_hours(merged["hours"]).coalesce(1), f"{out}/peak_hours")
-            recent = merged["recent"]
-            write_replacing(_newest_rows(recent, 1).select(*LATEST_COLUMNS).coalesce(1), f"{out}/latest_play")
-            write_replacing(_newest_rows(recent, RECENT_KEEP).coalesce(1), f"{out}/recent_plays")
+            plays.write(batch if history is None else not_stored(batch, history), batch_id, keep=None)
+            new = spark.read.schema(PLAY).parquet(f"{plays.path}/batch_id={batch_id}")
+            for name, (make, _, schema) in _TOTALS.items():
+                totals[name].add(make(new).to(StructType.fromDDL(schema)), batch_id)
+            now = {name: table.read(spark) for name, table in totals.items()}
+            for name, rows in {
+                "top_artists": top_from_artists(now["artists"]), "summary_stats": summary_from_artists(now["artists"]),
+                "mood_distribution": distribution_from_labels(now["labels"]), "peak_hours": peak_hours_from_hours(now["hours"]),
+                "latest_play": reports.latest_play(now["newest"], columns=LATEST_COLUMNS),
+                "recent_plays": reports.recent_plays(now["newest"]),
+            }.items():
+                report[name].write(rows.coalesce(1), batch_id)
         finally:
             batch.unpersist()
 
@@ -175,14 +212,10 @@ def refresh_reports(plays_stream: DataFrame, work_dir: str, checkpoint: str,
     return writer.start()
 
 
-def read_report(spark: SparkSession, work_dir: str, name: str) -> DataFrame:
-    """A report written by :func:`refresh_reports`; the timeline is read from the stored plays."""
-    if name == "mood_timeline":
-        plays = spark.read.parquet(f"{work_dir}/plays")
-        return (plays.orderBy(F.asc_nulls_last("played_at"), F.asc("event_id"), F.asc("partition"), F.asc("offset"))
-                .select(*[c for c in ("played_at", "valence", "energy", "track_name", "artist", "mood_label")]))
-    return spark.read.parquet(f"{work_dir}/reports/{name}")
-
-
-REPORT_NAMES = ["top_artists", "summary_stats", "mood_distribution", "peak_hours", "latest_play",
-                "recent_plays", "mood_timeline"]
+def read_report(spark: SparkSession, work_dir: str, name: str, history: DataFrame | None = None) -> DataFrame:
+    """A report kept by :func:`refresh_reports`; the mood timeline takes the same ``history`` as that."""
+    if name != "mood_timeline":
+        return Versions(f"{work_dir}/reports/{name}").read(spark)
+    paths = [f"{work_dir}/plays/batch_id={i}" for i in complete_folders(spark, f"{work_dir}/plays")]
+    plays = spark.read.schema(PLAY).parquet(*paths) if paths else spark.createDataFrame([], PLAY)
+    return reports.mood_timeline(plays if history is None else _report_plays(history).union(plays), PLAY_IDS)

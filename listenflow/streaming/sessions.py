@@ -1,129 +1,109 @@
-"""Listening sessions on the event-log stream.
+"""Listening sessions kept current while plays arrive in any order.
 
-``assign_sessions`` gives every play its listener's session start, keeping
-each listener's last play time and session start in state across
-micro-batches. ``closed_sessions`` emits each session once the watermark has
-passed its end, using Spark's session windows.
-
-A listener's rows of one micro-batch are sorted together in one task, so
-bound the micro-batch size at the source (``maxFilesPerTrigger`` for files,
-``maxOffsetsPerTrigger`` for Kafka) when one listener can be very busy.
+The state is a table of sessions, each with its first and last play. A micro-batch adds the sessions of its own plays;
+sessions of one listener that lie at most the gap apart are one, so a late play that connects two leaves one
+in their place. The table is therefore the same however the log is cut into batches, and a play dated far ahead
+changes no other session.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-
-from listenflow.operators.sessions import SESSION_GAP_MINUTES
-
-OUTPUT_SCHEMA = T.StructType([
-    T.StructField("partition", T.IntegerType()),
-    T.StructField("offset", T.LongType()),
-    T.StructField("listener_id", T.LongType()),
-    T.StructField("played_at", T.TimestampType()),
-    T.StructField("session_start", T.TimestampType()),
-])
-
-STATE_SCHEMA = T.StructType([
-    T.StructField("last_played_micros", T.LongType()),
-    T.StructField("session_start_micros", T.LongType()),
-])
-
-
-def _from_micros(micros: int) -> pd.Timestamp:
-    return pd.Timestamp(micros, unit="us", tz="UTC")
-
-
-def _to_micros(time: pd.Timestamp) -> int:
-    return time.value // 1000
-
-
-def _session_assigner(gap_minutes: int):
-    gap = pd.Timedelta(minutes=gap_minutes)
-
-    def assign(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        frames = [pdf for pdf in batches if not pdf.empty]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pdf["played_at"] = pd.to_datetime(pdf["_micros"], unit="us", utc=True)
-        untimed = pdf[pdf["played_at"].isna()].copy()
-        timed = pdf[pdf["played_at"].notna()].copy()
-        if not untimed.empty:
-            untimed["session_start"] = pd.NaT
-            yield untimed[[f.name for f in OUTPUT_SCHEMA.fields]]
-        if timed.empty:
-            return
-        timed["_no_event"] = timed["event_id"].isna()
-        timed = timed.sort_values(["played_at", "_no_event", "event_id", "partition", "offset"],
-                                  ascending=[True, False, True, True, True], kind="mergesort")
-        last, start = (None, None)
-        if state.exists:
-            last, start = (_from_micros(v) for v in state.get)
-        times = timed["played_at"]
-        if last is not None:
-            # Plays older than the state's last play arrived late: they join the
-            # current session when not before its start, else start their own.
-            late = times < last
-            on_time = timed[~late]
-            late_rows = timed[late].copy()
-            late_rows["session_start"] = np.where(late_rows["played_at"] >= start, start, late_rows["played_at"])
-            late_rows["session_start"] = pd.to_datetime(late_rows["session_start"], utc=True)
-        else:
-            on_time, late_rows = timed, timed.iloc[0:0].assign(session_start=pd.Series(dtype="datetime64[ns, UTC]"))
-        if not on_time.empty:
-            t = on_time["played_at"].reset_index(drop=True)
-            prev = t.shift(1)
-            if last is not None:
-                prev.iloc[0] = last
-            starts = prev.isna() | ((t - prev) > gap)
-            if last is not None and not starts.iloc[0]:
-                first_start = start
-            else:
-                first_start = t.iloc[0]
-            marks = t.where(starts)
-            marks.iloc[0] = first_start
-            session = marks.ffill()
-            on_time = on_time.assign(session_start=session.to_numpy())
-            state.update((_to_micros(t.iloc[-1]), _to_micros(session.iloc[-1])))
-            yield on_time[[f.name for f in OUTPUT_SCHEMA.fields]]
-        if not late_rows.empty:
-            yield late_rows[[f.name for f in OUTPUT_SCHEMA.fields]]
-
-    return assign
-
-
-def assign_sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
-    """Session start of every play of a decoded play stream, per listener (NULL is one group).
-
-    Plays are ordered by time, event id (NULL first) and log position; a play
-    more than ``gap_minutes`` after the previous one starts a session. Plays
-    without a time get a NULL session start.
+from pyspark.sql.streaming import StreamingQuery
+
+from listenflow.operators import events
+from listenflow.operators.sessions import SESSION_GAP_MINUTES, sessionize
+from listenflow.sources.running import MergedTable, Versions, complete_folders
+
+SESSIONS = ("listener_id long, session_start timestamp, last_played_at timestamp, plays long, sum_valence double, "
+            "n_valence long, appended_at timestamp")
+PLAYS = "partition int, offset long, listener_id long, played_at timestamp"
+
+
+def merge_sessions(sessions: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Join a listener's sessions that overlap or lie at most ``gap_minutes`` apart.
+
+    However busy a listener is, a day holds at most 48 sessions of a table, so the rows of one listener are few.
+    """
+    in_order = Window.partitionBy("listener_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, -1)
+    until = F.max("last_played_at").over(in_order)
+    apart = until.isNull() | (F.unix_micros("session_start") - F.unix_micros(until) > gap_minutes * 60_000_000)
+    so_far = Window.partitionBy("listener_id").orderBy("session_start").rowsBetween(Window.unboundedPreceding, 0)
+    opened = sessions.withColumn("_opens", F.when(apart, F.col("session_start"))).withColumn("_start", F.max("_opens").over(so_far))
+    return opened.groupBy("listener_id", F.col("_start").alias("session_start")).agg(
+        F.max("last_played_at").alias("last_played_at"),
+        *[F.sum(name).alias(name) for name in ("plays", "sum_valence", "n_valence")], F.max("appended_at").alias("appended_at"))
+
+
+def sessions_of(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """The sessions of a batch of plays, in the layout of the table; plays without a time are in none."""
+    return (sessionize(plays.where(F.col("played_at").isNotNull()), gap_minutes=gap_minutes)
+            .groupBy("listener_id", "session_start")
+            .agg(F.max("played_at").alias("last_played_at"), F.count(F.lit(1)).alias("plays"),
+                 F.sum(F.col("valence").cast("double")).alias("sum_valence"), F.count("valence").alias("n_valence"),
+                 F.max("appended_at").alias("appended_at")))
+
+
+def session_table(work_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> MergedTable:
+    """The table of sessions that :func:`keep_sessions` keeps under a folder."""
+    return MergedTable(f"{work_dir}/sessions", SESSIONS, lambda rows: merge_sessions(rows, gap_minutes))
+
+
+def keep_sessions(records: DataFrame, work_dir: str, checkpoint: str, trigger: dict | None = None,
+                  gap_minutes: int = SESSION_GAP_MINUTES) -> StreamingQuery:
+    """Keep the session table, and the log positions and times of all plays, current from a stream of log records."""
+    table, played = session_table(work_dir, gap_minutes), Versions(f"{work_dir}/plays")
+    decoded = events.decode_events(records.withColumnRenamed("timestamp", "appended_at"), keep=["partition", "offset", "appended_at"])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            played.write(batch.select("partition", "offset", "listener_id", "played_at"), batch_id, keep=None)
+            table.add(sessions_of(batch, gap_minutes), batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = events.with_played_at(decoded).writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return (writer.trigger(**trigger) if trigger else writer).start()
+
+
+def read_sessions(spark: SparkSession, work_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Each listener's sessions so far, the latest ones included: first and last play, plays and mean valence."""
+    valence = F.when(F.col("n_valence") > 0, F.col("sum_valence") / F.col("n_valence")).alias("avg_valence")
+    return session_table(work_dir, gap_minutes).read(spark).select("listener_id", "session_start", "last_played_at", "plays", valence)
+
+
+def read_closed_sessions(spark: SparkSession, work_dir: str, gap_minutes: int = SESSION_GAP_MINUTES,
+                         lateness_minutes: int = 60) -> DataFrame:
+    """The sessions that are over: the log has gone on for the gap and the allowed lateness since the last play.
+
+    The clock is the time at which records were appended to the log, which a wrong play time doesn't move. A play that comes even
+    later still counts: its session changes, or opens again.
     """
-    cols = plays.select("partition", "offset", "listener_id", "played_at", "event_id",
-                        F.unix_micros("played_at").alias("_micros"))
-    return cols.groupBy("listener_id").applyInPandasWithState(
-        _session_assigner(gap_minutes), OUTPUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    sessions = session_table(work_dir, gap_minutes).read(spark)
+    clock = sessions.agg(F.max("appended_at").alias("clock"))
+    open_for = (gap_minutes + lateness_minutes) * 60_000_000
+    closed = sessions.join(clock, F.unix_micros("clock") - F.unix_micros("last_played_at") > open_for)
+    return closed.select("listener_id", "session_start", "last_played_at", "plays")
 
 
-def closed_sessions(plays: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES,
-                    allowed_lateness: str = "1 hour") -> DataFrame:
-    """Each listener's sessions, emitted once closed: first and last play and play count.
+def assign_sessions(plays: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Each play (partition, offset, listener_id, played_at) with the start of the session that holds it.
 
-    A session closes when the watermark (latest play time minus
-    ``allowed_lateness``) passes its last play plus the gap; plays later than
-    the watermark are dropped by Spark.
+    Both sides meet by listener and hour, so a busy listener's plays are spread over many tasks. A session
+    has a play in nearly every hour it lasts, so it isn't repeated more often than it has plays.
     """
-    timed = plays.where(F.col("played_at").isNotNull()).withWatermark("played_at", allowed_lateness)
-    window = F.session_window("played_at", f"{gap_minutes} minutes")
-    return (timed.groupBy("listener_id", window.alias("session"))
-            .agg(F.min("played_at").alias("first_played_at"), F.max("played_at").alias("last_played_at"),
-                 F.count(F.lit(1)).alias("plays"))
-            .select("listener_id", F.col("first_played_at").alias("session_start"), "last_played_at", "plays"))
+    hour = lambda time: F.floor(F.unix_seconds(time) / 3600)
+    spans = sessions.select(F.col("listener_id").alias("_listener"), "session_start", "last_played_at",
+                            F.explode(F.sequence(hour("session_start"), hour("last_played_at"))).alias("_hour"))
+    held = (plays["listener_id"].eqNullSafe(spans["_listener"]) & (hour(plays["played_at"]) == spans["_hour"])
+            & plays["played_at"].between(spans["session_start"], spans["last_played_at"]))
+    return plays.join(spans, held, "left").select("partition", "offset", "listener_id", "played_at", "session_start")
+
+
+def read_play_sessions(spark: SparkSession, work_dir: str, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
+    """Every log record's play time and session start, by the sessions as they are now."""
+    paths = [f"{work_dir}/plays/batch_id={i}" for i in complete_folders(spark, f"{work_dir}/plays")]
+    plays = spark.read.schema(PLAYS).parquet(*paths) if paths else spark.createDataFrame([], PLAYS)
+    return assign_sessions(plays, session_table(work_dir, gap_minutes).read(spark))

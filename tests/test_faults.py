@@ -5,18 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
-import time
 from types import SimpleNamespace
 
-import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from listenflow.operators import approx, events, reports
+from listenflow import schemas
+from listenflow.operators import approx, enrichment, events, reports
 from listenflow.plans import producer, streams
 from listenflow.session import shared_dir
 from listenflow.sources import read_or_empty, stream_play_messages
-from listenflow.streaming import changes, consumer, sessions
+from listenflow.streaming import consumer
 
 LOG = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, timestampType int"
 
@@ -85,6 +84,20 @@ def test_fields_of_another_type_are_null(spark):
     assert '"energy":NaN' in again and '"valence":null' in again
 
 
+def test_the_last_value_of_a_key_counts_as_it_is_written(spark):
+    texts = ['{"artist":12,"x":{"artist":"n"},"valence":0.4,"valence":"x","event_id":1,"event_id":7}',
+             '{"artist":"a","artist":null,"valence":"x","valence":0.25,"listener_id":1.5,"tempo":true}']
+    a, b = events.decode_events(spark.createDataFrame(log_rows(texts), LOG)).orderBy("offset").collect()
+    assert (a["artist"], a["valence"], a["event_id"]) == (None, None, 7)
+    assert (b["artist"], b["valence"], b["listener_id"], b["tempo"]) == (None, 0.25, None, None)
+    replies = ['{"valence":"NaN","energy":0.1}', '{"valence":0.4,"energy":1,"valence":"x"}', '{"valence":NaN,"energy":2,"tempo":false}']
+    parsed = enrichment.parse_mood_responses(spark.createDataFrame(
+        [(i, dt.datetime(2026, 4, 20), "t", "a", reply) for i, reply in enumerate(replies)], schemas.MOOD_RESPONSES))
+    rows = parsed.orderBy("response_id").collect()
+    assert [(r["valence"], r["energy"], r["tempo"], r["is_fallback"]) for r in rows[:2]] == [(None, 0.1, None, False), (None, 1, None, False)]
+    assert rows[2]["valence"] != rows[2]["valence"] and (rows[2]["energy"], rows[2]["tempo"]) == (2, None)
+
+
 def test_writers_replace_the_folders(spark, scratch, small_dir):
     spark.createDataFrame(log_rows([message(i) for i in range(5)]), LOG).write.parquet(f"{scratch}/play_messages.parquet")
     written, published = [], []
@@ -107,40 +120,6 @@ def test_published_log_and_saved_state(spark, scratch, small_dir):
     assert last and all(state[listener] == track for listener, track in last.items())
 
 
-class KeptState(SimpleNamespace):
-    """State of one listener between two batches."""
-
-    exists = False
-
-    def update(self, value):
-        self.exists, self.get = True, value
-
-
-@pytest.fixture(params=["Asia/Kolkata", "America/New_York"])
-def zone(request, monkeypatch):
-    monkeypatch.setenv("TZ", request.param)
-    time.tzset()
-    yield
-    monkeypatch.undo()
-    time.tzset()
-
-
-def test_stream_state_means_the_same_in_every_zone(zone):
-    times = pd.to_datetime([f"2026-03-08 0{h}:{m:02}:00" for h in (5, 6, 7) for m in (0, 20, 40)])
-    frame = pd.DataFrame({"poll_id": range(9), "listener_id": 1, "polled_at": times, "_micros": times.astype("datetime64[us]").astype("int64"),
-                          "track_id": [f"t{i}" for i in range(9)], "track_name": "", "artist": "", "album": "", "duration_ms": 1,
-                          "source": "", "_saved": None})
-    state, kept = KeptState(), []
-    for batch in (frame[:4], frame[3:]):
-        kept += [i for out in changes.detect_changes((1,), iter([batch]), state) for i in out["poll_id"]]
-    assert kept == list(range(9))
-    plays = frame.assign(partition=0, offset=range(9), played_at=times, event_id=range(9))
-    state, starts = KeptState(), set()
-    for batch in (plays[:4], plays[4:]):
-        starts |= {s for out in sessions._session_assigner(30)((1,), iter([batch]), state) for s in out["session_start"]}
-    assert {pd.Timestamp(s).strftime("%H:%M") for s in starts} == {"05:00"}
-
-
 def test_clusters_need_a_shared_folder():
     context = SimpleNamespace(getCheckpointDir=lambda: None, master="yarn")
     session = SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=lambda key, default: default))

@@ -7,7 +7,6 @@ import json
 import os
 
 import pandas as pd
-import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from listenflow import schemas
@@ -86,14 +85,11 @@ def test_closed_sessions_emitted_once_closed(spark, scratch):
              "topic": "plays", "partition": 0, "offset": i, "timestamp": t, "timestampType": 0}
             for i, t in enumerate(times)]
     spark.createDataFrame(rows, schemas.LOG_RECORD).write.parquet(log, mode="append")
-    stream = consumer.decoded_plays(read_event_log_files(spark, log, stream=True))
-    out, ckpt = os.path.join(scratch, "closed"), os.path.join(scratch, "ckpt")
-    query = (live_sessions.closed_sessions(stream).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+    stream = read_event_log_files(spark, log, stream=True)
+    query = live_sessions.keep_sessions(stream, scratch, os.path.join(scratch, "ckpt"), {"availableNow": True})
     consumer.run_until_caught_up(query)
-    got = sorted((r.session_start, r.last_played_at, r.plays) for r in spark.read.parquet(out).collect())
+    closed = live_sessions.read_closed_sessions(spark, scratch)
+    got = sorted((r.session_start, r.last_played_at, r.plays) for r in closed.collect())
     naive = [t.replace(tzinfo=None) for t in times]
-    # The last two sessions are still open: the watermark (latest play minus one hour) has not passed them.
-    assert got[:2] == [(naive[0], naive[1], 2), (naive[2], naive[2], 1)]
-    assert len(got) <= 3
-    assert pq.ParquetDataset(out).schema is not None
+    # The last session is still open: the log hasn't gone on since.
+    assert got == [(naive[0], naive[1], 2), (naive[2], naive[2], 1), (naive[3], naive[3], 1)]

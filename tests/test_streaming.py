@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import json
 import os
+import shutil
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +15,8 @@ from pyspark.sql import functions as F
 from listenflow import schemas
 from listenflow.operators import changes, polls, reports, sessions
 from listenflow.plans import streams
-from listenflow.sources import read_event_log_files, read_last_track_state, read_play_messages
+from listenflow.sources import read_event_log_files, read_last_track_state, read_listening_log, read_play_messages
+from listenflow.sources.running import MergedTable, Versions, complete_folders
 from listenflow.streaming import changes as live_changes
 from listenflow.streaming import consumer
 from listenflow.streaming import reports as live
@@ -70,32 +74,38 @@ def test_track_changes_stream_equals_batch_and_resumes(spark, small_dir, scratch
     split_table(os.path.join(small_dir, "polls.parquet"), polls_dir, parts=3, sort_by="polled_at")
     state = read_last_track_state(spark, small_dir)
     want = changes.drop_consecutive_repeats(polls.resolve_plays(spark.read.parquet(polls_dir)), state)
-    out, ckpt = os.path.join(scratch, "events"), os.path.join(scratch, "ckpt")
-    for max_files in (1, None):
+    for stop_after in (1, None):
         stream = spark.readStream.schema(schemas.POLLS).option("maxFilesPerTrigger", "1").parquet(polls_dir)
-        query = (live_changes.track_changes(stream, state).writeStream.format("parquet").option("path", out)
-                 .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-        if max_files == 1:
-            query.awaitTermination()
-        consumer.run_until_caught_up(query)
-    got = spark.read.parquet(out).select(*schemas.POLL_EVENT_COLUMNS)
+        query = live_changes.track_changes_stream(stream, state, scratch, os.path.join(scratch, "ckpt"),
+                                                  ONCE if stop_after is None else {"processingTime": "1 second"})
+        consumer.run_until_caught_up(query, stop_after)
+    got = live_changes.read_track_changes(spark, scratch)
     assert diff(rows_of_spark(got), rows_of_spark(want)) is None
 
 
-def test_listening_sessions_stream_split_into_batches(spark, small_dir, scratch):
-    log_dir = os.path.join(scratch, "log")
-    split_table(os.path.join(small_dir, "play_messages.parquet"), log_dir, parts=1)
-    decoded = consumer.decoded_plays(read_play_messages(spark, small_dir))
-    want = sessions.sessionize(decoded.withColumn("id", decoded["offset"]), keys=["listener_id"],
-                               order=["played_at", "event_id", "partition", "offset"])
-    want = want.select("partition", "offset", "listener_id", "played_at", "session_start")
-    stream = consumer.decoded_plays(read_event_log_files(spark, log_dir, stream=True))
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    query = (live_sessions.assign_sessions(stream).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
+def _sessions_of_batch(spark, tables_dir):
+    plays = consumer.decoded_plays(read_play_messages(spark, tables_dir))
+    return sessions.sessionize(plays, order=["played_at", "event_id", "partition", "offset"])
+
+
+def _keep_sessions(spark, log_dir, work):
+    query = live_sessions.keep_sessions(read_event_log_files(spark, log_dir, stream=True, max_files=1), work, f"{work}/ckpt", ONCE)
     consumer.run_until_caught_up(query)
-    got = spark.read.parquet(out).select("partition", "offset", "listener_id", "played_at", "session_start")
-    assert diff(rows_of_spark(got), rows_of_spark(want)) is None
+
+
+@pytest.mark.parametrize("folder, parts, sort_by", [("sf0.001", 1, None), ("sf0.001", 5, [("value", "ascending")]),
+                                                    ("odd", 4, [("timestamp", "descending")])])
+def test_sessions_do_not_depend_on_the_order_of_arrival(spark, data_root, scratch, monkeypatch, folder, parts, sort_by):
+    monkeypatch.setattr(MergedTable.__init__, "__defaults__", (2,))  # totals after every second batch
+    tables = os.path.join(data_root, folder)
+    split_table(os.path.join(tables, "play_messages.parquet"), f"{scratch}/log", parts, sort_by)
+    _keep_sessions(spark, f"{scratch}/log", scratch)
+    plays = _sessions_of_batch(spark, tables)
+    want = plays.select("partition", "offset", "listener_id", "played_at", "session_start")
+    assert diff(rows_of_spark(live_sessions.read_play_sessions(spark, scratch)), rows_of_spark(want)) is None
+    summary = plays.where("session_start IS NOT NULL").groupBy("listener_id", "session_start").agg(
+        F.max("played_at"), F.count("*"), F.avg(F.col("valence").cast("double")))
+    assert diff(rows_of_spark(live_sessions.read_sessions(spark, scratch)), rows_of_spark(summary)) is None
 
 
 @pytest.mark.parametrize("parts", [1, 3])
@@ -116,7 +126,7 @@ def test_stream_reports_equal_batch_reports(spark, small_dir, scratch, parts):
         out = os.path.join(scratch, name)
         query = live.keep_report(partial(stream), report, out, os.path.join(scratch, f"ckpt-{name}"), trigger=ONCE)
         consumer.run_until_caught_up(query)
-        assert diff(rows_of_spark(spark.read.parquet(out)), rows_of_spark(want)) is None, name
+        assert diff(rows_of_spark(Versions(out).read(spark)), rows_of_spark(want)) is None, name
 
 
 def test_refresh_reports_merges_partials(spark, small_dir, scratch):
@@ -134,6 +144,35 @@ def test_refresh_reports_merges_partials(spark, small_dir, scratch):
     assert live.read_report(spark, work, "mood_timeline").count() == decoded.count()
 
 
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_all_reports_equal_batch_reports_over_history_and_log(spark, data_root, scratch, folder):
+    tables = os.path.join(data_root, folder)
+    split_table(os.path.join(tables, "play_messages.parquet"), f"{scratch}/log", parts=3)
+    history = read_listening_log(spark, tables)
+    for stop_after in (1, None):  # stopped after one batch, then started again
+        stream = consumer.decoded_plays(read_event_log_files(spark, f"{scratch}/log", stream=True, max_files=1))
+        query = live.refresh_reports(stream, scratch, f"{scratch}/ckpt", ONCE if stop_after is None else None, history)
+        consumer.run_until_caught_up(query, stop_after)
+    stored = {row["event_id"] for row in history.select("event_id").collect()} - {None}
+    log = consumer.decoded_plays(read_play_messages(spark, tables))
+    new = log.where(F.col("event_id").isNull() | ~F.col("event_id").isin(*stored))
+    assert 0 < new.count() < log.count()
+    names = ["event_id", "played_at", "track_name", "artist", "album", "mood_label", "source",
+             *[F.col(name).cast("double").alias(name) for name in ("valence", "energy")]]
+    none = lambda kind, name: F.lit(None).cast(kind).alias(name)
+    plays = (history.select("id", none("int", "partition"), none("long", "offset"), *names)
+             .union(new.select(none("long", "id"), "partition", "offset", *names))).persist()
+    want = {"top_artists": reports.top_artists(plays), "summary_stats": reports.summary_stats(plays),
+            "mood_distribution": reports.mood_distribution(plays), "peak_hours": reports.peak_hours(plays),
+            "latest_play": reports.latest_play(plays, columns=live.LATEST_COLUMNS), "recent_plays": reports.recent_plays(plays),
+            "mood_timeline": reports.mood_timeline(plays, live.PLAY_IDS)}
+    assert list(want) == sorted(want, key=live.REPORT_NAMES.index) and len(want) == len(live.REPORT_NAMES)
+    for name, rows in want.items():
+        got = live.read_report(spark, scratch, name, history)
+        assert got.columns == rows.columns
+        assert diff(rows_of_spark(got), rows_of_spark(rows)) is None, name
+
+
 def test_latest_play_stream(spark, small_dir, scratch):
     got = streams.stream_latest_play(spark, small_dir, work_dir=scratch).collect()
     plays = consumer.decoded_plays(read_play_messages(spark, small_dir))
@@ -177,29 +216,39 @@ def test_streams_read_table_folders(spark, small_dir, scratch):
     assert got.count() == read_play_messages(spark, small_dir).count()
 
 
-def test_session_stream_with_late_plays(spark, scratch):
-    import datetime as dt
-    import json
-
-    # Made-up log in two files: the second holds plays older than the first's.
-    base = dt.datetime(2024, 1, 1, 10, 0, tzinfo=dt.timezone.utc)
-
-    def record(offset, minutes):
-        t = base + dt.timedelta(minutes=minutes)
-        value = json.dumps({"timestamp": t.timestamp(), "listener_id": 1, "event_id": offset}).encode()
-        return (None, value, "plays", 0, offset, t, 0)
-
-    log = os.path.join(scratch, "log")
-    for name, rows in (("a", [record(0, 0), record(1, 20)]), ("b", [record(2, 10), record(3, -60), record(4, 90)])):
-        spark.createDataFrame(rows, schemas.LOG_RECORD).coalesce(1).write.parquet(os.path.join(log, name))
-    stream = consumer.decoded_plays(read_event_log_files(spark, os.path.join(log, "*"), stream=True, max_files=1))
-    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
-    query = (live_sessions.assign_sessions(stream).writeStream.format("parquet").option("path", out)
-             .option("checkpointLocation", ckpt).trigger(availableNow=True).start())
-    consumer.run_until_caught_up(query)
-    got = {r.offset: r.session_start for r in spark.read.parquet(out).collect()}
-    start = base.replace(tzinfo=None)
-    assert got[0] == got[1] == start
-    assert got[2] == start
-    assert got[3] == start - dt.timedelta(minutes=60)
-    assert got[4] == start + dt.timedelta(minutes=90)
+def test_late_and_future_plays(spark, scratch):
+    base = dt.datetime(2024, 1, 1, 10, 0)
+
+    def record(offset, minutes, appended):
+        seconds = (base + dt.timedelta(minutes=minutes)).replace(tzinfo=dt.timezone.utc).timestamp()
+        value = json.dumps({"timestamp": seconds, "listener_id": 1, "event_id": offset}).encode()
+        return (None, value, "plays", 0, offset, base + dt.timedelta(minutes=appended), 0)
+
+    # Made-up log in four files: a play dated 40 days ahead, then one that connects two sessions, then normal plays.
+    files = [[record(0, 0, 0), record(1, 57600, 1)], [record(2, 50, 50)], [record(3, 25, 51)], [record(4, 300, 300), record(5, 420, 420)]]
+    for name, rows in zip("abcd", files):
+        spark.createDataFrame(rows, schemas.LOG_RECORD).coalesce(1).write.parquet(f"{scratch}/log/{name}")
+    _keep_sessions(spark, f"{scratch}/log/*", scratch)
+    at = lambda minutes: base + dt.timedelta(minutes=minutes)
+    spans = {(at(0), at(50), 3), (at(300), at(300), 1), (at(420), at(420), 1), (at(57600), at(57600), 1)}
+    table = live_sessions.read_sessions(spark, scratch)
+    assert {(r.session_start, r.last_played_at, r.plays) for r in table.collect()} == spans
+    closed = live_sessions.read_closed_sessions(spark, scratch)
+    assert {(r.session_start, r.last_played_at, r.plays) for r in closed.collect()} == set(sorted(spans)[:2])
+    starts = {r.offset: r.session_start for r in live_sessions.read_play_sessions(spark, scratch).collect()}
+    assert starts == {0: at(0), 1: at(57600), 2: at(0), 3: at(0), 4: at(300), 5: at(420)}
+
+
+def test_lost_state_is_an_error(spark, scratch):
+    table = MergedTable(scratch, "n long", lambda rows: rows.agg(F.sum("n").alias("n")), batches_per_total=3)
+    one = spark.range(1, 2).select(F.col("id").alias("n"))
+    for batch_id in range(8):
+        table.add(one, batch_id)
+        table.add(one, batch_id)  # run again after a crash
+        assert table.read(spark).first()["n"] == batch_id + 1
+        assert table.read(spark, before=batch_id).agg(F.sum("n")).first()[0] == (batch_id or None)
+    assert complete_folders(spark, f"{scratch}/totals") == [2, 5]
+    assert min(complete_folders(spark, f"{scratch}/pieces")) == 3
+    shutil.rmtree(f"{scratch}/pieces/batch_id=6")
+    with pytest.raises(FileNotFoundError):
+        table.read(spark)
