@@ -123,3 +123,18 @@ def session_summary(sessions: DataFrame, keys: list[str] | None = None, name: st
     minutes = (F.unix_micros("last_played_at") - F.unix_micros(name)) / F.lit(60_000_000.0)
     return agg.select(*keys, name, "plays", "distinct_tracks", "last_played_at",
                       minutes.cast("double").alias("minutes"), "avg_valence")
+
+
+def artist_session_summary(plays: DataFrame) -> DataFrame:
+    """The sessions that the consumer marks per artist, beside the ids stored for them and the listeners' own sessions.
+
+    One row per artist session: plays, last play, length in minutes, the distinct session ids stored in its rows, and the
+    distinct listening sessions that its plays belong to. Plays without a time are in none.
+    """
+    timed = plays.where(F.col("played_at").isNotNull()).select("artist", "listener_id", "played_at", "session_id")
+    both = sessionize(sessionize(timed, name="_listening"), keys=["artist"])
+    minutes = (F.unix_micros(F.max("played_at")) - F.unix_micros("session_start")) / F.lit(60_000_000.0)
+    return both.groupBy("artist", "session_start").agg(
+        F.count(F.lit(1)).alias("plays"), F.max("played_at").alias("last_played_at"), minutes.alias("minutes"),
+        F.count_distinct("session_id").alias("stored_session_ids"),
+        F.count_distinct(F.struct("listener_id", "_listening")).alias("listener_sessions"))

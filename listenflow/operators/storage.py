@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenflow import schemas
-from listenflow.functions import label_mood
+from listenflow.functions import FALLBACK_SCORES, label_mood
 
 
 def dedupe_replayed_plays(plays: DataFrame) -> DataFrame:
@@ -87,3 +90,42 @@ def new_stored_rows(stored: DataFrame, decoded: DataFrame, first_id: int) -> Dat
     missing = firsts.join(already, on="event_id", how="left_anti")
     rows = events_to_stored_rows(missing)
     return rows.select((F.monotonically_increasing_id() + F.lit(first_id)).alias("id"), *rows.columns)
+
+
+def rescore_fallback_plays(plays: DataFrame, features: DataFrame) -> DataFrame:
+    """The plays stored with the default scores whose track has usable ones by now, with these and their mood label.
+
+    ``features`` has one row for each (title, artist). Scores are rounded to single precision, as the log carries them.
+    """
+    default = reduce(and_, [F.col(name) == value for name, value in FALLBACK_SCORES.items()])
+    usable = features.where(~F.col("is_fallback"))
+    found = usable.select(*[F.col(name).alias(f"_{name}") for name in ("track_name", "artist")],
+                          F.struct(*[F.col(name).cast("float").cast("double").alias(name) for name in FALLBACK_SCORES]).alias("_scores"))
+    same = plays["track_name"].eqNullSafe(found["_track_name"]) & plays["artist"].eqNullSafe(found["_artist"])
+    scored = plays.where(default).join(found, same).drop("_track_name", "_artist")
+    scored = scored.withColumns({name: F.col("_scores")[name] for name in FALLBACK_SCORES}).drop("_scores")
+    return scored.withColumn("mood_label", label_mood("valence")).select(*plays.columns)
+
+
+#: What a stored play and a log record of the same event have in common.
+COMPARED = ["track_id", "track_name", "artist", "album", "duration_ms", "played_at", "source", "listener_id", *FALLBACK_SCORES]
+
+
+def reconcile(decoded: DataFrame, stored: DataFrame) -> DataFrame:
+    """For each event of the log: its records, its stored rows, and whether they agree.
+
+    ``status`` is missing (not stored), changed (a stored row equals no record of the event), repeated (stored more than once) or
+    stored. Equal rows are counted before anything is compared, so neither an event that was sent
+    very often nor a join of copies with copies costs much; NULL equals NULL and NaN equals NaN.
+    """
+    side = lambda rows, log: rows.where(F.col("event_id").isNotNull()).select(
+        "event_id", *[F.col(name).cast("double").alias(name) if name in FALLBACK_SCORES else name for name in COMPARED],
+        F.lit(log).alias("records"), F.lit(1 - log).alias("rows"))
+    versions = side(decoded, 1).union(side(stored, 0)).groupBy("event_id", *COMPARED).agg(
+        F.sum("records").alias("records"), F.sum("rows").alias("rows"))
+    events = versions.groupBy("event_id").agg(
+        F.sum("records").alias("log_records"), F.sum("rows").alias("stored_rows"),
+        F.max((F.col("rows") > 0) & (F.col("records") == 0)).alias("changed"))
+    status = (F.when(F.col("stored_rows") == 0, "missing").when(F.col("changed"), "changed")
+              .when(F.col("stored_rows") > 1, "repeated").otherwise("stored"))
+    return events.where("log_records > 0").select("event_id", "log_records", "stored_rows", status.alias("status"))

@@ -137,7 +137,7 @@ def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | No
     last-track state are derived from that written table, so neither the
     scoring nor the scan of the polls runs twice. Each event's id is its
     poll's id, unique per event. ``publish`` takes the encoded messages (column
-    ``value``) instead of the log folder, to send them to Kafka say.
+    ``value``, beside event_id and polled_at) instead of the log folder, to send them to Kafka say.
     """
     work = work_dir or run_dir(spark, "produce")
     scored = scored_events(spark, tables_dir)
@@ -147,7 +147,7 @@ def produce_play_events(spark: SparkSession, tables_dir: str, work_dir: str | No
     if publish is None:
         publish_events(produced, f"{work}/log", run_id=run_id)
     else:
-        publish(encode_events(produced))
+        publish(encode_events(produced, keep=["event_id", "polled_at"]))
     state = changes.save_last_track_state(produced, read_last_track_state(spark, tables_dir))
     write_replacing(state, f"{work}/last_track_state")
     return produced.select(*PRODUCED_COLUMNS)

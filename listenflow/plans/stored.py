@@ -3,12 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from listenflow import schemas
-from listenflow.operators import approx, events, sessions, storage
+from listenflow.operators import approx, enrichment, events, sessions, storage
 from listenflow.plans.backfill import backfill
 from listenflow.session import prepare, run_dir
-from listenflow.sources import read_listening_log, read_play_messages, write_by_play_date, write_log_messages
+from listenflow.sources import (
+    read_listening_log,
+    read_mood_responses,
+    read_play_messages,
+    write_by_play_date,
+    write_log_messages,
+)
+from listenflow.sources.stored_plays import StoredPlays
 
 
 def _plays(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -122,6 +130,55 @@ FROM j WHERE session_start IS NOT NULL GROUP BY listener_id, session_start
 """
 
 
+def session_summary_per_artist(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Artist sessions beside the session ids stored for their plays and the listening sessions these belong to."""
+    return sessions.artist_session_summary(_plays(spark, tables_dir))
+
+
+SESSION_SUMMARY_PER_ARTIST_SQL = f"""
+WITH listening AS ({SESSIONIZE_PLAYS_SQL}),
+marked AS (
+  SELECT id, artist, played_at, event_id, CASE WHEN new_session = 1 THEN played_at END AS opens
+  FROM ({MARK_ARTIST_SESSIONS_SQL}) JOIN (SELECT id, event_id FROM listening_log) USING (id) WHERE played_at IS NOT NULL),
+placed AS (
+  SELECT *, max(opens) OVER (PARTITION BY artist ORDER BY played_at, event_id ASC NULLS FIRST, id
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS artist_session FROM marked)
+SELECT p.artist, artist_session AS session_start, count(*)::BIGINT AS plays, max(p.played_at) AS last_played_at,
+  ((epoch_us(max(p.played_at)) - epoch_us(artist_session)) / 60000000.0)::DOUBLE AS minutes,
+  count(DISTINCT l.session_id)::BIGINT AS stored_session_ids,
+  count(DISTINCT (coalesce(s.listener_id, -1), s.session_start))::BIGINT AS listener_sessions
+FROM placed p JOIN listening_log l USING (id) JOIN listening s USING (id) GROUP BY p.artist, artist_session
+"""
+
+
+def reconcile_log_with_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which events of the log were never stored, stored more than once, or stored with other values?"""
+    plays = _plays(spark, tables_dir)
+    return storage.reconcile(events.with_played_at(events.decode_events(read_play_messages(spark, tables_dir))), plays)
+
+
+def rescore_fallback_plays(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Give plays stored with the default scores those that the model has found since, and label them anew.
+
+    The updated table is kept under the work folder, where the first run puts the stored plays; only dates with changes
+    are written again. Returns each play's scores and label, and whether they came from this run.
+    """
+    plays = _plays(spark, tables_dir)
+    work = work_dir or run_dir(spark, "rescored-plays")
+    table = StoredPlays(spark, f"{work}/plays", schemas.DATED_LOG)
+    if table.merged_through() < 0:
+        table.rewrite(storage.with_play_date(plays), 0)
+    features = enrichment.latest_track_features(enrichment.parse_mood_responses(read_mood_responses(spark, tables_dir)))
+    changes = storage.rescore_fallback_plays(table.read(), features)
+    changes = changes.select("id", *schemas.SCORES, "mood_label", "play_date")
+    changes.write.mode("overwrite").parquet(f"{work}/changes")
+    changes = spark.read.parquet(f"{work}/changes")
+    table.update(changes)
+    rescored = changes.select("id", F.lit(True).alias("rescored"))
+    return table.read().join(rescored, "id", "left").select(
+        "id", *schemas.SCORES, "mood_label", F.coalesce("rescored", F.lit(False)).alias("rescored"))
+
+
 def approx_unique_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact play count and an estimate of distinct artists."""
     return approx.approx_unique_artists(_plays(spark, tables_dir))

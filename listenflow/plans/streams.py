@@ -17,6 +17,7 @@ from listenflow import schemas
 from listenflow.session import prepare, run_dir
 from listenflow.sources import read_last_track_state, read_listening_log, stream_play_messages, stream_polls
 from listenflow.sources.running import Versions
+from listenflow.sources.stored_plays import StoredPlays
 from listenflow.streaming import changes, consumer
 from listenflow.streaming import reports as live
 from listenflow.streaming import sessions as live_sessions
@@ -66,6 +67,25 @@ def batch_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = No
     return consumer.read_batch_counts(spark, f"{work}/counts")
 
 
+def compact_stored_plays(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Store the log in micro-batches of a file each, and merge what they leave into one folder for each play date.
+
+    The merge runs beside the consumer, once while it is between two batches and once at the end. Returns the table read back.
+    """
+    prepare(spark)
+    work, ckpt = _folders(spark, "compacted-plays", work_dir)
+    table = StoredPlays(spark, f"{work}/plays")
+
+    def merge_once(batch_id: int) -> None:
+        if batch_id == 1:
+            table.merge_batches()
+
+    log = stream_play_messages(spark, tables_dir, max_files=1)
+    consumer.run_until_caught_up(consumer.consume_play_log(log, table.path, ckpt, CATCH_UP, after_write=merge_once))
+    table.merge_batches()
+    return consumer.read_stored_plays(spark, table.path, keep_date=True).drop("session_id")
+
+
 def _decoded_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return consumer.decoded_plays(stream_play_messages(spark, tables_dir))
 

@@ -98,6 +98,9 @@ LISTENING_LOG = T.StructType([
 
 LOG_COLUMNS = [f.name for f in LISTENING_LOG.fields]
 
+#: The same, kept in a folder for each play date.
+DATED_LOG = T.StructType([*LISTENING_LOG.fields, T.StructField("play_date", T.DateType())])
+
 #: The producer's saved change-detection state.
 LAST_TRACK_STATE = T.StructType([
     T.StructField("listener_id", T.LongType()),

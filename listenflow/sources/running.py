@@ -17,10 +17,15 @@ def _path(spark: SparkSession, path: str):
     return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
 
 
-def complete_folders(spark: SparkSession, path: str, key: str = "batch_id") -> list[int]:
-    """The numbers of the complete folders ``<key>=<number>`` under a path, smallest first."""
-    pattern, files = _path(spark, f"{path}/{key}=*/_SUCCESS")
-    return sorted(int(found.getPath().getParent().getName().split("=")[1]) for found in files.globStatus(pattern) or [])
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """The files and folders that match a pattern, in order of name."""
+    pattern, files = _path(spark, pattern)
+    return sorted(found.getPath().toString() for found in files.globStatus(pattern) or [])
+
+
+def complete_folders(spark: SparkSession, path: str) -> list[int]:
+    """The numbers of the complete folders ``batch_id=<number>`` under a path, smallest first."""
+    return sorted(int(found.split("/")[-2].split("=")[1]) for found in matching_paths(spark, f"{path}/batch_id=*/_SUCCESS"))
 
 
 class Versions:

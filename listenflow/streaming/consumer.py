@@ -18,6 +18,7 @@ from listenflow import schemas
 from listenflow.operators import events, sessions, storage
 from listenflow.operators.ordered import DEFAULT_BUCKET_SECONDS
 from listenflow.sources import append_batch, read_or_empty
+from listenflow.sources.stored_plays import StoredPlays
 
 #: The consumer's trigger: one micro-batch every 30 seconds.
 DEFAULT_TRIGGER = "30 seconds"
@@ -98,7 +99,7 @@ def read_stored_plays(spark: SparkSession, table: str, keep_id: bool = False, ke
     dates' folders.
     """
     extra = ["id"] * keep_id, ["play_date"] * keep_date
-    return read_or_empty(spark, table, schemas.CONSUMED_PLAYS).select(*extra[0], *schemas.STORED_PLAY_COLUMNS, *extra[1])
+    return StoredPlays(spark, table).read().select(*extra[0], *schemas.STORED_PLAY_COLUMNS, *extra[1])
 
 
 def read_batch_counts(spark: SparkSession, counts_table: str) -> DataFrame:
