@@ -1,4 +1,4 @@
-"""Sets of word shingles: their elements, sketches and exact similarity."""
+"""Sets of word shingles: their elements and exact similarity."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ import pyarrow as pa
 
 from listenflow.llm.text_arrays import LOWER, mixed, run_hashes, run_starts, span_hashes, text_bytes, word_bounds
 
-SKETCH_KEYS = 24
-SIGNATURE_BITS = 128
-
-#: So many slices of the hash range make a band.
-BAND_SLICES = 3
-
 
 def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles (hashes) of all texts, by text and value, and where each text's begin.
@@ -39,47 +33,6 @@ def shingle_sets(texts: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarra
     return shingle[new], np.searchsorted(text[new], np.arange(len(texts) + 1))
 
 
-def sketches(texts: pa.Array, words: int = 5) -> pa.Array:
-    """For each text's set: its size, a 128-bit name, its smallest elements, a 128-bit signature and its bands.
-
-    Each signature bit belongs to the smallest element of one slice of the hash range,
-    so two sets agree on a bit with a chance of (1 + similarity) / 2. A band is a hash of the
-    smallest elements of three slices; bands without elements are left out.
-    """
-    shingle, firsts = shingle_sets(texts, words)
-    size = np.diff(firsts)
-    text = np.repeat(np.arange(len(texts)), size)
-    totals = [np.zeros(len(shingle) + 1, np.uint64) for _ in range(2)]
-    for total, seed in zip(totals, (1, 2), strict=True):
-        np.cumsum(mixed(shingle + np.uint64(seed)), out=total[1:])
-    names = [total[firsts[1:]] - total[firsts[:-1]] for total in totals]
-    small = np.arange(len(shingle)) - firsts[text] < SKETCH_KEYS
-
-    slot = (shingle >> np.uint64(57)).astype(np.int64)
-    first = np.ones(len(shingle), bool)
-    first[1:] = (text[1:] != text[:-1]) | (slot[1:] != slot[:-1])
-    bits = np.zeros((len(texts), SIGNATURE_BITS), bool)
-    bits[text[first], slot[first]] = mixed(shingle[first]) & np.uint64(1)
-    signature = np.packbits(bits, axis=1).view(np.int64)
-
-    least, owner, band = mixed(shingle[first]), text[first], slot[first] // BAND_SLICES
-    begins = np.ones(len(least), bool)
-    begins[1:] = (owner[1:] != owner[:-1]) | (band[1:] != band[:-1])
-    begins = np.flatnonzero(begins)
-    band_hashes = np.add.reduceat(least, begins) if len(begins) else least
-    band_ends = np.searchsorted(owner[begins], np.arange(len(texts) + 1))
-    bands = pa.ListArray.from_arrays(pa.array(band_ends, pa.int32()), pa.array(band_hashes.view(np.int64)))
-    keys = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(np.minimum(size, SKETCH_KEYS))]), pa.int32()),
-                                    pa.array(shingle[small].view(np.int64)))
-    fields = {"size": pa.array(size), "name_1": pa.array(names[0].view(np.int64)), "name_2": pa.array(names[1].view(np.int64)),
-              "keys": keys, "sign_1": pa.array(signature[:, 0].copy()), "sign_2": pa.array(signature[:, 1].copy()),
-              "bands": bands}
-    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-SKETCH_TYPE = "size long, name_1 long, name_2 long, keys array<long>, sign_1 long, sign_2 long, bands array<long>"
-
-
 def shared_elements(left: pa.Array, right: pa.Array, words: int = 5) -> tuple[np.ndarray, np.ndarray]:
     """How many shingles two columns of texts share row by row, and how many they have together."""
     (a, a_firsts), (b, b_firsts) = shingle_sets(left, words), shingle_sets(right, words)

@@ -109,6 +109,30 @@ def test_copies_of_texts_made_of_popular_passages(spark):
     assert got == dict(enumerate(component))
 
 
+def test_every_link_of_a_family_around_the_limit(spark, monkeypatch):
+    """Texts made up for the test: 300 copies of one text of 240 words, each with up to 30 other words, and short ones."""
+    monkeypatch.setattr(similar_documents, "REGION_ROWS", 16)
+    chance = random.Random(12)
+    original = [f"w{chance.randrange(9000)}" for _ in range(240)]
+    texts = []
+    for size in [240] * 300 + [chance.randrange(1, 70) for _ in range(200)]:
+        copy, edits = original[:size], chance.randrange(31 if size == 240 else 3)
+        for _ in range(edits // 2 + 1 if edits else 0):
+            at = chance.randrange(len(copy))
+            copy[at:at + 2] = [f"x{chance.randrange(10**6)}" for _ in copy[at:at + 2]]
+        texts.append(" ".join(copy))
+    rows = spark.createDataFrame(list(enumerate(texts, 1)), "doc_id long, text string")
+    got = {row["doc_id"]: row["component_id"] for row in similar_documents.similar_groups(rows).collect()}
+    sets = {i: shingles(text) for i, text in enumerate(texts, 1)}
+    component = {i: i for i in sets}
+    for a, b in combinations(sets, 2):
+        if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+            low, high = sorted((component[a], component[b]))
+            component = {i: low if c == high else c for i, c in component.items()}
+    assert got == component
+    assert 50 < len(set(component.values())) < 450
+
+
 def test_rows_without_id_stay_alone(spark):
     rows = spark.createDataFrame([(None, "a b c d e f"), (None, "a b c d e f"), (3, "a b c d e f")], "doc_id long, text string")
     assert sorted(similar_documents.similar_groups(rows).collect(), key=str) == [(3, 2, 3), (None, 2, None), (None, 2, None)]
