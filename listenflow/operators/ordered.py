@@ -151,3 +151,19 @@ def with_gap_sessions(df: DataFrame, keys: list[str], order: list[str], time_col
     return (settled
             .unionByName(firsts.select(*cols, F.col("_start").alias(name)))
             .unionByName(leading.select(*cols, F.col("_start").alias(name))))
+
+
+def with_running_max(df: DataFrame, keys: list[str], time_col: str, value: str, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the largest ``value`` among the group's rows up to the row's own time, equal times included.
+
+    A window per (group, bucket) covers the row's own bucket; what came before is the running maximum over one row per bucket.
+    """
+    cols = df.columns
+    df, gcols = _group_columns(df, keys)
+    df = df.withColumn("_b", bucket)
+    earlier = Window.partitionBy(*gcols).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
+    before = (df.groupBy(*gcols, "_b").agg(F.max(value).alias("_top"))
+              .select(*gcols, "_b", F.max("_top").over(earlier).alias("_before")))
+    here = F.max(value).over(Window.partitionBy(*gcols, "_b").orderBy(time_col))
+    return (df.withColumn("_here", here).join(before, [*gcols, "_b"])
+            .select(*cols, F.greatest("_here", "_before").alias(name)))

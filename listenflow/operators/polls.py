@@ -26,7 +26,8 @@ def _once(flat: DataFrame) -> DataFrame:
     return flat.distinct()
 
 
-def _usable_track(track: Column) -> Column:
+def usable_track(track: Column) -> Column:
+    """The track names an album and a first artist."""
     return track.isNotNull() & track["album"].isNotNull() & F.get(track["artists"], 0).isNotNull()
 
 
@@ -40,7 +41,8 @@ def is_fresh(polled_at: Column, item_time: Column) -> Column:
     return (F.unix_micros(polled_at) - F.unix_micros(item_time)) <= F.lit(FRESHNESS_MICROS)
 
 
-def _track_fields(track: Column) -> list[Column]:
+def track_fields(track: Column) -> list[Column]:
+    """What a play event takes from the player's track."""
     return [
         track["id"].alias("track_id"),
         track["name"].alias("track_name"),
@@ -53,7 +55,7 @@ def _track_fields(track: Column) -> list[Column]:
 def now_playing_usable() -> Column:
     """The player is playing a full track: item, album and a first artist are present."""
     np = F.col("now_playing")
-    return np.isNotNull() & F.coalesce(np["is_playing"], F.lit(False)) & _usable_track(np["item"])
+    return np.isNotNull() & F.coalesce(np["is_playing"], F.lit(False)) & usable_track(np["item"])
 
 
 def history_item() -> Column:
@@ -65,7 +67,7 @@ def _history_checks() -> tuple[Column, Column, Column, Column]:
     item = history_item()
     item_time = parse_api_time(item["played_at"])
     stale = ~is_fresh(F.col("polled_at"), item_time)
-    return item, item_time, stale, _usable_track(item["track"])
+    return item, item_time, stale, usable_track(item["track"])
 
 
 def poll_outcome() -> Column:
@@ -108,14 +110,14 @@ def extract_now_playing(polls: DataFrame) -> DataFrame:
     """The now-playing track of each poll whose player is really playing a full track."""
     np_item = F.col("now_playing")["item"]
     return _once(polls.where(now_playing_usable())
-                 .select(*_EVENT_HEAD, *_track_fields(np_item), F.lit(CURRENT_SOURCE).alias("source")))
+                 .select(*_EVENT_HEAD, *track_fields(np_item), F.lit(CURRENT_SOURCE).alias("source")))
 
 
 def extract_recent_play(polls: DataFrame) -> DataFrame:
     """The first history item of each poll when its time is valid, fresh and its track usable."""
     item, item_time, stale, usable = _history_checks()
     return _once(polls.where(item_time.isNotNull() & ~stale & usable)
-                 .select(*_EVENT_HEAD, *_track_fields(item["track"]), F.lit(RECENT_SOURCE).alias("source"),
+                 .select(*_EVENT_HEAD, *track_fields(item["track"]), F.lit(RECENT_SOURCE).alias("source"),
                          item_time.alias("item_played_at")))
 
 
@@ -133,5 +135,5 @@ def resolve_plays(polls: DataFrame, dedupe: bool = True) -> DataFrame:
     source = F.when(playing, F.lit(CURRENT_SOURCE)).otherwise(F.lit(RECENT_SOURCE))
     flat = (polls.withColumn("_outcome", outcome)
             .where(F.col("_outcome").isin(NOW_PLAYING, HISTORY))
-            .select(*_EVENT_HEAD, *_track_fields(chosen), source.alias("source")))
+            .select(*_EVENT_HEAD, *track_fields(chosen), source.alias("source")))
     return _once(flat) if dedupe else flat

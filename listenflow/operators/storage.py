@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listenflow import schemas
-from listenflow.functions import FALLBACK_SCORES, label_mood
+from listenflow.functions import FALLBACK_SCORES, label_mood, session_text
+from listenflow.operators.sessions import sessionize
 
 
 def dedupe_replayed_plays(plays: DataFrame) -> DataFrame:
@@ -45,6 +46,16 @@ def audit_mood_labels(plays: DataFrame) -> DataFrame:
             .where(~F.col("mood_label").eqNullSafe(F.col("expected_label"))))
 
 
+def repair_plays(plays: DataFrame) -> DataFrame:
+    """The plays without replayed copies, labelled by the consumer's rule, each with its listening session's start as session id.
+
+    Repairing them again changes nothing. Plays without a time have no session.
+    """
+    kept = dedupe_replayed_plays(plays).withColumn("mood_label", label_mood("valence"))
+    placed = sessionize(kept, name="_start").withColumn("session_id", session_text("_start"))
+    return placed.select(*plays.columns)
+
+
 def with_play_date(plays: DataFrame, name: str = "play_date") -> DataFrame:
     """Add the UTC calendar date of the play (NULL when the time is NULL)."""
     days = F.floor(F.unix_micros("played_at") / F.lit(86_400_000_000)).cast("int")

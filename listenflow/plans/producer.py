@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listenflow.functions import derive_played_at, epoch_seconds, label_mood
-from listenflow.operators import changes, enrichment, polls, sessions
+from listenflow.operators import changes, enrichment, polls, recovery, sessions
 from listenflow.operators.events import encode_events
 from listenflow.session import prepare, run_dir
 from listenflow.sources import (
@@ -111,6 +111,11 @@ def build_mood_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrichment.build_mood_requests(_kept_events(spark, tables_dir), parsed)
 
 
+def compare_mood_replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the model's replies for the same track disagree, to judge whether scoring it once is enough."""
+    return enrichment.compare_mood_replies(_parsed(spark, tables_dir))
+
+
 def fallback_tracks_to_retry(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pairs whose every reply fell back."""
     return enrichment.fallback_tracks_to_retry(_parsed(spark, tables_dir))
@@ -178,3 +183,19 @@ def snapshots_to_stored_plays(spark: SparkSession, tables_dir: str, table_dir: s
     out.write.mode("overwrite").parquet(run_path)
     return spark.read.parquet(run_path).select(*out.columns)
 
+
+def recover_missed_plays(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Publish the plays that histories show but no poll caught, so that gaps in polling lose nothing.
+
+    Their event ids follow from listener, track and time, and are negative, unlike those of polls: a
+    second run publishes the same events, which a backfill stores once.
+    """
+    work = work_dir or run_dir(spark, "missed-plays")
+    features = enrichment.latest_track_features(_parsed(spark, tables_dir))
+    missed = enrichment.attach_features(recovery.missed_plays(read_polls(spark, tables_dir)), features, keep_flag=False)
+    missed.write.mode("overwrite").parquet(f"{work}/plays")
+    written = spark.read.parquet(f"{work}/plays")
+    event_id = F.xxhash64("listener_id", "track_id", "played_at").bitwiseOR(F.lit(-(1 << 63)))
+    events = written.withColumns({"timestamp": epoch_seconds("played_at"), "source": F.lit(polls.RECENT_SOURCE), "event_id": event_id})
+    publish_events(events, f"{work}/log", run_id=work.rstrip("/").rsplit("/", 1)[-1])
+    return written.select("listener_id", "track_id", "played_at", "track_name", "artist", "album", "duration_ms", *enrichment.SCORES)

@@ -179,6 +179,29 @@ def rescore_fallback_plays(spark: SparkSession, tables_dir: str, work_dir: str |
         "id", *schemas.SCORES, "mood_label", F.coalesce("rescored", F.lit(False)).alias("rescored"))
 
 
+def repair_listening_log(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Rebuild the stored plays: no replayed copies, labels by the current rule, a listening session on every play.
+
+    The repaired table is written by play date; the given one stays as it is.
+    """
+    repaired = storage.with_play_date(storage.repair_plays(_plays(spark, tables_dir)))
+    table = StoredPlays(spark, out_dir or run_dir(spark, "repaired-plays"), schemas.DATED_LOG)
+    table.rewrite(repaired, 0)
+    return table.read().select(*schemas.LOG_COLUMNS)
+
+
+REPAIR_LISTENING_LOG_SQL = f"""
+WITH kept AS ({DEDUPE_REPLAYED_PLAYS_SQL}),
+placed AS ({SESSIONIZE_PLAYS_SQL.replace("listening_log", "kept")})
+SELECT k.* REPLACE (
+  strftime(p.session_start AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S') AS session_id,
+  CASE WHEN valence IS NULL THEN 'Sad' WHEN isnan(valence) THEN 'Happy'
+       WHEN valence > 0.7 THEN 'Happy' WHEN valence > 0.5 THEN 'Positive'
+       WHEN valence > 0.3 THEN 'Neutral' WHEN valence > 0.1 THEN 'Melancholic' ELSE 'Sad' END AS mood_label)
+FROM kept k JOIN placed p USING (id)
+"""
+
+
 def approx_unique_artists(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact play count and an estimate of distinct artists."""
     return approx.approx_unique_artists(_plays(spark, tables_dir))

@@ -6,7 +6,7 @@ import pytest
 from compare import diff, duckdb_rows, rows_of_spark
 from conftest import table_dirs
 
-from listenflow.plans import dashboard, stored
+from listenflow.plans import dashboard, habits, stored
 
 CASES = [
     (dashboard, "top_artists", "TOP_ARTISTS_SQL", True),
@@ -28,6 +28,9 @@ CASES = [
     (stored, "mark_listener_artist_sessions", "MARK_LISTENER_ARTIST_SESSIONS_SQL", False),
     (stored, "sessionize_plays", "SESSIONIZE_PLAYS_SQL", False),
     (stored, "session_summary", "SESSION_SUMMARY_SQL", False),
+    (stored, "repair_listening_log", "REPAIR_LISTENING_LOG_SQL", False),
+    (habits, "listening_recap", "LISTENING_RECAP_SQL", False),
+    (habits, "similar_artists", "SIMILAR_ARTISTS_SQL", False),
 ]
 
 
