@@ -63,6 +63,19 @@ def word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     return pairs // slots, pairs % slots
 
 
+class RunSums:
+    """Sums of values over runs of places, so many places at a time that these stay in the processor's cache."""
+
+    def __init__(self, places: np.ndarray, begins: np.ndarray, at_once: int = 1 << 16):
+        cuts = np.unique(np.searchsorted(begins, np.arange(0, len(places) + at_once, at_once)))
+        edges = np.append(begins, len(places))
+        self.parts = [(places[edges[low]:edges[high]], begins[low:high] - begins[low])
+                      for low, high in zip(cuts[:-1], cuts[1:], strict=True)]
+
+    def __call__(self, values: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.add.reduceat(values.take(places, mode="clip"), begins) for places, begins in self.parts])
+
+
 def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
         slots: int = 1 << 18, sparsity: float = 5e-4, fairness: float = 1.0, steps: int = 300) -> ToxicityModel:
     """Fit by accelerated proximal gradient; ``fairness`` weighs the squared change of score under a swap.
@@ -75,27 +88,38 @@ def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: S
     model = ToxicityModel(np.zeros(slots, np.float32), float(np.log(rate / (1 - rate))), slots)
     if not 0 < toxic.sum() < len(toxic):
         return model
-    used = np.flatnonzero(np.bincount(slot, minlength=slots) >= 4)
+    counts = np.bincount(slot, minlength=slots)
+    used = np.flatnonzero(counts >= 4)
     place = np.full(slots, -1, np.int32)
     place[used] = np.arange(len(used))
-    common = place[slot] >= 0
-    text, column = text[common], place[slot[common]]
-    n, size = len(toxic), len(used)
-    swap_row, swap_column, swap_sign, swaps = swapped_terms(text, used[column], used, identity_terms, slots)
+    column = place[slot]
+    text, column = text[column >= 0].astype(np.int32), column[column >= 0]
+    n, size, counts = len(toxic), len(used), counts[used]
+    if not size:
+        return model
+
+    # In order of the text, as given, and in order of the word, what belongs together are neighbours.
+    text_begins = np.flatnonzero(np.diff(text, prepend=-1))
+    with_words, over_texts = text[text_begins], RunSums(column, text_begins)
+    text_of, word_begins = text[np.argsort(column, kind="stable")], np.cumsum(counts) - counts
+    over_words = RunSums(text_of, word_begins)
+    del text, column
+    swap_row, swap_column, swap_sign, swaps = swapped_terms(np.split(text_of, word_begins[1:]), used, identity_terms, slots)
 
     # Words that most texts have are scaled down: they tell little and would slow the fit.
-    scale = np.sqrt(np.minimum(1, 0.02 * n / np.bincount(column, minlength=size)))
+    scale = np.sqrt(np.minimum(1, 0.02 * n / counts))
 
     def slopes(errors: np.ndarray, changes: np.ndarray) -> np.ndarray:
-        slope = np.bincount(column, errors[text], size)
+        slope = over_words(errors)
         if swaps:
             slope += np.bincount(swap_column, changes[swap_row] * swap_sign, size)
         return slope * scale
 
     def scores(weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         scaled = weights * scale
-        return np.bincount(text, scaled[column], n), fairness / max(swaps, 1) * np.bincount(
-            swap_row, scaled[swap_column] * swap_sign, swaps)
+        logit = np.zeros(n)
+        logit[with_words] = over_texts(scaled)
+        return logit, fairness / max(swaps, 1) * np.bincount(swap_row, scaled[swap_column] * swap_sign, swaps)
 
     steepest = np.ones(size)
     for _ in range(30):
@@ -120,10 +144,11 @@ def fit(text: np.ndarray, slot: np.ndarray, toxic: np.ndarray, identity_terms: S
     return ToxicityModel(model.weights, float(bias), slots)
 
 
-def swapped_terms(text: np.ndarray, slot: np.ndarray, used: np.ndarray,
-                  identity_terms: Sequence[Sequence[str]], slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+def swapped_terms(texts: Sequence[np.ndarray], used: np.ndarray, identity_terms: Sequence[Sequence[str]],
+                  slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
     """What a swap changes in the words of each text: rows of -1 (term that goes) and +1 (term that comes).
 
+    ``texts`` has those that hold each of the ``used`` slots.
     Each mention is swapped for every other word of its line that the labelled texts know.
     """
     rows, columns, signs, count = [], [], [], 0
@@ -131,7 +156,7 @@ def swapped_terms(text: np.ndarray, slot: np.ndarray, used: np.ndarray,
         term, known = word_slots(pa.array(line), slots)
         known = [np.intersect1d(known[term == i], used) for i in range(len(line))]
         for gone, come in permutations([own for own in known if len(own)], 2):
-            mentions = np.flatnonzero(np.bincount(text[np.isin(slot, gone)], minlength=1) == len(gone))
+            mentions = np.flatnonzero(np.bincount(np.concatenate([texts[i] for i in np.searchsorted(used, gone)])) == len(gone))
             change = np.concatenate([gone, come])
             rows.append(np.repeat(np.arange(count, count + len(mentions)), len(change)))
             columns.append(np.tile(np.searchsorted(used, change), len(mentions)))
