@@ -30,6 +30,12 @@ IDENTITY_TERMS = (
     ("old", "young"), ("disabled", "deaf", "blind"), ("immigrant", "native"),
 )
 
+#: First bytes of characters of Thai, Chinese, Japanese and other scripts whose words can follow each other without spaces.
+UNSPACED = np.isin(np.arange(256), [0xE0, 0xE1, *range(0xE3, 0xEE)])
+
+#: First bytes of letters of Greek, Cyrillic, Hebrew, Arabic and their neighbours, which take two bytes.
+TWO_BYTES = np.isin(np.arange(256), range(0xCE, 0xE0)).astype(np.int64)
+
 #: Documents are called toxic from this score on.
 TOXIC_FROM = 0.3
 
@@ -46,16 +52,22 @@ class ToxicityModel:
 def word_slots(texts: pa.Array, slots: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct slots of each text, and the text of each.
 
-    A word has a slot for its first six bytes and one for its first seven, and each of them
-    another one from its second time in the text on.
+    A word has a slot for its first six bytes and one for its first seven (letters, where a letter takes two bytes),
+    and each of them another one from its second time in the text on. In scripts
+    without spaces a word starts at every character.
     """
     data, offsets = text_bytes(texts)
     data = LOWER[data]
-    starts, ends, firsts = word_bounds(data, offsets, NOT_LETTER)
-    text = np.repeat(np.arange(len(texts)), np.diff(firsts)) * slots
+    starts, ends, _ = word_bounds(data, offsets, NOT_LETTER)
+    inner = np.flatnonzero(UNSPACED[data])
+    if len(inner):
+        every = np.union1d(starts, inner)
+        starts, ends = every, ends[np.searchsorted(starts, every, "right") - 1]
+    text = (np.searchsorted(offsets, starts, "right") - 1) * slots
+    width = 1 + TWO_BYTES[data[starts]]
     found = []
     for size in (6, 7):
-        name = span_hashes(data, starts, np.minimum(ends, starts + size))
+        name = span_hashes(data, starts, np.minimum(ends, starts + size * width))
         pairs, times = np.unique(text + ((name + np.uint64(size)) % np.uint64(slots)).astype(np.int64), return_counts=True)
         again = pairs[times > 1]
         found += [pairs, again - again % slots + (again % slots * 31 + 17) % slots]

@@ -57,6 +57,17 @@ def test_naming_a_group_is_not_toxic(spark):
     assert toxicity.score(tests, untaught).where("score is null").isEmpty()
 
 
+def test_the_end_of_a_clause_without_spaces_counts(spark):
+    """Clauses made up for the test: only their last characters tell whether they are toxic."""
+    chance = random.Random(5)
+    for letters, bad, good in (("山川日月風雨花鳥", "毒蛇", "白雲"), ("кот дом лес река поле небо".split(), " плохишка", " плохарка")):
+        rows = [(i, "".join(chance.choices(letters, k=12)) + (bad if i % 2 else good), i % 2) for i in range(400)]
+        documents = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+        model = toxicity.train(documents.where("doc_id < 300"), documents.select("doc_id", "toxic"), steps=1500)
+        got = toxicity.score(documents.where("doc_id >= 300"), model)
+        assert got.where((F.col("score") > 0.5) != (F.col("toxic") > 0)).isEmpty()
+
+
 def test_trie_finds_its_pairs():
     chance = np.random.default_rng(3)
     words = np.unique(chance.integers(0, 2**64, 5000, dtype=np.uint64))
