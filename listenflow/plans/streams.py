@@ -117,7 +117,7 @@ def _track_changes(spark: SparkSession, tables_dir: str, work: str, ckpt: str, m
                    stop_after: int | None = None) -> DataFrame:
     """Detect changes until caught up, or until ``stop_after`` batches with data, and read the events kept so far."""
     query = changes.track_changes_stream(stream_polls(spark, tables_dir, max_files), read_last_track_state(spark, tables_dir), work,
-                                         ckpt, CATCH_UP if stop_after is None else {"processingTime": "1 second"})
+                                         ckpt, CATCH_UP if stop_after is None else {"processingTime": consumer.DEFAULT_TRIGGER})
     consumer.run_until_caught_up(query, stop_after)
     return changes.read_track_changes(spark, work)
 
@@ -129,11 +129,14 @@ def track_changes_stream(spark: SparkSession, tables_dir: str, work_dir: str | N
 
 
 def resume_track_changes(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Change detection stopped after its first batch and restarted from its checkpoint; each event kept once."""
+    """Change detection stopped after its first batch and restarted from its checkpoint; each event kept once.
+
+    The first batch is one file. The second run takes all that is left at once, since every batch costs some seconds of its own.
+    """
     prepare(spark)
     folders = _folders(spark, "track-changes-resume", work_dir)
     _track_changes(spark, tables_dir, *folders, max_files=1, stop_after=1)
-    return _track_changes(spark, tables_dir, *folders, max_files=1)
+    return _track_changes(spark, tables_dir, *folders)
 
 
 def _keep(spark: SparkSession, tables_dir: str, name: str, aggregate, to_report, work_dir: str | None) -> DataFrame:

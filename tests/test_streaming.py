@@ -83,6 +83,19 @@ def test_track_changes_stream_equals_batch_and_resumes(spark, small_dir, scratch
     assert diff(rows_of_spark(got), rows_of_spark(want)) is None
 
 
+def _committed(work: str) -> int:
+    """How many micro-batches a job's checkpoint has."""
+    return len([name for name in os.listdir(f"{work}/checkpoint/commits") if name.isdigit()])
+
+
+def test_restarted_change_detection_takes_the_remaining_files_together(spark, small_dir, scratch):
+    split_table(f"{small_dir}/polls.parquet", f"{scratch}/polls.parquet", parts=6, sort_by="polled_at")
+    shutil.copy(f"{small_dir}/last_track_state.parquet", scratch)
+    got = streams.resume_track_changes(spark, scratch, f"{scratch}/work")
+    assert 1 < _committed(f"{scratch}/work") < 6
+    assert diff(rows_of_spark(got), rows_of_spark(streams.track_changes_stream(spark, small_dir))) is None
+
+
 def _sessions_of_batch(spark, tables_dir):
     plays = consumer.decoded_plays(read_play_messages(spark, tables_dir))
     return sessions.sessionize(plays, order=["played_at", "event_id", "partition", "offset"])
