@@ -45,14 +45,16 @@ def resume_consumer_after_stop(spark: SparkSession, tables_dir: str, work_dir: s
 
     The second run resumes after the last committed micro-batch; a batch
     that was being written when the first run stopped is written again into
-    the same folder, so nothing is lost or stored twice.
+    the same folder, so nothing is lost or stored twice. The first batch is one
+    file; the second run takes all that is left at once, since every batch
+    costs some seconds of its own.
     """
     prepare(spark)
     work, ckpt = _folders(spark, "consumer-resume", work_dir)
     table = f"{work}/plays"
-    log = lambda: stream_play_messages(spark, tables_dir, max_files=1)
-    consumer.run_until_caught_up(consumer.consume_play_log(log(), table, ckpt), batches_with_data=1)
-    consumer.run_until_caught_up(consumer.consume_play_log(log(), table, ckpt, trigger=CATCH_UP))
+    first, rest = stream_play_messages(spark, tables_dir, max_files=1), stream_play_messages(spark, tables_dir)
+    consumer.run_until_caught_up(consumer.consume_play_log(first, table, ckpt), batches_with_data=1)
+    consumer.run_until_caught_up(consumer.consume_play_log(rest, table, ckpt, trigger=CATCH_UP))
     cols = [c for c in schemas.STORED_PLAY_COLUMNS if c != "session_id"]
     return consumer.read_stored_plays(spark, table).select(*cols)
 

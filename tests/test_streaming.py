@@ -96,6 +96,13 @@ def test_restarted_change_detection_takes_the_remaining_files_together(spark, sm
     assert diff(rows_of_spark(got), rows_of_spark(streams.track_changes_stream(spark, small_dir))) is None
 
 
+def test_restarted_consumer_takes_the_remaining_files_together(spark, small_dir, scratch):
+    split_table(f"{small_dir}/play_messages.parquet", f"{scratch}/play_messages.parquet", parts=6)
+    got = streams.resume_consumer_after_stop(spark, scratch, f"{scratch}/work")
+    assert 1 < _committed(f"{scratch}/work") < 6
+    assert diff(rows_of_spark(got), rows_of_spark(_batch_plays(spark, small_dir).drop("session_id"))) is None
+
+
 def _sessions_of_batch(spark, tables_dir):
     plays = consumer.decoded_plays(read_play_messages(spark, tables_dir))
     return sessions.sessionize(plays, order=["played_at", "event_id", "partition", "offset"])
