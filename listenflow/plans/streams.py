@@ -8,6 +8,7 @@ by Kafka (``sources.read_event_log``) instead of files.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 
 from listenflow import schemas
 from listenflow.session import prepare, run_dir
-from listenflow.sources import read_last_track_state, read_listening_log, stream_play_messages, stream_polls
+from listenflow.sources import read_last_track_state, read_listening_log, read_play_messages, stream_play_messages, stream_polls
 from listenflow.sources.running import Versions
 from listenflow.sources.stored_plays import StoredPlays
 from listenflow.streaming import changes, consumer
@@ -25,6 +26,9 @@ from listenflow.streaming import sessions as live_sessions
 #: Finite runs process what has landed in as few micro-batches as the source allows.
 CATCH_UP = {"availableNow": True}
 
+#: At most so many micro-batches store a landed log whose pieces are merged, however many files it has.
+BATCHES_TO_MERGE = 8
+
 
 def _folders(spark: SparkSession, name: str, work_dir: str | None) -> tuple[str, str]:
     work = work_dir or run_dir(spark, name)
@@ -70,7 +74,7 @@ def batch_counts(spark: SparkSession, tables_dir: str, work_dir: str | None = No
 
 
 def compact_stored_plays(spark: SparkSession, tables_dir: str, work_dir: str | None = None) -> DataFrame:
-    """Store the log in micro-batches of a file each, and merge what they leave into one folder for each play date.
+    """Store the log in several micro-batches of whole files, and merge what they leave into one folder for each play date.
 
     The merge runs beside the consumer, once while it is between two batches and once at the end. Returns the table read back.
     """
@@ -82,7 +86,8 @@ def compact_stored_plays(spark: SparkSession, tables_dir: str, work_dir: str | N
         if batch_id == 1:
             table.merge_batches()
 
-    log = stream_play_messages(spark, tables_dir, max_files=1)
+    files = len(read_play_messages(spark, tables_dir).inputFiles())
+    log = stream_play_messages(spark, tables_dir, max_files=max(1, math.ceil(files / BATCHES_TO_MERGE)))
     consumer.run_until_caught_up(consumer.consume_play_log(log, table.path, ckpt, CATCH_UP, after_write=merge_once))
     table.merge_batches()
     return consumer.read_stored_plays(spark, table.path, keep_date=True).drop("session_id")

@@ -46,6 +46,14 @@ def test_merging_beside_the_consumer(spark, small_dir, scratch, monkeypatch):
     assert diff(rows_of_spark(table.read()), with_more) is None
 
 
+def test_a_log_of_many_files_is_merged_from_few_batches(spark, small_dir, scratch):
+    split_table(os.path.join(small_dir, "play_messages.parquet"), f"{scratch}/t/play_messages.parquet", 10)
+    got = streams.compact_stored_plays(spark, f"{scratch}/t", f"{scratch}/w")
+    assert len([name for name in os.listdir(f"{scratch}/w/plays") if name.startswith("batch_id=")]) == 5
+    want = streams.consume_play_log(spark, small_dir).drop("session_id")
+    assert diff(rows_of_spark(got.drop("play_date")), rows_of_spark(want)) is None
+
+
 def test_rescored_plays(spark, data_root, scratch):
     for i, tables in enumerate(table_dirs(data_root)):
         features = {(r["track_name"], r["artist"]): r for r in producer.latest_track_features(spark, tables).collect()}
